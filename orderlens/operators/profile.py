@@ -11,7 +11,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from orderlens.functions.rounding import rounded_ratio
 from orderlens.functions.typing import DECIMAL_TEXT, INTEGER_TEXT
@@ -21,6 +20,18 @@ from orderlens.operators.ranking import number_rows
 MISSING_TOKENS = ("nan", "NaN", "NULL", "null", "NA", "N/A")
 
 
+def long_form(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per (row, column): column_name and the value as text.
+
+    Profiles aggregate this per column name.  Compared with one aggregate
+    holding every column side by side, the generated code stays small and the
+    partial aggregation still leaves one buffer per column per task.
+    """
+    columns = list(columns) if columns is not None else df.columns
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in columns])
+    return df.select(F.inline(cells))
+
+
 def _unpivot(row: DataFrame, names: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """Turn one wide row of ``<field>__<column>`` values into one row per column."""
     structs = [
@@ -47,18 +58,15 @@ def profile_types(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     non-numeric.
     """
     columns = list(columns) if columns is not None else [c for c in df.columns if c not in ("source_file", "landed_at")]
-    aggs = []
-    for i, c in enumerate(columns):
-        v = F.col(c)
-        missing = v.isNull() | (v == "") | v.isin(*MISSING_TOKENS)
-        is_int = v.rlike(INTEGER_TEXT) & v.try_cast("bigint").isNotNull()
-        is_num = v.rlike(DECIMAL_TEXT)
-        aggs += [
-            F.count_if(missing).alias(f"missing__{i}"),
-            F.count_if(~missing & ~F.coalesce(is_int, F.lit(False))).alias(f"notint__{i}"),
-            F.count_if(~missing & ~F.coalesce(is_num, F.lit(False))).alias(f"notnum__{i}"),
-        ]
-    per_col = _unpivot(df.agg(*aggs), columns, ["missing", "notint", "notnum"])
+    v = F.col("v")
+    missing = v.isNull() | (v == "") | v.isin(*MISSING_TOKENS)
+    is_int = F.coalesce(v.rlike(INTEGER_TEXT) & v.try_cast("bigint").isNotNull(), F.lit(False))
+    is_num = F.coalesce(v.rlike(DECIMAL_TEXT), F.lit(False))
+    per_col = long_form(df, columns).groupBy("column_name").agg(
+        F.count_if(missing).alias("missing"),
+        F.count_if(~missing & ~is_int).alias("notint"),
+        F.count_if(~missing & ~is_num).alias("notnum"),
+    )
     inferred = (
         F.when((F.col("missing") == 0) & (F.col("notint") == 0), "long")
         .when(F.col("notnum") == 0, "double")
@@ -67,28 +75,19 @@ def profile_types(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     return per_col.select("column_name", inferred.alias("inferred_type"))
 
 
-def _missing(df: DataFrame, c: str) -> Column:
-    v = F.col(c)
-    if isinstance(df.schema[c].dataType, StringType):
-        return v.isNull() | (v == "")
-    return v.isNull()
+def _missing_text() -> Column:
+    v = F.col("v")
+    return v.isNull() | (v == "")
 
 
 def profile_nulls(df: DataFrame, top: int = 15) -> DataFrame:
     """Columns with missing values (null or empty), most first, with their share in percent (2 places)."""
-    cols = df.columns
-    row = df.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count_if(_missing(df, c)).alias(f"nulls__{i}") for i, c in enumerate(cols)],
-    )
-    structs = [
-        F.struct(F.lit(c).alias("column_name"), F.col(f"nulls__{i}").cast("bigint").alias("nulls"))
-        for i, c in enumerate(cols)
-    ]
-    per_col = row.select("_rows", F.inline(F.array(*structs)))
+    rows = df.agg(F.count(F.lit(1)).alias("_rows")).withColumn("_one", F.lit(1))
+    per_col = long_form(df).groupBy("column_name").agg(F.count_if(_missing_text()).cast("bigint").alias("nulls"))
+    both = per_col.withColumn("_one", F.lit(1)).join(F.broadcast(rows), "_one")
     pct = rounded_ratio(F.col("nulls"), F.col("_rows"), 2, factor=100, precision=10).cast("double")
     return (
-        per_col.where(F.col("nulls") > 0)
+        both.where(F.col("nulls") > 0)
         .select("column_name", "nulls", pct.alias("null_pct"))
         .orderBy(F.col("nulls").desc(), F.col("column_name").asc())
         .limit(top)
@@ -191,23 +190,21 @@ def approx_quartiles(df: DataFrame, columns: Sequence[str], accuracy: int = 1000
 
 
 def approx_distinct_values(df: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct non-null values of every column (HyperLogLog++), one pass."""
-    cols = df.columns
-    row = df.agg(*[F.approx_count_distinct(c, rsd).alias(f"value__{i}") for i, c in enumerate(cols)])
-    return _unpivot(row, cols, ["value"]).select("column_name", F.col("value").cast("double").alias("value"))
+    """Estimated distinct non-null values of every column (HyperLogLog++)."""
+    return long_form(df).groupBy("column_name").agg(
+        F.approx_count_distinct("v", rsd).cast("double").alias("value")
+    )
 
 
 def empty_columns(df: DataFrame) -> DataFrame:
     """Columns in which every value is null or empty text (and there is at least one row)."""
-    cols = df.columns
-    row = df.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count_if(~_missing(df, c)).alias(f"filled__{i}") for i, c in enumerate(cols)],
+    return (
+        long_form(df)
+        .groupBy("column_name")
+        .agg(F.count_if(~_missing_text()).alias("filled"))
+        .where(F.col("filled") == 0)
+        .select("column_name")
     )
-    structs = [F.struct(F.lit(c).alias("column_name"), F.col(f"filled__{i}").alias("filled")) for i, c in enumerate(cols)]
-    return row.select("_rows", F.inline(F.array(*structs))).where(
-        (F.col("_rows") > 0) & (F.col("filled") == 0)
-    ).select("column_name")
 
 
 def drop_empty_columns(df: DataFrame) -> DataFrame:

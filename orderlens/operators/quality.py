@@ -141,8 +141,10 @@ def row_reconciliation(raw: DataFrame, clean: DataFrame, fact: DataFrame) -> Dat
             F.array(
                 F.struct(F.lit("bronze").alias("layer"), F.col("bronze").cast("bigint").alias("n_rows"),
                          F.lit(None).cast("bigint").alias("removed")),
-                F.struct(F.lit("silver"), F.col("silver").cast("bigint"), (F.col("bronze") - F.col("silver")).cast("bigint")),
-                F.struct(F.lit("fact"), F.col("fact").cast("bigint"), (F.col("silver") - F.col("fact")).cast("bigint")),
+                F.struct(F.lit("silver").alias("layer"), F.col("silver").cast("bigint").alias("n_rows"),
+                         (F.col("bronze") - F.col("silver")).cast("bigint").alias("removed")),
+                F.struct(F.lit("fact").alias("layer"), F.col("fact").cast("bigint").alias("n_rows"),
+                         (F.col("silver") - F.col("fact")).cast("bigint").alias("removed")),
             )
         )
     )

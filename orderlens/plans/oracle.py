@@ -1,7 +1,271 @@
 """Reference SQL (DuckDB dialect) stating the expected results of queries, for tests.
 
-Each constant is a query over views named after the landed tables
-(``order_lines``, ``order_csv_records``, ``landing_files``).
+Each constant is one query over views named after the landed tables
+(``order_lines``, ``order_csv_records``, ``landing_files``).  They restate the
+job's rules independently of the Spark code: typing by text shape, the winner
+order of re-sent lines, title case, the star's dense keys and exact rounding.
+Ratios are rounded with integer arithmetic because DuckDB divides decimals as
+doubles.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from __future__ import annotations
+
+from orderlens.schema import RAW_COLUMNS
+
+_INT = r"[+-]?[0-9]+"
+_DEC = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_DATE = r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}"
+
+
+def _int(c: str, t: str = "BIGINT") -> str:
+    return f"CASE WHEN regexp_full_match(trim({c}, ' '), '{_INT}') THEN TRY_CAST(trim({c}, ' ') AS {t}) END"
+
+
+def _dec(c: str) -> str:
+    return f"CASE WHEN regexp_full_match(trim({c}, ' '), '{_DEC}') THEN TRY_CAST(trim({c}, ' ') AS DECIMAL(18,8)) END"
+
+
+def _date(c: str) -> str:
+    return (f"CASE WHEN regexp_full_match(trim({c}, ' '), '{_DATE}') "
+            f"THEN CAST(try_strptime(trim({c}, ' '), '%m/%d/%Y %H:%M') AS DATE) END")
+
+
+def _title(c: str) -> str:
+    return (f"CASE WHEN {c} IS NOT NULL THEN array_to_string(list_transform(regexp_extract_all(trim({c}, ' '), "
+            r"'([\p{L}\p{N}]+|[^\p{L}\p{N}]+)'), lambda p: upper(p[1]) || lower(p[2:])), '') END")
+
+
+def _ratio(num: str, den: str, places: int, factor: int = 1) -> str:
+    """Integers num/den times factor, rounded half away from zero to ``places``."""
+    scale = 10 ** places
+    return (f"CASE WHEN {den} > 0 THEN CAST(sign({num}) * ((2 * abs(CAST({num} AS HUGEINT)) * {factor * scale} + {den})"
+            f" // (2 * CAST({den} AS HUGEINT))) AS DECIMAL(38,0)) / {scale} END")
+
+
+_TIE = ", ".join(f"{c} ASC NULLS LAST" for c in RAW_COLUMNS)
+
+WINNING_ROWS = f"""
+keyed AS (
+  SELECT *, {_int('order_item_id')} AS _item
+  FROM order_lines WHERE order_id IS NOT NULL AND order_id <> ''
+),
+winners AS (
+  SELECT * EXCLUDE (_rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY _item ORDER BY shipping_date_dateorders DESC NULLS LAST,
+      landed_at DESC NULLS LAST, source_file DESC NULLS LAST, {_TIE}) AS _rn
+    FROM keyed) WHERE _rn = 1
+)"""
+
+SILVER_CTE = WINNING_ROWS + f""",
+typed AS (
+  SELECT {_int('order_id')} AS order_id, _item AS order_item_id, {_int('customer_id')} AS customer_id,
+    {_int('product_card_id')} AS product_id, {_int('category_id')} AS category_id,
+    {_date('order_date_dateorders')} AS order_date, {_date('shipping_date_dateorders')} AS shipping_date,
+    {_dec('days_for_shipping_real')} AS days_ship_real, {_dec('days_for_shipment_scheduled')} AS days_ship_sched,
+    {_int('late_delivery_risk', 'INTEGER')} AS late_delivery_risk,
+    trim(delivery_status, ' ') AS delivery_status, trim(shipping_mode, ' ') AS shipping_mode,
+    {_dec('sales')} AS sales, {_dec('order_item_total')} AS order_item_total,
+    {_dec('order_item_quantity')} AS quantity, {_dec('order_item_discount')} AS discount,
+    {_dec('order_profit_per_order')} AS profit, {_dec('order_item_product_price')} AS unit_price,
+    {_title('customer_segment')} AS customer_segment, {_title('category_name')} AS category_name,
+    trim(product_name, ' ') AS product_name, {_title('department_name')} AS department_name,
+    upper(trim(market, ' ')) AS market, {_title('order_region')} AS order_region,
+    {_title('order_country')} AS order_country, {_title('order_city')} AS order_city,
+    trim(order_status, ' ') AS order_status
+  FROM winners
+),
+silver AS (
+  SELECT *,
+    CAST(coalesce(greatest(datediff('day', order_date, shipping_date), 0), 0) AS INTEGER) AS delivery_days,
+    coalesce(days_ship_real > days_ship_sched, false) AS is_late,
+    CAST(CASE WHEN order_item_total > 0 THEN
+      {_ratio('CAST(CAST(profit AS DECIMAL(38,8)) * 100000000 AS HUGEINT)', 'CAST(CAST(order_item_total AS DECIMAL(38,8)) * 100000000 AS HUGEINT)', 4)}
+      ELSE 0 END AS DECIMAL(18,4)) AS profit_margin
+  FROM typed WHERE order_date IS NOT NULL AND sales IS NOT NULL
+)"""
+
+STAR_CTE = SILVER_CTE + """,
+dim_customers AS (
+  SELECT row_number() OVER (ORDER BY customer_id ASC NULLS LAST, customer_segment ASC NULLS LAST) AS customer_key, *
+  FROM (SELECT DISTINCT customer_id, customer_segment FROM silver)
+),
+dim_products AS (
+  SELECT row_number() OVER (ORDER BY product_id ASC NULLS LAST, product_name ASC NULLS LAST,
+    category_name ASC NULLS LAST, department_name ASC NULLS LAST) AS product_key, *
+  FROM (SELECT DISTINCT product_id, product_name, category_name, department_name FROM silver)
+),
+dim_geography AS (
+  SELECT row_number() OVER (ORDER BY market ASC NULLS LAST, order_region ASC NULLS LAST,
+    order_country ASC NULLS LAST) AS geo_key, *
+  FROM (SELECT DISTINCT market, order_region, order_country FROM silver)
+),
+dim_date AS (
+  SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, CAST(d AS DATE) AS full_date,
+    CAST(year(d) AS INTEGER) AS year, CAST(quarter(d) AS INTEGER) AS quarter, CAST(month(d) AS INTEGER) AS month,
+    strftime(d, '%b') AS month_name, CAST(weekofyear(d) AS INTEGER) AS week, strftime(d, '%a') AS day_name,
+    isodow(d) IN (6, 7) AS is_weekend
+  FROM (SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY)) AS d FROM silver
+        HAVING min(order_date) IS NOT NULL)
+),
+fact_sales AS (
+  SELECT s.order_item_id, s.order_id, c.customer_key, p.product_key, g.geo_key,
+    CAST(strftime(s.order_date, '%Y%m%d') AS INTEGER) AS date_key,
+    s.quantity, s.sales, s.order_item_total, s.discount, s.profit, s.profit_margin, s.delivery_days,
+    s.days_ship_real, s.days_ship_sched, s.late_delivery_risk, s.is_late, s.delivery_status, s.shipping_mode
+  FROM silver s
+  LEFT JOIN dim_customers c ON s.customer_id = c.customer_id AND s.customer_segment = c.customer_segment
+  LEFT JOIN dim_products p ON s.product_id = p.product_id AND s.product_name = p.product_name
+  LEFT JOIN dim_geography g ON s.market = g.market AND s.order_region = g.order_region
+    AND s.order_country = g.order_country
+)"""
+
+DEDUP_LATEST_SQL = "WITH " + WINNING_ROWS + "\nSELECT * EXCLUDE (_item) FROM winners"
+
+SILVER_ORDERS_SQL = "WITH " + SILVER_CTE + "\nSELECT * FROM silver"
+
+DIM_CUSTOMERS_SQL = "WITH " + STAR_CTE + "\nSELECT * FROM dim_customers"
+DIM_PRODUCTS_SQL = "WITH " + STAR_CTE + "\nSELECT * FROM dim_products"
+DIM_GEOGRAPHY_SQL = "WITH " + STAR_CTE + "\nSELECT * FROM dim_geography"
+DIM_DATE_SQL = "WITH " + STAR_CTE + "\nSELECT * FROM dim_date"
+FACT_SALES_SQL = "WITH " + STAR_CTE + "\nSELECT * FROM fact_sales"
+
+REGION_ON_TIME_SQL = "WITH " + STAR_CTE + f"""
+SELECT g.order_region, count(*) AS orders,
+  CAST({_ratio('count(*) FILTER (WHERE NOT f.is_late)', 'count(*)', 1, 100)} AS DECIMAL(10,1)) AS on_time_pct,
+  CAST({_ratio('sum(f.late_delivery_risk)', 'count(f.late_delivery_risk)', 1, 100)} AS DECIMAL(10,1)) AS late_risk_pct
+FROM fact_sales f JOIN dim_geography g ON f.geo_key = g.geo_key
+GROUP BY g.order_region ORDER BY on_time_pct ASC NULLS LAST, g.order_region ASC NULLS LAST"""
+
+REGION_REVENUE_SQL = "WITH " + STAR_CTE + f"""
+SELECT g.order_region, CAST(round(sum(f.sales), 0) AS DECIMAL(21,0)) AS total_sales,
+  CAST(round(sum(f.profit), 0) AS DECIMAL(21,0)) AS total_profit,
+  CAST({_ratio('CAST(CAST(sum(f.profit_margin) AS DECIMAL(38,4)) * 10000 AS HUGEINT)', 'count(f.profit_margin) * 10000', 1, 100)}
+    AS DECIMAL(10,1)) AS avg_margin_pct
+FROM fact_sales f JOIN dim_geography g ON f.geo_key = g.geo_key
+GROUP BY g.order_region ORDER BY total_sales DESC NULLS LAST, g.order_region ASC NULLS LAST"""
+
+SEGMENT_VALUE_SQL = "WITH " + STAR_CTE + f"""
+SELECT c.customer_segment, count(DISTINCT f.order_id) AS orders,
+  CAST(round(sum(f.sales), 0) AS DECIMAL(21,0)) AS total_sales,
+  CAST({_ratio('CAST(CAST(sum(f.sales) AS DECIMAL(38,8)) * 100000000 AS HUGEINT)', 'count(DISTINCT f.order_id) * 100000000', 2)}
+    AS DECIMAL(20,2)) AS avg_order_value
+FROM fact_sales f JOIN dim_customers c ON f.customer_key = c.customer_key
+GROUP BY c.customer_segment ORDER BY total_sales DESC NULLS LAST"""
+
+MONTHLY_SALES_SQL = "WITH " + STAR_CTE + """
+SELECT d.year, d.month, d.month_name, CAST(round(sum(f.sales), 0) AS DECIMAL(21,0)) AS monthly_sales
+FROM fact_sales f JOIN dim_date d ON f.date_key = d.date_key
+GROUP BY d.year, d.month, d.month_name ORDER BY d.year, d.month"""
+
+SHIPPING_MODE_LATENESS_SQL = "WITH " + STAR_CTE + f"""
+SELECT shipping_mode, count(*) AS orders,
+  CAST({_ratio('sum(delivery_days)', 'count(delivery_days)', 1)} AS DECIMAL(10,1)) AS avg_delivery_days,
+  CAST({_ratio('count(*) FILTER (WHERE is_late)', 'count(*)', 1, 100)} AS DECIMAL(10,1)) AS late_pct
+FROM fact_sales GROUP BY shipping_mode ORDER BY late_pct DESC NULLS LAST, shipping_mode ASC NULLS LAST"""
+
+TOP_PRODUCTS_SQL = "WITH " + STAR_CTE + """
+SELECT p.product_name, p.category_name, CAST(round(sum(f.profit), 0) AS DECIMAL(21,0)) AS total_profit,
+  CAST(sum(f.quantity) AS DECIMAL(28,8)) AS units
+FROM fact_sales f JOIN dim_products p ON f.product_key = p.product_key
+GROUP BY p.product_name, p.category_name
+ORDER BY total_profit DESC NULLS LAST, p.product_name ASC NULLS LAST, p.category_name ASC NULLS LAST LIMIT 10"""
+
+ON_TIME_RATE_SQL = "WITH " + STAR_CTE + """
+SELECT g.order_region, coalesce(count(*) FILTER (WHERE NOT f.is_late) / count(*), 0.0) AS value
+FROM fact_sales f LEFT JOIN dim_geography g ON f.geo_key = g.geo_key GROUP BY g.order_region"""
+
+TOTAL_ORDERS_SQL = "WITH " + STAR_CTE + """
+SELECT g.market, count(DISTINCT f.order_id) AS value
+FROM fact_sales f LEFT JOIN dim_geography g ON f.geo_key = g.geo_key GROUP BY g.market"""
+
+TOTAL_PROFIT_SQL = "WITH " + STAR_CTE + """
+SELECT p.category_name, CAST(sum(f.profit) AS DECIMAL(28,8)) AS value
+FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key GROUP BY p.category_name"""
+
+SALES_LAST_MONTH_SQL = "WITH " + STAR_CTE + """,
+months AS (SELECT DISTINCT year, month FROM dim_date),
+totals AS (SELECT d.year, d.month, sum(f.sales) AS s FROM fact_sales f JOIN dim_date d ON f.date_key = d.date_key
+           GROUP BY d.year, d.month)
+SELECT m.year, m.month, CAST(lag(t.s) OVER (ORDER BY m.year, m.month) AS DECIMAL(28,8)) AS value
+FROM months m LEFT JOIN totals t USING (year, month) ORDER BY m.year, m.month"""
+
+TYPING_ERRORS_SQL = f"""
+WITH keyed AS (SELECT * FROM order_lines WHERE order_id IS NOT NULL AND order_id <> ''),
+cells AS (
+""" + "\n  UNION ALL\n".join(
+    f"  SELECT '{src}' AS column_name, {src} AS raw_value, {expr} IS NULL AND trim({src}, ' ') <> '' AS bad FROM keyed"
+    for src, expr in [
+        ("order_id", _int("order_id")), ("order_item_id", _int("order_item_id")),
+        ("customer_id", _int("customer_id")), ("product_card_id", _int("product_card_id")),
+        ("category_id", _int("category_id")), ("late_delivery_risk", _int("late_delivery_risk", "INTEGER")),
+        ("days_for_shipping_real", _dec("days_for_shipping_real")),
+        ("days_for_shipment_scheduled", _dec("days_for_shipment_scheduled")),
+        ("sales", _dec("sales")), ("order_item_total", _dec("order_item_total")),
+        ("order_item_quantity", _dec("order_item_quantity")), ("order_item_discount", _dec("order_item_discount")),
+        ("order_profit_per_order", _dec("order_profit_per_order")),
+        ("order_item_product_price", _dec("order_item_product_price")),
+        ("order_date_dateorders", _date("order_date_dateorders")),
+        ("shipping_date_dateorders", _date("shipping_date_dateorders")),
+    ]
+) + """
+)
+SELECT column_name, count(*) FILTER (WHERE bad) AS bad_values,
+  count(DISTINCT raw_value) FILTER (WHERE bad) AS distinct_bad
+FROM cells GROUP BY column_name"""
+
+PROFILE_DUPLICATE_KEYS_SQL = """
+SELECT 'order_item_id' AS key_column, count(*) - count(DISTINCT order_item_id)
+  - CASE WHEN count(*) > count(order_item_id) THEN 1 ELSE 0 END AS duplicates FROM order_lines
+UNION ALL
+SELECT 'order_id', count(*) - count(DISTINCT order_id)
+  - CASE WHEN count(*) > count(order_id) THEN 1 ELSE 0 END FROM order_lines"""
+
+MANIFEST_RECONCILIATION_SQL = """
+WITH declared AS (
+  SELECT source_file, max(declared_rows) AS declared_rows FROM (
+    SELECT *, max(landed_at) OVER (PARTITION BY source_file) AS latest FROM landing_files)
+  WHERE landed_at = latest GROUP BY source_file
+),
+arrived AS (
+  SELECT source_file, sum(n) AS arrived_rows FROM (
+    SELECT source_file, count(*) AS n FROM order_lines GROUP BY source_file
+    UNION ALL
+    SELECT source_file, count(*) FROM order_csv_records
+    WHERE record_no <> 0 AND NOT regexp_full_match(record_text, '\\s*') GROUP BY source_file)
+  GROUP BY source_file
+),
+files AS (
+  SELECT source_file FROM landing_files UNION SELECT source_file FROM order_lines
+  UNION SELECT source_file FROM order_csv_records
+)
+SELECT f.source_file, d.declared_rows, CAST(coalesce(a.arrived_rows, 0) AS BIGINT) AS arrived_rows,
+  CASE WHEN f.source_file NOT IN (SELECT source_file FROM landing_files) THEN 'unannounced'
+       WHEN coalesce(a.arrived_rows, 0) = 0 THEN 'missing'
+       WHEN d.declared_rows IS NULL THEN 'unknown'
+       WHEN a.arrived_rows = d.declared_rows THEN 'ok'
+       WHEN a.arrived_rows < d.declared_rows THEN 'short'
+       ELSE 'extra' END AS status
+FROM files f LEFT JOIN declared d USING (source_file) LEFT JOIN arrived a USING (source_file)"""
+
+ORACLE_SQL: dict[str, str] = {
+    "dedup_latest": DEDUP_LATEST_SQL,
+    "silver_orders": SILVER_ORDERS_SQL,
+    "dim_customers": DIM_CUSTOMERS_SQL,
+    "dim_products": DIM_PRODUCTS_SQL,
+    "dim_geography": DIM_GEOGRAPHY_SQL,
+    "dim_date": DIM_DATE_SQL,
+    "fact_sales": FACT_SALES_SQL,
+    "region_on_time": REGION_ON_TIME_SQL,
+    "region_revenue": REGION_REVENUE_SQL,
+    "segment_value": SEGMENT_VALUE_SQL,
+    "monthly_sales": MONTHLY_SALES_SQL,
+    "shipping_mode_lateness": SHIPPING_MODE_LATENESS_SQL,
+    "top_products": TOP_PRODUCTS_SQL,
+    "on_time_rate": ON_TIME_RATE_SQL,
+    "total_orders": TOTAL_ORDERS_SQL,
+    "total_profit": TOTAL_PROFIT_SQL,
+    "sales_last_month": SALES_LAST_MONTH_SQL,
+    "typing_errors": TYPING_ERRORS_SQL,
+    "profile_duplicate_keys": PROFILE_DUPLICATE_KEYS_SQL,
+    "manifest_reconciliation": MANIFEST_RECONCILIATION_SQL,
+}
