@@ -475,3 +475,39 @@ def customer_product_page(spark: SparkSession, source_dir: str) -> DataFrame:
     return _deliver(spark, source_dir, "customer_product", pages.customer_product_page(_star(spark, source_dir)),
                     "by_segment_category")
 
+
+
+def late_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fit the late-delivery model on older clean lines, store it and its holdout AUC; score recent lines."""
+    from orderlens.plans.model import fit_and_score
+
+    wh = warehouse_for(spark, source_dir)
+    model, scored, auc = fit_and_score(_clean(spark, source_dir))
+    model.write().overwrite().save(wh.path("models", "late_risk"))
+    spark.createDataFrame([(float(auc),)], "holdout_auc double").write.mode("overwrite").parquet(
+        wh.path("models", "late_risk_metrics")
+    )
+    return wh.write(scored, "models", "late_risk_scores")
+
+
+def incremental_silver_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the landed files into stored Silver in landing-order batches; the merged table."""
+    from orderlens.plans import incremental
+
+    wh = warehouse_for(spark, source_dir)
+    return incremental.merge_files(spark, wh, order_lines(spark, source_dir))
+
+
+def incremental_gold_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge files batch by batch and refresh the star after each batch; the final fact rows."""
+    from orderlens.plans import incremental
+    from orderlens.sources.tables import Warehouse
+
+    base = warehouse_for(spark, source_dir)
+    wh = Warehouse(spark, f"{base.root}/incremental_gold", register=False)
+    incremental.merge_files(
+        spark, wh, order_lines(spark, source_dir), after_batch=lambda _: incremental.refresh_gold(wh)
+    )
+    if not wh.exists("gold", "fact_sales"):
+        incremental.refresh_gold(wh)
+    return wh.read("gold", "fact_sales")
