@@ -167,19 +167,23 @@ def typing_checks() -> list[tuple[str, str, Column]]:
 
 
 def typing_rejects(df: DataFrame, lineage: Iterable[str] = ("source_file", "landed_at", "order_item_id")) -> DataFrame:
-    """One row per cell whose non-empty text does not type: column, raw value and row lineage."""
+    """One row per cell whose non-empty text does not type: column, raw value and row lineage.
+
+    Each typed value is computed in one projection; only failing cells are
+    kept in the per-row array, so the generator emits just the rejects.
+    """
     lineage = list(lineage)
-    cells = F.array(
-        *[
-            F.struct(
-                F.lit(src).alias("column_name"),
-                F.col(src).alias("raw_value"),
-                ((F.trim(F.col(src)) != "") & typed.isNull()).alias("bad"),
-            ).alias(src)
-            for _, src, typed in typing_checks()
-        ]
+    cells = F.array_compact(
+        F.array(
+            *[
+                F.when(
+                    (F.trim(F.col(src)) != "") & typed.isNull(),
+                    F.struct(F.lit(src).alias("column_name"), F.col(src).alias("raw_value")),
+                )
+                for _, src, typed in typing_checks()
+            ]
+        )
+    )
+    return df.select(
+        *[F.col(c).alias("item_text" if c == "order_item_id" else c) for c in lineage], F.inline(cells)
     )
-    bad = F.filter(cells, lambda s: F.coalesce(s.getField("bad"), F.lit(False)))
-    return df.select(*[F.col(c).alias("item_text" if c == "order_item_id" else c) for c in lineage],
-                     F.inline(F.transform(bad, lambda s: F.struct(s.getField("column_name").alias("column_name"),
-                                                                 s.getField("raw_value").alias("raw_value")))))

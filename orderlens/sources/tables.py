@@ -13,9 +13,24 @@ from pyspark.sql import functions as F
 from orderlens.sources.storage import warehouse_root
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A landed table ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+    """A landed table ``<folder>/<name>.parquet``.
+
+    With ``spread``, an input that arrives in fewer partitions than the
+    cluster has cores (a small table, or one large unsplittable file) is
+    redistributed first, so per-row parsing and typing use every core.  Large
+    inputs already come in many splits and are left alone.
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread_input(df) if spread else df
+
+
+def spread_input(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when it has fewer partitions than that."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 class Warehouse:
