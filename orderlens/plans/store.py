@@ -9,6 +9,8 @@ rebuilt, and different inputs never share tables.
 from __future__ import annotations
 
 import hashlib
+from functools import lru_cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,9 +40,21 @@ def source_fingerprint(spark: SparkSession, folder: str) -> str:
     return h.hexdigest()[:16]
 
 
+@lru_cache(maxsize=1)
+def code_fingerprint() -> str:
+    """Short hash of the library's own source, so tables built by other code are never reused."""
+    h = hashlib.sha1()
+    root = Path(__file__).resolve().parents[1]
+    for f in sorted(root.rglob("*.py")):
+        h.update(f.relative_to(root).as_posix().encode())
+        h.update(f.read_bytes())
+    return h.hexdigest()[:8]
+
+
 def warehouse_for(spark: SparkSession, source_dir: str, register: bool = False) -> Warehouse:
-    """The warehouse that holds the stored layers built from ``source_dir``."""
-    return Warehouse(spark, f"{warehouse_root(spark)}/src-{source_fingerprint(spark, source_dir)}", register=register)
+    """The warehouse that holds the stored layers built from ``source_dir`` by this code."""
+    tag = f"src-{source_fingerprint(spark, source_dir)}-{code_fingerprint()}"
+    return Warehouse(spark, f"{warehouse_root(spark)}/{tag}", register=register)
 
 
 def stored_silver(spark: SparkSession, source_dir: str, wh: Warehouse | None = None) -> DataFrame:
