@@ -247,6 +247,304 @@ SELECT f.source_file, d.declared_rows, CAST(coalesce(a.arrived_rows, 0) AS BIGIN
        ELSE 'extra' END AS status
 FROM files f LEFT JOIN declared d USING (source_file) LEFT JOIN arrived a USING (source_file)"""
 
+
+# --- cleaning steps over every landed line ---------------------------------------------------
+
+DROP_KEYLESS_ROWS_SQL = "SELECT * FROM order_lines WHERE order_id IS NOT NULL AND order_id <> ''"
+
+REQUIRE_FIELDS_SQL = f"""
+SELECT * FROM order_lines
+WHERE ({_date('order_date_dateorders')}) IS NOT NULL AND ({_dec('sales')}) IS NOT NULL"""
+
+CAST_COLUMNS_SQL = f"""
+SELECT order_item_id AS item_text, {_int('order_id')} AS order_id, {_int('order_item_id')} AS order_item_id,
+  {_int('customer_id')} AS customer_id, {_int('product_card_id')} AS product_id, {_int('category_id')} AS category_id,
+  {_int('late_delivery_risk', 'INTEGER')} AS late_delivery_risk,
+  {_dec('days_for_shipping_real')} AS days_ship_real, {_dec('days_for_shipment_scheduled')} AS days_ship_sched,
+  {_dec('sales')} AS sales, {_dec('order_item_total')} AS order_item_total, {_dec('order_item_quantity')} AS quantity,
+  {_dec('order_item_discount')} AS discount, {_dec('order_profit_per_order')} AS profit,
+  {_dec('order_item_product_price')} AS unit_price
+FROM order_lines"""
+
+PARSE_DATES_SQL = f"""
+SELECT order_item_id AS item_text, {_date('order_date_dateorders')} AS order_date,
+  {_date('shipping_date_dateorders')} AS shipping_date
+FROM order_lines"""
+
+DELIVERY_DAYS_SQL = f"""
+SELECT *, CAST(coalesce(greatest(datediff('day', order_date, shipping_date), 0), 0) AS INTEGER) AS delivery_days
+FROM ({PARSE_DATES_SQL})"""
+
+LATE_FLAG_SQL = f"""
+SELECT *, coalesce(days_ship_real > days_ship_sched, false) AS is_late FROM (
+  SELECT order_item_id AS item_text, {_dec('days_for_shipping_real')} AS days_ship_real,
+    {_dec('days_for_shipment_scheduled')} AS days_ship_sched FROM order_lines)"""
+
+LINE_MARGIN_SQL = f"""
+SELECT item_text, profit, order_item_total,
+  CAST(CASE WHEN order_item_total > 0 THEN
+    {_ratio('CAST(CAST(profit AS DECIMAL(38,8)) * 100000000 AS HUGEINT)', 'CAST(CAST(order_item_total AS DECIMAL(38,8)) * 100000000 AS HUGEINT)', 4)}
+    ELSE 0 END AS DECIMAL(18,4)) AS profit_margin
+FROM (SELECT order_item_id AS item_text, {_dec('order_profit_per_order')} AS profit,
+        {_dec('order_item_total')} AS order_item_total FROM order_lines)"""
+
+HARMONIZE_TEXT_SQL = f"""
+SELECT order_item_id AS item_text, trim(delivery_status, ' ') AS delivery_status,
+  trim(shipping_mode, ' ') AS shipping_mode, {_title('customer_segment')} AS customer_segment,
+  {_title('category_name')} AS category_name, trim(product_name, ' ') AS product_name,
+  {_title('department_name')} AS department_name, upper(trim(market, ' ')) AS market,
+  {_title('order_region')} AS order_region, {_title('order_country')} AS order_country,
+  {_title('order_city')} AS order_city, trim(order_status, ' ') AS order_status
+FROM order_lines"""
+
+# --- profiles ------------------------------------------------------------------------------------
+
+PROFILE_SHAPE_SQL = "SELECT count(*) AS n_rows, 55 AS n_columns FROM order_lines"
+
+
+
+def _cells(columns) -> str:
+    """Long form (column_name, v) of the landed lines, one SELECT per column."""
+    return " UNION ALL ".join(f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS v FROM order_lines" for c in columns)
+
+
+PROFILE_NULLS_SQL = f"""
+WITH cells AS ({_cells([*RAW_COLUMNS, "source_file", "landed_at"])}),
+per_col AS (SELECT column_name, count(*) FILTER (WHERE v IS NULL OR v = '') AS nulls FROM cells GROUP BY column_name)
+SELECT column_name, nulls,
+  CAST({_ratio('nulls', '(SELECT count(*) FROM order_lines)', 2, 100)} AS DOUBLE) AS null_pct
+FROM per_col WHERE nulls > 0 ORDER BY nulls DESC, column_name LIMIT 15"""
+
+PROFILE_TYPES_SQL = f"""
+WITH cells AS ({_cells(RAW_COLUMNS)}),
+flagged AS (
+  SELECT column_name, v IS NULL OR v IN ('', 'nan', 'NaN', 'NULL', 'null', 'NA', 'N/A') AS missing,
+    coalesce(regexp_full_match(v, '{_INT}') AND TRY_CAST(v AS BIGINT) IS NOT NULL, false) AS is_int,
+    coalesce(regexp_full_match(v, '{_DEC}'), false) AS is_num
+  FROM cells)
+SELECT column_name,
+  CASE WHEN count(*) FILTER (WHERE missing) = 0 AND count(*) FILTER (WHERE NOT is_int) = 0 THEN 'long'
+       WHEN count(*) FILTER (WHERE NOT missing AND NOT is_num) = 0 THEN 'double' ELSE 'string' END AS inferred_type
+FROM flagged GROUP BY column_name"""
+
+NORMALIZE_HEADERS_SQL = r"""
+WITH headers AS (
+  SELECT header_text AS header FROM landing_files WHERE header_text IS NOT NULL
+  UNION ALL SELECT record_text FROM order_csv_records WHERE record_no = 0
+),
+numbered AS (SELECT row_number() OVER () AS hid, header FROM headers),
+cells AS (
+  SELECT hid, generate_subscripts(string_split(header, ','), 1) AS position,
+    unnest(string_split(header, ',')) AS raw_name FROM numbered
+),
+named AS (
+  SELECT *, lower(regexp_replace(regexp_replace(raw_name, '[^A-Za-z0-9]+', '_', 'g'), '^_+|_+$', '', 'g'))
+    AS column_name FROM cells
+),
+clash AS (SELECT *, count(*) OVER (PARTITION BY hid, column_name) > 1 AS c FROM named)
+SELECT CAST(position AS INTEGER) AS position, raw_name, any_value(column_name) AS column_name,
+  count(*) AS n_headers, bool_or(c) AS collides
+FROM clash GROUP BY position, raw_name"""
+
+# --- quality -------------------------------------------------------------------------------------
+
+SILVER_SUMMARY_SQL = "WITH " + SILVER_CTE + f"""
+SELECT count(*) AS n_rows, min(order_date) AS first_order_date, max(order_date) AS last_order_date,
+  CAST({_ratio('count(*) FILTER (WHERE is_late)', 'count(*)', 1, 100)} AS DECIMAL(10,1)) AS late_pct,
+  CAST({_ratio('CAST(CAST(sum(profit_margin) AS DECIMAL(38,4)) * 10000 AS HUGEINT)', 'count(profit_margin) * 10000', 1, 100)}
+    AS DECIMAL(10,1)) AS avg_margin_pct,
+  count(*) FILTER (WHERE customer_id IS NULL) AS null_customers, count(*) FILTER (WHERE sales IS NULL) AS null_sales,
+  count(DISTINCT order_id) AS distinct_orders, count(DISTINCT customer_id) AS distinct_customers,
+  count(DISTINCT product_id) AS distinct_products
+FROM silver"""
+
+ROW_RECONCILIATION_SQL = "WITH " + STAR_CTE + """
+SELECT 'bronze' AS layer, (SELECT count(*) FROM order_lines) AS n_rows, CAST(NULL AS BIGINT) AS removed
+UNION ALL SELECT 'silver', (SELECT count(*) FROM silver),
+  (SELECT count(*) FROM order_lines) - (SELECT count(*) FROM silver)
+UNION ALL SELECT 'fact', (SELECT count(*) FROM fact_sales),
+  (SELECT count(*) FROM silver) - (SELECT count(*) FROM fact_sales)"""
+
+STATUS_DISTRIBUTION_SQL = "WITH " + SILVER_CTE + """
+SELECT delivery_status AS value, count(*) AS n FROM silver GROUP BY delivery_status"""
+
+PRIMARY_KEY_CHECK_SQL = "WITH " + STAR_CTE + "\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{k}' AS key_column,
+  (SELECT count(*) FROM {t} WHERE {k} IS NULL) AS null_keys,
+  (SELECT count(*) FROM (SELECT {k} FROM {t} WHERE {k} IS NOT NULL GROUP BY {k} HAVING count(*) > 1))
+    AS duplicate_keys"""
+    for t, k in [("dim_customers", "customer_key"), ("dim_products", "product_key"), ("dim_geography", "geo_key"),
+                 ("dim_date", "date_key"), ("fact_sales", "order_item_id")]
+)
+
+ORPHAN_KEY_CHECK_SQL = "WITH " + STAR_CTE + "\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{d}' AS dimension, (SELECT count(*) FROM fact_sales f
+  WHERE f.{k} IS NULL OR f.{k} NOT IN (SELECT {k} FROM {d} WHERE {k} IS NOT NULL)) AS orphans"""
+    for d, k in [("dim_customers", "customer_key"), ("dim_products", "product_key"), ("dim_geography", "geo_key"),
+                 ("dim_date", "date_key")]
+)
+
+CALENDAR_COVERAGE_SQL = "WITH " + STAR_CTE + """
+SELECT count(*) AS days, count(DISTINCT full_date) AS distinct_days,
+  coalesce(datediff('day', min(full_date), max(full_date)) + 1, 0) AS expected_days FROM dim_date"""
+
+STAR_SLICE_SQL = "WITH " + STAR_CTE + """
+SELECT f.order_item_id, g.market, g.order_region, p.category_name, f.sales, f.profit
+FROM fact_sales f JOIN dim_geography g ON f.geo_key = g.geo_key JOIN dim_products p ON f.product_key = p.product_key
+WHERE g.market = 'EUROPE'"""
+
+# --- analysis ------------------------------------------------------------------------------------
+
+CATEGORY_PROFIT_SQL = "WITH " + STAR_CTE + """
+SELECT category_name, total_profit, CAST(rank() OVER (ORDER BY total_profit DESC NULLS LAST) AS INTEGER) AS profit_rank
+FROM (SELECT p.category_name, CAST(sum(f.profit) AS DECIMAL(28,8)) AS total_profit
+      FROM fact_sales f JOIN dim_products p ON f.product_key = p.product_key GROUP BY p.category_name)"""
+
+REVENUE_CONCENTRATION_SQL = "WITH " + STAR_CTE + """
+SELECT order_region, sales,
+  CASE WHEN sum(sales) OVER () <> 0 THEN CAST(sales AS DOUBLE) / CAST(sum(sales) OVER () AS DOUBLE) END AS share,
+  CASE WHEN sum(sales) OVER () <> 0 THEN CAST(sum(sales) OVER (ORDER BY sales DESC NULLS LAST,
+    order_region ASC NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE)
+    / CAST(sum(sales) OVER () AS DOUBLE) END AS cumulative_share
+FROM (SELECT g.order_region, CAST(sum(f.sales) AS DECIMAL(28,8)) AS sales
+      FROM fact_sales f JOIN dim_geography g ON f.geo_key = g.geo_key GROUP BY g.order_region)"""
+
+MARGIN_SPREAD_SQL = f"""
+SELECT min(avg_margin_pct) AS lowest, max(avg_margin_pct) AS highest,
+  CAST(max(avg_margin_pct) - min(avg_margin_pct) AS DECIMAL(10,1)) AS spread
+FROM ({REGION_REVENUE_SQL})"""
+
+MONTHLY_MOVING_AVG_SQL = "WITH " + STAR_CTE + f""",
+m AS (SELECT d.year, d.month, sum(f.sales) AS s FROM fact_sales f JOIN dim_date d ON f.date_key = d.date_key
+      GROUP BY d.year, d.month),
+w AS (SELECT year, month, s,
+        sum(s) OVER (ORDER BY year, month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS ws,
+        count(s) OVER (ORDER BY year, month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS wn FROM m)
+SELECT year, month, CAST(round(s, 0) AS DECIMAL(21,0)) AS sales,
+  CAST({_ratio('CAST(CAST(ws AS DECIMAL(38,8)) * 100000000 AS HUGEINT)', 'wn * 100000000', 0)} AS DECIMAL(21,0))
+    AS sales_3mo_avg
+FROM w ORDER BY year, month"""
+
+TOP_PRODUCT_LEAD_SQL = "WITH " + STAR_CTE + """,
+pairs AS (SELECT p.product_name, p.category_name, sum(f.profit) AS profit
+          FROM fact_sales f JOIN dim_products p ON f.product_key = p.product_key
+          GROUP BY p.product_name, p.category_name),
+ranked AS (SELECT *, row_number() OVER (ORDER BY round(profit, 0) DESC NULLS LAST, product_name ASC NULLS LAST,
+             category_name ASC NULLS LAST) AS r FROM pairs)
+SELECT max(product_name) FILTER (WHERE r = 1) AS product_name, max(category_name) FILTER (WHERE r = 1) AS category_name,
+  CAST(max(profit) FILTER (WHERE r = 1) AS DECIMAL(28,8)) AS top_profit,
+  CAST(max(profit) FILTER (WHERE r = 2) AS DECIMAL(28,8)) AS second_profit,
+  CAST(max(profit) FILTER (WHERE r = 3) AS DECIMAL(28,8)) AS third_profit,
+  CASE WHEN max(profit) FILTER (WHERE r = 2) <> 0 THEN CAST(max(profit) FILTER (WHERE r = 1) AS DOUBLE)
+    / CAST(max(profit) FILTER (WHERE r = 2) AS DOUBLE) END AS lead_vs_second,
+  CASE WHEN max(profit) FILTER (WHERE r = 2) + max(profit) FILTER (WHERE r = 3) <> 0
+    THEN CAST(max(profit) FILTER (WHERE r = 1) AS DOUBLE) / CAST(max(profit) FILTER (WHERE r = 2)
+      + max(profit) FILTER (WHERE r = 3) AS DOUBLE) END AS lead_vs_next_two
+FROM ranked WHERE r <= 3"""
+
+# --- measures ------------------------------------------------------------------------------------
+
+_BY_REGION = "FROM fact_sales f LEFT JOIN dim_geography g ON f.geo_key = g.geo_key GROUP BY g.order_region"
+
+TOTAL_SALES_SQL = "WITH " + STAR_CTE + f"\nSELECT g.order_region, CAST(sum(f.sales) AS DECIMAL(28,8)) AS value {_BY_REGION}"
+PROFIT_MARGIN_RATIO_SQL = "WITH " + STAR_CTE + f"""
+SELECT g.order_region, CASE WHEN sum(f.sales) <> 0 THEN CAST(sum(f.profit) AS DOUBLE) / CAST(sum(f.sales) AS DOUBLE)
+  END AS value {_BY_REGION}"""
+ON_TIME_ORDERS_SQL = "WITH " + STAR_CTE + f"""
+SELECT g.order_region, count(*) FILTER (WHERE NOT f.is_late) AS value {_BY_REGION}"""
+LATE_ORDERS_SQL = "WITH " + STAR_CTE + f"""
+SELECT g.order_region, count(*) FILTER (WHERE f.is_late) AS value {_BY_REGION}"""
+LATE_RATE_SQL = "WITH " + STAR_CTE + f"""
+SELECT g.order_region, 1.0 - count(*) FILTER (WHERE NOT f.is_late) / count(*) AS value {_BY_REGION}"""
+LATE_RISK_RATE_SQL = "WITH " + STAR_CTE + f"""
+SELECT g.order_region, avg(f.late_delivery_risk) AS value {_BY_REGION}"""
+AVG_DELIVERY_DAYS_SQL = "WITH " + STAR_CTE + f"""
+SELECT g.order_region, avg(f.delivery_days) AS value {_BY_REGION}"""
+ON_TIME_STATUS_SQL = "WITH " + STAR_CTE + f""",
+r AS (SELECT g.order_region, count(*) FILTER (WHERE NOT f.is_late) / count(*) AS on_time_rate {_BY_REGION})
+SELECT order_region, on_time_rate, CASE WHEN on_time_rate < 0.90 THEN '#D64550'
+  WHEN on_time_rate < 0.95 THEN '#E9C46A' ELSE '#2A9D8F' END AS status FROM r"""
+WORST_REGION_FLAG_SQL = "WITH " + STAR_CTE + f""",
+r AS (SELECT g.order_region, count(DISTINCT f.order_id) AS orders,
+        count(*) FILTER (WHERE NOT f.is_late) / count(*) AS on_time_rate {_BY_REGION})
+SELECT order_region, orders, on_time_rate,
+  CASE WHEN on_time_rate = (SELECT min(on_time_rate) FROM r WHERE orders > 100) THEN 1 ELSE 0 END AS flag FROM r"""
+TOTAL_UNITS_SQL = "WITH " + STAR_CTE + """
+SELECT shipping_mode, CAST(sum(quantity) AS DECIMAL(28,8)) AS value FROM fact_sales GROUP BY shipping_mode"""
+AVG_ORDER_VALUE_SQL = "WITH " + STAR_CTE + """
+SELECT c.customer_segment, CASE WHEN count(DISTINCT f.order_id) > 0 THEN CAST(sum(f.sales) AS DOUBLE)
+  / count(DISTINCT f.order_id) END AS value
+FROM fact_sales f LEFT JOIN dim_customers c ON f.customer_key = c.customer_key GROUP BY c.customer_segment"""
+MEASURES_BY_SQL = "WITH " + STAR_CTE + """,
+lines AS (SELECT f.*, g.market FROM fact_sales f LEFT JOIN dim_geography g ON f.geo_key = g.geo_key)
+SELECT market, false AS is_total, CAST(sum(sales) AS DECIMAL(28,8)) AS total_sales,
+  count(DISTINCT order_id) AS total_orders,
+  CASE WHEN sum(sales) <> 0 THEN CAST(sum(profit) AS DOUBLE) / CAST(sum(sales) AS DOUBLE) END AS profit_margin_ratio,
+  count(*) FILTER (WHERE NOT is_late) / count(*) AS on_time_rate
+FROM lines GROUP BY market
+UNION ALL
+SELECT NULL, true, CAST(sum(sales) AS DECIMAL(28,8)), count(DISTINCT order_id),
+  CASE WHEN sum(sales) <> 0 THEN CAST(sum(profit) AS DOUBLE) / CAST(sum(sales) AS DOUBLE) END,
+  count(*) FILTER (WHERE NOT is_late) / count(*)
+FROM lines"""
+
+# --- time intelligence ---------------------------------------------------------------------------
+
+_MONTHS = """,
+months AS (SELECT year, month, max(full_date) AS anchor FROM dim_date GROUP BY year, month),
+totals AS (SELECT d.year, d.month, sum(f.sales) AS s FROM fact_sales f JOIN dim_date d ON f.date_key = d.date_key
+           GROUP BY d.year, d.month),
+spine AS (SELECT m.*, t.s FROM months m LEFT JOIN totals t USING (year, month))"""
+
+SALES_YTD_SQL = "WITH " + STAR_CTE + _MONTHS + """
+SELECT year, month, CAST(sum(s) OVER (PARTITION BY year ORDER BY month) AS DECIMAL(28,8)) AS value FROM spine"""
+
+SALES_MOM_SQL = "WITH " + STAR_CTE + _MONTHS + """,
+prev AS (SELECT year, month, coalesce(s, 0) AS cur, lag(s) OVER (ORDER BY year, month) AS p FROM spine)
+SELECT year, month, CASE WHEN p IS NOT NULL AND p <> 0 THEN CAST(cur - p AS DOUBLE) / CAST(p AS DOUBLE) END AS value
+FROM prev"""
+
+SALES_ROLLING_DAILY_AVG_SQL = "WITH " + STAR_CTE + _MONTHS + """,
+daily AS (SELECT date_key, sum(sales) AS ds FROM fact_sales GROUP BY date_key),
+days AS (SELECT d.full_date, x.ds FROM dim_date d JOIN daily x USING (date_key)),
+windows AS (SELECT year, month, anchor,
+  CASE WHEN anchor = last_day(anchor) THEN last_day(anchor - INTERVAL 3 MONTH)
+       ELSE CAST(anchor - INTERVAL 3 MONTH AS DATE) END AS start_excl FROM months)
+SELECT w.year, w.month, CAST(sum(d.ds) AS DOUBLE) / count(d.ds) AS value
+FROM windows w LEFT JOIN days d ON d.full_date > w.start_excl AND d.full_date <= w.anchor
+GROUP BY w.year, w.month"""
+
+# --- dashboard pages -----------------------------------------------------------------------------
+
+EXECUTIVE_PAGE_SQL = "WITH " + STAR_CTE + """
+SELECT CAST(sum(sales) AS DECIMAL(28,8)) AS total_sales, CAST(sum(profit) AS DECIMAL(28,8)) AS total_profit,
+  CASE WHEN sum(sales) <> 0 THEN CAST(sum(profit) AS DOUBLE) / CAST(sum(sales) AS DOUBLE) END AS profit_margin_ratio,
+  count(DISTINCT order_id) AS total_orders, CAST(sum(quantity) AS DECIMAL(28,8)) AS total_units,
+  CASE WHEN count(DISTINCT order_id) > 0 THEN CAST(sum(sales) AS DOUBLE) / count(DISTINCT order_id) END
+    AS avg_order_value
+FROM fact_sales"""
+
+DELIVERY_PAGE_SQL = "WITH " + STAR_CTE + """,
+r AS (SELECT g.order_region, count(*) AS lines, count(DISTINCT f.order_id) AS orders,
+        count(*) FILTER (WHERE NOT f.is_late) / count(*) AS on_time_rate, avg(f.delivery_days) AS avg_delivery_days
+      FROM fact_sales f JOIN dim_geography g ON f.geo_key = g.geo_key GROUP BY g.order_region)
+SELECT order_region, lines, orders, on_time_rate, 1 - on_time_rate AS late_rate, avg_delivery_days,
+  CASE WHEN on_time_rate < 0.90 THEN '#D64550' WHEN on_time_rate < 0.95 THEN '#E9C46A' ELSE '#2A9D8F' END
+    AS on_time_status,
+  CASE WHEN on_time_rate = (SELECT min(on_time_rate) FROM r WHERE orders > 100) THEN 1 ELSE 0 END
+    AS worst_region_flag
+FROM r"""
+
+CUSTOMER_PRODUCT_PAGE_SQL = "WITH " + STAR_CTE + """
+SELECT c.customer_segment, p.category_name, count(DISTINCT f.order_id) AS orders,
+  CAST(sum(f.sales) AS DECIMAL(28,8)) AS total_sales, CAST(sum(f.profit) AS DECIMAL(28,8)) AS total_profit,
+  CAST(sum(f.quantity) AS DECIMAL(28,8)) AS units,
+  CASE WHEN count(DISTINCT f.order_id) > 0 THEN CAST(sum(f.sales) AS DOUBLE) / count(DISTINCT f.order_id) END
+    AS avg_order_value
+FROM fact_sales f JOIN dim_customers c ON f.customer_key = c.customer_key
+  JOIN dim_products p ON f.product_key = p.product_key
+GROUP BY c.customer_segment, p.category_name"""
+
 ORACLE_SQL: dict[str, str] = {
     "dedup_latest": DEDUP_LATEST_SQL,
     "silver_orders": SILVER_ORDERS_SQL,
@@ -268,4 +566,46 @@ ORACLE_SQL: dict[str, str] = {
     "typing_errors": TYPING_ERRORS_SQL,
     "profile_duplicate_keys": PROFILE_DUPLICATE_KEYS_SQL,
     "manifest_reconciliation": MANIFEST_RECONCILIATION_SQL,
+    "drop_keyless_rows": DROP_KEYLESS_ROWS_SQL,
+    "require_fields": REQUIRE_FIELDS_SQL,
+    "cast_columns": CAST_COLUMNS_SQL,
+    "parse_dates": PARSE_DATES_SQL,
+    "delivery_days": DELIVERY_DAYS_SQL,
+    "late_flag": LATE_FLAG_SQL,
+    "line_margin": LINE_MARGIN_SQL,
+    "harmonize_text": HARMONIZE_TEXT_SQL,
+    "profile_shape": PROFILE_SHAPE_SQL,
+    "profile_nulls": PROFILE_NULLS_SQL,
+    "profile_types": PROFILE_TYPES_SQL,
+    "normalize_headers": NORMALIZE_HEADERS_SQL,
+    "silver_summary": SILVER_SUMMARY_SQL,
+    "row_reconciliation": ROW_RECONCILIATION_SQL,
+    "status_distribution": STATUS_DISTRIBUTION_SQL,
+    "primary_key_check": PRIMARY_KEY_CHECK_SQL,
+    "orphan_key_check": ORPHAN_KEY_CHECK_SQL,
+    "calendar_coverage": CALENDAR_COVERAGE_SQL,
+    "star_slice": STAR_SLICE_SQL,
+    "category_profit": CATEGORY_PROFIT_SQL,
+    "revenue_concentration": REVENUE_CONCENTRATION_SQL,
+    "margin_spread": MARGIN_SPREAD_SQL,
+    "monthly_moving_avg": MONTHLY_MOVING_AVG_SQL,
+    "top_product_lead": TOP_PRODUCT_LEAD_SQL,
+    "total_sales": TOTAL_SALES_SQL,
+    "profit_margin_ratio": PROFIT_MARGIN_RATIO_SQL,
+    "on_time_orders": ON_TIME_ORDERS_SQL,
+    "late_orders": LATE_ORDERS_SQL,
+    "late_rate": LATE_RATE_SQL,
+    "late_risk_rate": LATE_RISK_RATE_SQL,
+    "avg_delivery_days": AVG_DELIVERY_DAYS_SQL,
+    "on_time_status": ON_TIME_STATUS_SQL,
+    "worst_region_flag": WORST_REGION_FLAG_SQL,
+    "total_units": TOTAL_UNITS_SQL,
+    "avg_order_value": AVG_ORDER_VALUE_SQL,
+    "measures_by": MEASURES_BY_SQL,
+    "sales_ytd": SALES_YTD_SQL,
+    "sales_mom": SALES_MOM_SQL,
+    "sales_rolling_daily_avg": SALES_ROLLING_DAILY_AVG_SQL,
+    "executive_page": EXECUTIVE_PAGE_SQL,
+    "delivery_page": DELIVERY_PAGE_SQL,
+    "customer_product_page": CUSTOMER_PRODUCT_PAGE_SQL,
 }
