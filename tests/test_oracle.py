@@ -81,7 +81,15 @@ def test_matches_reference_sql(spark, sf001, name):
     assert_same(got, want, name)
 
 
-@pytest.mark.parametrize("name", ["silver_orders", "fact_sales", "region_on_time", "dedup_latest"])
+ODD_SAMPLE = [
+    "silver_orders", "fact_sales", "region_on_time", "dedup_latest", "dim_products", "typing_errors",
+    "cast_columns", "harmonize_text", "profile_types", "profile_nulls", "normalize_headers",
+    "manifest_reconciliation", "measures_by", "worst_region_flag", "sales_rolling_daily_avg", "sales_mom",
+    "top_products", "segment_value", "primary_key_check", "orphan_key_check", "delivery_page",
+]
+
+
+@pytest.mark.parametrize("name", ODD_SAMPLE)
 def test_matches_reference_sql_on_odd_rows(spark, data_dir, name):
     folder = str(data_dir / "odd")
     got = spark_rows(JOB_OF[name](spark, folder))
