@@ -506,8 +506,7 @@ def incremental_gold_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     base = warehouse_for(spark, source_dir)
     wh = Warehouse(spark, f"{base.root}/incremental_gold", register=False)
     incremental.merge_files(
-        spark, wh, order_lines(spark, source_dir), after_batch=lambda _: incremental.refresh_gold(wh)
+        spark, wh, order_lines(spark, source_dir),
+        after_batch=lambda batch_id, touched: incremental.refresh_gold_incremental(wh, touched, f"batch-{batch_id}"),
     )
-    if not wh.exists("gold", "fact_sales"):
-        incremental.refresh_gold(wh)
-    return wh.read("gold", "fact_sales")
+    return incremental.gold_table(wh, "fact_sales")
