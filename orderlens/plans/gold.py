@@ -83,10 +83,18 @@ def dim_date(clean: DataFrame) -> DataFrame:
 
 
 def fact_sales(clean: DataFrame, customers: DataFrame, products: DataFrame, geography: DataFrame) -> DataFrame:
-    """Line-level fact: surrogate keys by plain-equality lookup plus the line's measures."""
-    out = attach_key(clean, customers, CUSTOMER_ATTRIBUTES, "customer_key", small_ok=fits_broadcast(customers))
-    out = attach_key(out, products, PRODUCT_LOOKUP, "product_key", small_ok=fits_broadcast(products))
-    out = attach_key(out, geography, GEOGRAPHY_ATTRIBUTES, "geo_key", small_ok=fits_broadcast(geography))
+    """Line-level fact: surrogate keys by plain-equality lookup plus the line's measures.
+
+    Each dimension is broadcast only when its row count passes the size check;
+    the three checks run as concurrent jobs.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        ok_c, ok_p, ok_g = pool.map(fits_broadcast, [customers, products, geography])
+    out = attach_key(clean, customers, CUSTOMER_ATTRIBUTES, "customer_key", small_ok=ok_c)
+    out = attach_key(out, products, PRODUCT_LOOKUP, "product_key", small_ok=ok_p)
+    out = attach_key(out, geography, GEOGRAPHY_ATTRIBUTES, "geo_key", small_ok=ok_g)
     out = out.withColumn("date_key", date_key("order_date"))
     return out.select(*FACT_COLUMNS)
 

@@ -9,8 +9,12 @@ rebuilt, and different inputs never share tables.
 from __future__ import annotations
 
 import hashlib
+import threading
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import lru_cache
 from pathlib import Path
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +24,10 @@ from orderlens.plans.silver import silver_orders
 from orderlens.sources.storage import warehouse_root
 from orderlens.sources.tables import Warehouse, read_table
 
+T = TypeVar("T")
 _BUILT_MARKER = "_star_built"
+# Jobs run from several threads of one session must not build the same stored tables twice.
+_BUILD_LOCK = threading.RLock()
 
 
 def source_fingerprint(spark: SparkSession, folder: str) -> str:
@@ -60,9 +67,23 @@ def warehouse_for(spark: SparkSession, source_dir: str, register: bool = False)
 def stored_silver(spark: SparkSession, source_dir: str, wh: Warehouse | None = None) -> DataFrame:
     """Silver built from the landed order lines, stored once per input fingerprint."""
     wh = wh or warehouse_for(spark, source_dir)
-    if wh.exists("silver", "orders_clean"):
-        return wh.read("silver", "orders_clean")
-    return wh.write(silver_orders(read_table(spark, source_dir, "order_lines")), "silver", "orders_clean")
+    with _BUILD_LOCK:
+        if wh.exists("silver", "orders_clean"):
+            return wh.read("silver", "orders_clean")
+        return wh.write(silver_orders(read_table(spark, source_dir, "order_lines")), "silver", "orders_clean")
+
+
+def run_together(tasks: dict[str, Callable[[], T]]) -> dict[str, T]:
+    """Run independent driver-side steps in threads so their Spark jobs share the cluster.
+
+    Small jobs (building or writing one dimension) leave most executors idle;
+    submitted together they overlap.  The first error is raised.
+    """
+    if len(tasks) <= 1:
+        return {name: fn() for name, fn in tasks.items()}
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def store_star(wh: Warehouse, clean: DataFrame, layer: str = "gold", check_keys: bool = True) -> Star:
@@ -73,16 +94,16 @@ def store_star(wh: Warehouse, clean: DataFrame, layer: str = "gold", check_keys:
     Dimensions are written first; the fact then looks its keys up in the
     stored dimensions.
     """
-    dims = {
-        "dim_customers": dim_customers(clean),
-        "dim_products": dim_products(clean),
-        "dim_geography": dim_geography(clean),
-        "dim_date": dim_date(clean),
-    }
+    dims = run_together({
+        "dim_customers": lambda: dim_customers(clean),
+        "dim_products": lambda: dim_products(clean),
+        "dim_geography": lambda: dim_geography(clean),
+        "dim_date": lambda: dim_date(clean),
+    })
     if check_keys:
         fact = fact_sales(clean, dims["dim_customers"], dims["dim_products"], dims["dim_geography"])
         assert_primary_keys({**dims, "fact_sales": fact}, PRIMARY_KEYS)
-    stored = {name: wh.write(df, layer, name) for name, df in dims.items()}
+    stored = run_together({name: (lambda n=name, d=df: wh.write(d, layer, n)) for name, df in dims.items()})
     fact = fact_sales(clean, stored["dim_customers"], stored["dim_products"], stored["dim_geography"])
     stored["fact_sales"] = wh.write(fact, layer, "fact_sales")
     return Star(**stored)
@@ -95,12 +116,13 @@ def read_star(wh: Warehouse, layer: str = "gold") -> Star:
 def stored_star(spark: SparkSession, source_dir: str) -> Star:
     """The star schema of ``source_dir``, built and stored on first use (no key enforcement)."""
     wh = warehouse_for(spark, source_dir)
-    if wh.exists("star", _BUILT_MARKER):
-        return read_star(wh, "star")
-    clean = stored_silver(spark, source_dir, wh)
-    star = store_star(wh, clean, layer="star", check_keys=False)
-    spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(wh.path("star", _BUILT_MARKER))
-    return star
+    with _BUILD_LOCK:
+        if wh.exists("star", _BUILT_MARKER):
+            return read_star(wh, "star")
+        clean = stored_silver(spark, source_dir, wh)
+        star = store_star(wh, clean, layer="star", check_keys=False)
+        spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(wh.path("star", _BUILT_MARKER))
+        return star
 
 
 def fresh_star(spark: SparkSession, source_dir: str) -> Star:

@@ -28,7 +28,8 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True)
 def spread_input(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the default parallelism when it has fewer partitions than that."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    partitions = df._jdf.queryExecution().executedPlan().execute().getNumPartitions()
+    if partitions < cores:
         return df.repartition(cores)
     return df
 
