@@ -21,7 +21,7 @@ from orderlens.plans.gold import PRIMARY_KEYS, SPEC, Star, dim_customers as buil
 from orderlens.plans.gold import dim_date as build_dim_date
 from orderlens.plans.gold import dim_geography as build_dim_geography
 from orderlens.plans.gold import dim_products as build_dim_products
-from orderlens.plans.store import store_star, stored_silver, stored_star, warehouse_for
+from orderlens.plans.store import build_lock, store_star, stored_silver, stored_star, warehouse_for
 from orderlens.schema import RAW_COLUMNS
 from orderlens.sources import csv_records, headers, manifest, text_layer
 from orderlens.sources.tables import read_table
@@ -98,7 +98,8 @@ def bronze_load_files(spark: SparkSession, source_dir: str) -> DataFrame:
 def layer_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild Bronze, Silver and Gold from the landed lines; stored row counts."""
     wh = warehouse_for(spark, source_dir, register=True)
-    return layers.layer_rebuild(wh, order_lines(spark, source_dir))
+    with build_lock():
+        return layers.layer_rebuild(wh, order_lines(spark, source_dir))
 
 
 def manifest_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -215,8 +216,9 @@ def silver_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store Silver and the list of cells that failed typing; Silver read back."""
     raw = order_lines(spark, source_dir)
     wh = warehouse_for(spark, source_dir, register=True)
-    wh.write(silver_plan.silver_typing_rejects(raw), "silver", "typing_rejects")
-    return wh.write(silver_plan.silver_orders(raw), "silver", "orders_clean")
+    with build_lock():
+        wh.write(silver_plan.silver_typing_rejects(raw), "silver", "typing_rejects")
+        return wh.write(silver_plan.silver_orders(raw), "silver", "orders_clean")
 
 
 # --- Gold ----------------------------------------------------------------------------------------
@@ -249,7 +251,8 @@ def gold_star_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     wh = warehouse_for(spark, source_dir, register=True)
     clean_lines = stored_silver(spark, source_dir, wh)
-    star = store_star(wh, clean_lines, layer="gold", check_keys=True)
+    with build_lock():
+        star = store_star(wh, clean_lines, layer="gold", check_keys=True)
     keys = ["customer_key", "product_key", "geo_key"]
     missing = star.fact_sales.where(F.greatest(*[F.col(k).isNull() for k in keys]))
     wh.write(missing, "gold", "fact_missing_keys")

@@ -25,6 +25,8 @@ from orderlens.sources.storage import warehouse_root
 from orderlens.sources.tables import Warehouse, read_table
 
 T = TypeVar("T")
+# Layer of the clean lines and star that query jobs read; separate from the layers jobs publish.
+CACHE_LAYER = "cache"
 _BUILT_MARKER = "_star_built"
 # Jobs run from several threads of one session must not build the same stored tables twice.
 _BUILD_LOCK = threading.RLock()
@@ -64,13 +66,18 @@ def warehouse_for(spark: SparkSession, source_dir: str, register: bool = False)
     return Warehouse(spark, f"{warehouse_root(spark)}/{tag}", register=register)
 
 
+def build_lock() -> threading.RLock:
+    """The lock held while stored tables of a landing folder are built."""
+    return _BUILD_LOCK
+
+
 def stored_silver(spark: SparkSession, source_dir: str, wh: Warehouse | None = None) -> DataFrame:
-    """Silver built from the landed order lines, stored once per input fingerprint."""
+    """Clean lines built from the landed order lines, stored once per input and code fingerprint."""
     wh = wh or warehouse_for(spark, source_dir)
     with _BUILD_LOCK:
-        if wh.exists("silver", "orders_clean"):
-            return wh.read("silver", "orders_clean")
-        return wh.write(silver_orders(read_table(spark, source_dir, "order_lines")), "silver", "orders_clean")
+        if wh.exists(CACHE_LAYER, "orders_clean"):
+            return wh.read(CACHE_LAYER, "orders_clean")
+        return wh.write(silver_orders(read_table(spark, source_dir, "order_lines")), CACHE_LAYER, "orders_clean")
 
 
 def run_together(tasks: dict[str, Callable[[], T]]) -> dict[str, T]:
@@ -117,11 +124,11 @@ def stored_star(spark: SparkSession, source_dir: str) -> Star:
     """The star schema of ``source_dir``, built and stored on first use (no key enforcement)."""
     wh = warehouse_for(spark, source_dir)
     with _BUILD_LOCK:
-        if wh.exists("star", _BUILT_MARKER):
-            return read_star(wh, "star")
+        if wh.exists(CACHE_LAYER, _BUILT_MARKER):
+            return read_star(wh, CACHE_LAYER)
         clean = stored_silver(spark, source_dir, wh)
-        star = store_star(wh, clean, layer="star", check_keys=False)
-        spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(wh.path("star", _BUILT_MARKER))
+        star = store_star(wh, clean, layer=CACHE_LAYER, check_keys=False)
+        spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(wh.path(CACHE_LAYER, _BUILT_MARKER))
         return star
 
 
