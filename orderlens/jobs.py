@@ -513,3 +513,18 @@ def incremental_gold_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
         after_batch=lambda batch_id, touched: incremental.refresh_gold_incremental(wh, touched, f"batch-{batch_id}"),
     )
     return incremental.gold_table(wh, "fact_sales")
+
+
+def region_month_on_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """On-time share per region and month, with each region's rank from the worst that month."""
+    return analysis.region_month_on_time(_star(spark, source_dir))
+
+
+def customer_repeat_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of customers with more than one distinct order, per segment."""
+    return analysis.customer_repeat_rate(_star(spark, source_dir))
+
+
+def late_rate_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late share by order weekday and shipping mode."""
+    return analysis.late_rate_by_weekday(_star(spark, source_dir))

@@ -207,3 +207,62 @@ def top_product_lead(star: Star) -> DataFrame:
         F.when(second != 0, top.cast("double") / second.cast("double")).alias("lead_vs_second"),
         F.when(next_two != 0, top.cast("double") / next_two.cast("double")).alias("lead_vs_next_two"),
     )
+
+
+def region_month_on_time(star: Star) -> DataFrame:
+    """On-time share per order region and calendar month, with the region's rank from the worst.
+
+    Shows whether the region that is worst overall is worst every month.  The
+    rank (1 = lowest on-time share, ties share a rank) runs over the regions of
+    one month, i.e. over aggregated rows only.
+    """
+    lines = _with_dim(star, "dim_geography", "geo_key", ["order_region"])
+    side = star.dim_date.select("date_key", "year", "month")
+    lines = join_small(lines, side, on=["date_key"], how="inner")
+    agg = lines.groupBy("order_region", "year", "month").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(~F.col("is_late")).alias("_on_time")
+    )
+    rate = F.col("_on_time").cast("double") / F.col("lines").cast("double")
+    w = Window.partitionBy("year", "month").orderBy(F.col("on_time_rate").asc())
+    return (
+        agg.select("order_region", "year", "month", F.col("lines").cast("bigint").alias("lines"), rate.alias("on_time_rate"))
+        .withColumn("worst_rank", F.rank().over(w).cast("int"))
+        .orderBy("year", "month", "worst_rank", F.col("order_region").asc_nulls_last())
+    )
+
+
+def customer_repeat_rate(star: Star) -> DataFrame:
+    """Per customer segment: customers, customers with more than one distinct order, and their share.
+
+    Orders are first counted per (segment, customer); the distinct count is
+    planned on (segment, customer, order), so a customer holding a large share
+    of all lines is still spread across tasks.
+    """
+    lines = _with_dim(star, "dim_customers", "customer_key", ["customer_id", "customer_segment"])
+    per_customer = (
+        lines.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_segment", "customer_id")
+        .agg(F.count_distinct("order_id").alias("_orders"))
+    )
+    agg = per_customer.groupBy("customer_segment").agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if(F.col("_orders") > 1).alias("repeat_customers")
+    )
+    return agg.select(
+        "customer_segment",
+        F.col("customers").cast("bigint").alias("customers"),
+        F.col("repeat_customers").cast("bigint").alias("repeat_customers"),
+        (F.col("repeat_customers").cast("double") / F.col("customers").cast("double")).alias("repeat_rate"),
+    ).orderBy(F.col("customer_segment").asc_nulls_last())
+
+
+def late_rate_by_weekday(star: Star) -> DataFrame:
+    """Late share of lines by order weekday (Mon to Sun) and shipping mode."""
+    side = star.dim_date.select("date_key", "day_name", F.weekday("full_date").alias("_dow"))
+    lines = join_small(star.fact_sales, side, on=["date_key"], how="inner")
+    agg = lines.groupBy("day_name", "_dow", "shipping_mode").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("is_late")).alias("_late")
+    )
+    return agg.select(
+        "day_name", "shipping_mode", F.col("lines").cast("bigint").alias("lines"),
+        (F.col("_late").cast("double") / F.col("lines").cast("double")).alias("late_rate"), "_dow",
+    ).orderBy("_dow", F.col("shipping_mode").asc_nulls_last()).drop("_dow")

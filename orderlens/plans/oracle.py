@@ -545,6 +545,25 @@ FROM fact_sales f JOIN dim_customers c ON f.customer_key = c.customer_key
   JOIN dim_products p ON f.product_key = p.product_key
 GROUP BY c.customer_segment, p.category_name"""
 
+REGION_MONTH_ON_TIME_SQL = "WITH " + STAR_CTE + """,
+r AS (SELECT g.order_region, d.year, d.month, count(*) AS lines,
+        count(*) FILTER (WHERE NOT f.is_late) / count(*) AS on_time_rate
+      FROM fact_sales f JOIN dim_geography g ON f.geo_key = g.geo_key JOIN dim_date d ON f.date_key = d.date_key
+      GROUP BY g.order_region, d.year, d.month)
+SELECT *, CAST(rank() OVER (PARTITION BY year, month ORDER BY on_time_rate) AS INTEGER) AS worst_rank FROM r"""
+
+CUSTOMER_REPEAT_RATE_SQL = "WITH " + STAR_CTE + """,
+pc AS (SELECT c.customer_segment, c.customer_id, count(DISTINCT f.order_id) AS orders
+       FROM fact_sales f JOIN dim_customers c ON f.customer_key = c.customer_key
+       WHERE c.customer_id IS NOT NULL GROUP BY c.customer_segment, c.customer_id)
+SELECT customer_segment, count(*) AS customers, count(*) FILTER (WHERE orders > 1) AS repeat_customers,
+  count(*) FILTER (WHERE orders > 1) / count(*) AS repeat_rate
+FROM pc GROUP BY customer_segment"""
+
+LATE_RATE_BY_WEEKDAY_SQL = "WITH " + STAR_CTE + """
+SELECT d.day_name, f.shipping_mode, count(*) AS lines, count(*) FILTER (WHERE f.is_late) / count(*) AS late_rate
+FROM fact_sales f JOIN dim_date d ON f.date_key = d.date_key GROUP BY d.day_name, f.shipping_mode"""
+
 ORACLE_SQL: dict[str, str] = {
     "dedup_latest": DEDUP_LATEST_SQL,
     "silver_orders": SILVER_ORDERS_SQL,
@@ -608,4 +627,7 @@ ORACLE_SQL: dict[str, str] = {
     "executive_page": EXECUTIVE_PAGE_SQL,
     "delivery_page": DELIVERY_PAGE_SQL,
     "customer_product_page": CUSTOMER_PRODUCT_PAGE_SQL,
+    "region_month_on_time": REGION_MONTH_ON_TIME_SQL,
+    "customer_repeat_rate": CUSTOMER_REPEAT_RATE_SQL,
+    "late_rate_by_weekday": LATE_RATE_BY_WEEKDAY_SQL,
 }

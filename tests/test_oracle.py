@@ -71,6 +71,9 @@ JOB_OF = {
     "executive_page": jobs.executive_page,
     "delivery_page": jobs.delivery_page,
     "customer_product_page": jobs.customer_product_page,
+    "region_month_on_time": jobs.region_month_on_time,
+    "customer_repeat_rate": jobs.customer_repeat_rate,
+    "late_rate_by_weekday": jobs.late_rate_by_weekday,
 }
 
 
