@@ -32,6 +32,7 @@ KEY_MEASURE_COLUMNS = ("sales", "order_item_total", "order_profit_per_order", "o
 
 
 def order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The landed order lines of ``source_dir``."""
     return read_table(spark, source_dir, "order_lines")
 
 
@@ -117,26 +118,32 @@ def manifest_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- profiling -----------------------------------------------------------------------------------
 
 def profile_shape(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row and column counts of the landed lines."""
     return profile.profile_shape(order_lines(spark, source_dir))
 
 
 def profile_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The value type a typed CSV reader would infer for each raw column."""
     return profile.profile_types(order_lines(spark, source_dir))
 
 
 def profile_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fifteen columns with most missing (null or empty) values, with their share."""
     return profile.profile_nulls(order_lines(spark, source_dir), top=15)
 
 
 def profile_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows repeating an earlier row in all 53 export fields."""
     return profile.profile_duplicate_rows(order_lines(spark, source_dir), RAW_COLUMNS)
 
 
 def profile_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Surplus rows per candidate key (order line id, order id)."""
     return profile.profile_duplicate_keys(order_lines(spark, source_dir), ["order_item_id", "order_id"])
 
 
 def profile_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count, mean, deviation, min, exact quartiles and max of the five key measures."""
     return profile.profile_numeric(order_lines(spark, source_dir), KEY_MEASURE_COLUMNS)
 
 
@@ -146,14 +153,17 @@ def drop_empty_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_distinct_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct values of every raw column (HyperLogLog++)."""
     return profile.approx_distinct_values(order_lines(spark, source_dir))
 
 
 def approx_profile_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact counts and approximate quartiles of the five key measures."""
     return profile.approx_quartiles(order_lines(spark, source_dir), KEY_MEASURE_COLUMNS)
 
 
 def typing_errors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per typed raw column: present values that cannot be read as their clean type."""
     return silver_plan.typing_error_counts(order_lines(spark, source_dir))
 
 
@@ -164,10 +174,12 @@ def _item_text(df: DataFrame) -> DataFrame:
 
 
 def drop_keyless_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed lines without the ones whose order id is null or empty."""
     return clean.drop_keyless_rows(order_lines(spark, source_dir))
 
 
 def cast_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed id, count and money columns of every landed line, under their clean names."""
     typed = clean.cast_columns(_item_text(order_lines(spark, source_dir)))
     return typed.select(
         "item_text", "order_id", "order_item_id", "customer_id", "product_id", "category_id", "late_delivery_risk",
@@ -177,37 +189,44 @@ def cast_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def parse_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order and shipping dates parsed from the month-first timestamp texts."""
     return clean.parse_dates(_item_text(order_lines(spark, source_dir))).select(
         "item_text", "order_date", "shipping_date"
     )
 
 
 def harmonize_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The eleven label columns trimmed and cased."""
     out = clean.harmonize_text(_item_text(order_lines(spark, source_dir)))
     return out.select("item_text", *clean.LABEL_RULES)
 
 
 def dedup_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One landed row per order line: the winner of its re-sends, verbatim."""
     return silver_plan.winning_rows(order_lines(spark, source_dir))
 
 
 def require_fields(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed lines whose order date and sales amount both type."""
     raw = order_lines(spark, source_dir)
     kept = raw.withColumns({"_date": to_date_mdy("order_date_dateorders"), "_sales": to_decimal("sales")})
     return clean.require_fields(kept, ["_date", "_sales"]).drop("_date", "_sales")
 
 
 def delivery_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whole days from order to shipment, floored at zero."""
     out = clean.delivery_days(clean.parse_dates(_item_text(order_lines(spark, source_dir))))
     return out.select("item_text", "order_date", "shipping_date", "delivery_days")
 
 
 def late_flag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether actual shipping days exceed scheduled days."""
     typed = clean.cast_columns(_item_text(order_lines(spark, source_dir)), ["days_ship_real", "days_ship_sched"])
     return clean.late_flag(typed).select("item_text", "days_ship_real", "days_ship_sched", "is_late")
 
 
 def line_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profit over item total to four places; zero unless the total is positive."""
     typed = clean.cast_columns(_item_text(order_lines(spark, source_dir)), ["profit", "order_item_total"])
     return clean.line_margin(typed).select("item_text", "profit", "order_item_total", "profit_margin")
 
@@ -224,22 +243,27 @@ def silver_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- Gold ----------------------------------------------------------------------------------------
 
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer dimension with dense keys."""
     return build_dim_customers(_clean(spark, source_dir))
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product dimension with dense keys."""
     return build_dim_products(_clean(spark, source_dir))
 
 
 def dim_geography(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Geography dimension with dense keys."""
     return build_dim_geography(_clean(spark, source_dir))
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gap-free calendar over the order dates."""
     return build_dim_date(_clean(spark, source_dir))
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Line-level sales fact with surrogate keys."""
     return _star(spark, source_dir).fact_sales
 
 
@@ -270,10 +294,12 @@ def star_slice_europe(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def primary_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Null and repeated primary keys per Gold table."""
     return quality.primary_key_check(_star(spark, source_dir).tables(), PRIMARY_KEYS)
 
 
 def orphan_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact lines whose dimension key finds no dimension row."""
     star = _star(spark, source_dir)
     return quality.orphan_key_check(
         star.fact_sales,
@@ -287,65 +313,80 @@ def orphan_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def calendar_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days held by the calendar against the days its range needs."""
     return quality.calendar_coverage(_star(spark, source_dir).dim_date)
 
 
 def silver_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One-row quality summary of the clean lines."""
     return quality.silver_summary(_clean(spark, source_dir))
 
 
 def row_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per layer and rows lost between layers."""
     return quality.row_reconciliation(order_lines(spark, source_dir), _clean(spark, source_dir),
                                       _star(spark, source_dir).fact_sales)
 
 
 def status_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Frequency of each delivery status among clean lines."""
     return quality.value_distribution(_clean(spark, source_dir), "delivery_status")
 
 
 # --- analysis queries ----------------------------------------------------------------------------
 
 def region_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, profit and mean line margin per region, highest sales first."""
     return analysis.region_revenue(_star(spark, source_dir))
 
 
 def region_on_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Line count, on-time and late-risk percentages per order region, worst first."""
     return analysis.region_on_time(_star(spark, source_dir))
 
 
 def top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten most profitable product and category pairs, with units."""
     return analysis.top_products(_star(spark, source_dir), 10)
 
 
 def segment_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct orders, sales and average order value per customer segment."""
     return analysis.segment_value(_star(spark, source_dir))
 
 
 def monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales per calendar month that has lines."""
     return analysis.monthly_sales(_star(spark, source_dir))
 
 
 def shipping_mode_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, mean delivery days and late percentage per shipping mode."""
     return analysis.shipping_mode_lateness(_star(spark, source_dir))
 
 
 def monthly_moving_avg(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales with the mean of this and the two previous months with lines."""
     return analysis.monthly_moving_avg(_star(spark, source_dir), 3)
 
 
 def category_profit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Categories ranked by total profit."""
     return analysis.category_profit(_star(spark, source_dir))
 
 
 def revenue_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each region's share of sales and the running share from the largest down."""
     return analysis.revenue_concentration(_star(spark, source_dir))
 
 
 def margin_spread(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lowest, highest and spread of regional mean margins."""
     return analysis.margin_spread(_star(spark, source_dir))
 
 
 def top_product_lead(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the best product pair leads the second, and the next two together."""
     return analysis.top_product_lead(_star(spark, source_dir))
 
 
@@ -361,59 +402,73 @@ def measures_by_market(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def total_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales per order region."""
     return _by(_star(spark, source_dir), "order_region", {"value": "total_sales"})
 
 
 def total_profit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profit per product category."""
     return _by(_star(spark, source_dir), "category_name", {"value": "total_profit"})
 
 
 def total_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct orders per market."""
     return _by(_star(spark, source_dir), "market", {"value": "total_orders"})
 
 
 def total_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units per shipping mode."""
     return _by(_star(spark, source_dir), "shipping_mode", {"value": "total_units"})
 
 
 def profit_margin_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total profit over total sales per order region."""
     return _by(_star(spark, source_dir), "order_region", {"value": "profit_margin_ratio"})
 
 
 def avg_order_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales per distinct order per customer segment."""
     return _by(_star(spark, source_dir), "customer_segment", {"value": "avg_order_value"})
 
 
 def on_time_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines delivered on time per order region."""
     return _by(_star(spark, source_dir), "order_region", {"value": "on_time_orders"})
 
 
 def on_time_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of lines delivered on time per order region."""
     return _by(_star(spark, source_dir), "order_region", {"value": "on_time_rate"})
 
 
 def late_risk_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean of the source's late-risk flag per order region."""
     return _by(_star(spark, source_dir), "order_region", {"value": "late_risk_rate"})
 
 
 def avg_delivery_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean delivery days per order region."""
     return _by(_star(spark, source_dir), "order_region", {"value": "avg_delivery_days"})
 
 
 def late_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late lines per order region."""
     return _by(_star(spark, source_dir), "order_region", {"value": "late_orders"})
 
 
 def late_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of late lines per order region."""
     return _by(_star(spark, source_dir), "order_region", {"value": "late_rate"})
 
 
 def on_time_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """On-time rate per order region with its colour band."""
     rates = _by(_star(spark, source_dir), "order_region", {"on_time_rate": "on_time_rate"})
     return rates.withColumn("status", measures.on_time_status(F.col("on_time_rate")))
 
 
 def worst_region_flag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flags the regions at the lowest on-time rate among those with over 100 orders."""
     rates = _by(_star(spark, source_dir), "order_region", {"orders": "total_orders", "on_time_rate": "on_time_rate"})
     return measures.flag_lowest(rates, "on_time_rate", "orders", 100, out="flag").select(
         "order_region", "orders", "on_time_rate", "flag"
@@ -438,21 +493,25 @@ def measure_parity(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- time intelligence ---------------------------------------------------------------------------
 
 def sales_ytd(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Year-to-date sales per calendar month."""
     star = _star(spark, source_dir)
     return periods.sales_ytd(star.dim_date, star.fact_sales)
 
 
 def sales_last_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The previous calendar month's sales per month."""
     star = _star(spark, source_dir)
     return periods.sales_last_month(star.dim_date, star.fact_sales)
 
 
 def sales_mom(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-over-month sales change per month."""
     star = _star(spark, source_dir)
     return periods.sales_mom(star.dim_date, star.fact_sales)
 
 
 def sales_rolling_daily_avg(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean daily sales over the three months ending at each month's anchor."""
     star = _star(spark, source_dir)
     return periods.sales_rolling_daily_avg(star.dim_date, star.fact_sales, 3)
 
@@ -467,14 +526,17 @@ def _deliver(spark: SparkSession, source_dir: str, page: str, parts: dict[str, D
 
 
 def executive_page(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Executive page headline; its monthly, regional and category views are stored beside it."""
     return _deliver(spark, source_dir, "executive", pages.executive_page(_star(spark, source_dir)), "headline")
 
 
 def delivery_page(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivery page by region; the shipping-mode view is stored beside it."""
     return _deliver(spark, source_dir, "delivery", pages.delivery_page(_star(spark, source_dir)), "by_region")
 
 
 def customer_product_page(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Value per segment and category; top products and segment value are stored beside it."""
     return _deliver(spark, source_dir, "customer_product", pages.customer_product_page(_star(spark, source_dir)),
                     "by_segment_category")
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from orderlens.operators.joins import fits_broadcast
 from orderlens.operators.star import StarSpec, attach_key, build_calendar, build_dimension, date_key
