@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A side is broadcast only when it has at most this many rows (settable per session).
+# A side is broadcast only when Spark's size estimate is at most this many bytes, or, failing
+# that, when it has at most this many rows.  Both are settable per session.
+MAX_BROADCAST_BYTES_CONF = "orderlens.broadcast.maxBytes"
+DEFAULT_MAX_BROADCAST_BYTES = 10 * 1024 * 1024
 MAX_BROADCAST_ROWS_CONF = "orderlens.broadcast.maxRows"
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
@@ -15,12 +18,24 @@ def max_broadcast_rows(df: DataFrame) -> int:
     return int(value) if value else DEFAULT_MAX_BROADCAST_ROWS
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's own size estimate of ``df`` (file sizes for stored tables; huge when unknown)."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size if isinstance(size, int) else int(size.toString())
+
+
 def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:
     """Whether ``df`` is small enough to copy to every executor.
 
-    Counts the rows, so pass a frame that is already materialised (a stored or
-    checkpointed dimension) to keep the check cheap.
+    First asks Spark's plan statistics, which know the size of stored tables
+    without running anything.  When the estimate is unknown or too large (a
+    checkpointed or computed frame), the rows are counted against the row
+    limit, so pass a frame that is already materialised to keep that cheap.
     """
+    conf = df.sparkSession.conf.get(MAX_BROADCAST_BYTES_CONF, None)
+    max_bytes = int(conf) if conf else DEFAULT_MAX_BROADCAST_BYTES
+    if estimated_bytes(df) <= max_bytes:
+        return True
     limit = max_broadcast_rows(df) if limit is None else limit
     return df.limit(limit + 1).count() <= limit
 
