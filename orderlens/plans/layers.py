@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.plans.silver import silver_orders
-from orderlens.plans.store import store_star
+from orderlens.plans.store import run_together, store_star
+from orderlens.sources.storage import ensure_checkpoint_dir
 from orderlens.sources import csv_records
 from orderlens.sources.tables import Warehouse
 
@@ -95,15 +96,19 @@ def load_export_files(
         last = log.agg(F.max("batch_id")).first()[0]
         next_batch = 0 if last is None else int(last) + 1
     if pending.limit(1).count() > 0:
+        ensure_checkpoint_dir(spark)
         todo = records.join(pending, "source_file", "left_semi")
-        tokens = csv_records.data_records(todo)
-        rows = csv_records.as_raw_rows(tokens).withColumn("batch_id", F.lit(next_batch))
+        # Tokenised once; rows, quarantine and per-file counts all read the frozen tokens.
+        tokens = csv_records.data_records(todo).checkpoint(eager=True)
+        rows = csv_records.as_raw_rows(tokens)
+        bad = csv_records.quarantined(tokens)
+        headers = csv_records.header_check(todo)
         # Rows and side tables of one batch go to that batch's own partition folder.
-        _write_partition(wh, rows, LOADED_TABLE, next_batch)
-        bad = csv_records.quarantined(tokens).withColumn("batch_id", F.lit(next_batch))
-        _write_partition(wh, bad, QUARANTINE_TABLE, next_batch)
-        headers = csv_records.header_check(todo).withColumn("batch_id", F.lit(next_batch))
-        _write_partition(wh, headers, HEADERS_TABLE, next_batch)
+        run_together({
+            LOADED_TABLE: lambda: _write_partition(wh, rows, LOADED_TABLE, next_batch),
+            QUARANTINE_TABLE: lambda: _write_partition(wh, bad, QUARANTINE_TABLE, next_batch),
+            HEADERS_TABLE: lambda: _write_partition(wh, headers, HEADERS_TABLE, next_batch),
+        })
         per_file = tokens.groupBy("source_file").agg(
             F.count_if(F.col("n_fields") == 53).cast("bigint").alias("loaded_records"),
             F.count_if(F.col("n_fields") != 53).cast("bigint").alias("quarantined_records"),
@@ -115,8 +120,8 @@ def load_export_files(
             files = files.join(declared_counts(landing_files), "source_file", "left")
         else:
             files = files.withColumn("declared_rows", F.lit(None).cast("bigint"))
-        entry = files.withColumn("batch_id", F.lit(next_batch))
-        _write_partition(wh, entry, LOG_TABLE, next_batch)
+        # The log entry is written last: it is the commit of this batch.
+        _write_partition(wh, files, LOG_TABLE, next_batch)
     out = loaded_rows(wh)
     if out is None:
         return csv_records.as_raw_rows(csv_records.data_records(records.limit(0)))
@@ -125,7 +130,7 @@ def load_export_files(
 
 def _write_partition(wh: Warehouse, df: DataFrame, table: str, batch_id: int) -> None:
     """Write one batch's rows to ``table/batch_id=<n>``, replacing leftovers of a failed attempt."""
-    df.drop("batch_id").write.mode("overwrite").parquet(f"{wh.path(BRONZE_LAYER, table)}/batch_id={batch_id}")
+    df.write.mode("overwrite").parquet(f"{wh.path(BRONZE_LAYER, table)}/batch_id={batch_id}")
 
 
 def load_report(wh: Warehouse) -> DataFrame | None:
