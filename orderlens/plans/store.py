@@ -112,10 +112,20 @@ def store_star(wh: Warehouse, clean: DataFrame, layer: str = "gold", check_keys:
         assert_primary_keys({**dims, "fact_sales": fact}, PRIMARY_KEYS)
     stored = run_together({name: (lambda n=name, d=df: wh.write(d, layer, n)) for name, df in dims.items()})
     fact = fact_sales(clean, stored["dim_customers"], stored["dim_products"], stored["dim_geography"])
-    stored["fact_sales"] = wh.write(fact, layer, "fact_sales")
+    stored["fact_sales"] = wh.write(clustered_by_date(fact), layer, "fact_sales")
     return Star(**stored)
 
 
+def clustered_by_date(fact: DataFrame) -> DataFrame:
+    """The fact range-partitioned and sorted on ``date_key`` before it is written.
+
+    Each output file then covers a contiguous date range and Parquet's row-group
+    min/max statistics let date-filtered scans skip most of the table.  Range
+    partitioning keeps tasks balanced even when some days hold far more lines.
+    """
+    return fact.repartitionByRange("date_key", "order_item_id").sortWithinPartitions("date_key", "order_item_id")
+
+
 def read_star(wh: Warehouse, layer: str = "gold") -> Star:
     return Star(**{name: wh.read(layer, name) for name in PRIMARY_KEYS})
 
