@@ -59,13 +59,17 @@ def profile_types(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     """
     columns = list(columns) if columns is not None else [c for c in df.columns if c not in ("source_file", "landed_at")]
     v = F.col("v")
-    missing = v.isNull() | (v == "") | v.isin(*MISSING_TOKENS)
-    is_int = F.coalesce(v.rlike(INTEGER_TEXT) & v.try_cast("bigint").isNotNull(), F.lit(False))
-    is_num = F.coalesce(v.rlike(DECIMAL_TEXT), F.lit(False))
-    per_col = long_form(df, columns).groupBy("column_name").agg(
-        F.count_if(missing).alias("missing"),
-        F.count_if(~missing & ~is_int).alias("notint"),
-        F.count_if(~missing & ~is_num).alias("notnum"),
+    # One class per cell, testing the cheap cases first: 0 missing, 1 integer, 2 other number, 3 text.
+    kind = (
+        F.when(v.isNull() | (v == "") | v.isin(*MISSING_TOKENS), 0)
+        .when(v.rlike(INTEGER_TEXT) & v.try_cast("bigint").isNotNull(), 1)
+        .when(v.rlike(DECIMAL_TEXT), 2)
+        .otherwise(3)
+    )
+    per_col = long_form(df, columns).select("column_name", kind.alias("kind")).groupBy("column_name").agg(
+        F.count_if(F.col("kind") == 0).alias("missing"),
+        F.count_if(F.col("kind") != 1).alias("notint"),
+        F.count_if(F.col("kind") == 3).alias("notnum"),
     )
     inferred = (
         F.when((F.col("missing") == 0) & (F.col("notint") == 0), "long")
