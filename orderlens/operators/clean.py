@@ -49,22 +49,35 @@ def typed_sources() -> dict[str, str]:
     return {**INTEGER_SOURCES, **FLAG_SOURCES, **DECIMAL_SOURCES, **DATE_SOURCES}
 
 
-def cast_columns(df: DataFrame, columns: Mapping[str, str] | None = None) -> DataFrame:
+def _guarded(typed: Column, src: str, name: str, on_error: str) -> Column:
+    """``typed``, or with ``on_error="raise"`` an error naming the column for non-empty text that fails."""
+    if on_error == "null":
+        return typed
+    if on_error != "raise":
+        raise ValueError(f"on_error must be 'null' or 'raise', not {on_error!r}")
+    bad = (F.trim(F.col(src)) != "") & typed.isNull()
+    message = F.concat(F.lit(f"cannot type {src} as {name}: "), F.col(src))
+    return F.when(bad, F.raise_error(message)).otherwise(typed)
+
+
+def cast_columns(df: DataFrame, columns: Iterable[str] | None = None, on_error: str = "null") -> DataFrame:
     """Add the typed id, count and money columns under their clean names.
 
     ``columns`` selects clean names (default: all integer, flag and decimal
-    columns).  Unreadable non-empty text becomes null; see
-    :func:`typing_rejects` to list those cells.
+    columns).  Unreadable non-empty text becomes null, or with
+    ``on_error="raise"`` fails the job naming the column and value; see
+    :func:`typing_rejects` to list such cells instead.
     """
     exprs = typing_expressions()
+    sources = typed_sources()
     wanted = list(columns) if columns else [*INTEGER_SOURCES, *FLAG_SOURCES, *DECIMAL_SOURCES]
-    return df.withColumns({name: exprs[name] for name in wanted})
+    return df.withColumns({name: _guarded(exprs[name], sources[name], name, on_error) for name in wanted})
 
 
-def parse_dates(df: DataFrame, columns: Mapping[str, str] | None = None) -> DataFrame:
+def parse_dates(df: DataFrame, columns: Mapping[str, str] | None = None, on_error: str = "null") -> DataFrame:
     """Add dates parsed from the month-first timestamp texts (default: order and shipping date)."""
     columns = columns or DATE_SOURCES
-    return df.withColumns({out: to_date_mdy(src) for out, src in columns.items()})
+    return df.withColumns({out: _guarded(to_date_mdy(src), src, out, on_error) for out, src in columns.items()})
 
 
 def harmonize_text(df: DataFrame, rules: Mapping[str, str] | None = None, suffix: str = "") -> DataFrame:
@@ -92,6 +105,7 @@ def harmonize_text(df: DataFrame, rules: Mapping[str, str] | None = None, suffix
 def latest_first_order(
     shipping_text: str = "shipping_date_dateorders",
     tie_break: Iterable[str] | None = None,
+    order: str = "text",
 ) -> list[Column]:
     """The winner order of a re-sent order line, best first.
 
@@ -99,9 +113,15 @@ def latest_first_order(
     ``10/2/2017``), nulls last; then the latest landing; then the greatest
     source file; then the smallest row over the raw columns in export order,
     nulls last.  The last step makes the order total, so the pick is repeatable.
+    With ``order="parsed"`` the latest parsed shipping date comes first
+    (unreadable dates last), and the text order only breaks ties.
     """
     tie = list(tie_break) if tie_break is not None else list(RAW_COLUMNS)
+    parsed = [to_date_mdy(shipping_text).desc_nulls_last()] if order == "parsed" else []
+    if order not in ("text", "parsed"):
+        raise ValueError(f"order must be 'text' or 'parsed', not {order!r}")
     return [
+        *parsed,
         F.col(shipping_text).desc_nulls_last(),
         F.col("landed_at").desc_nulls_last(),
         F.col("source_file").desc_nulls_last(),

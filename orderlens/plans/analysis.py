@@ -26,21 +26,24 @@ def _with_dim(star: Star, dim: str, key: str, cols: list[str], how: str = "inner
     return join_small(star.fact_sales, side, on=[key], how=how)
 
 
-def region_revenue(star: Star) -> DataFrame:
-    """Sales, profit (0 places) and mean line margin in percent (1 place) per region, highest sales first."""
-    lines = _with_dim(star, "dim_geography", "geo_key", ["order_region"])
-    agg = lines.groupBy("order_region").agg(
+def region_revenue(star: Star, by: str = "order_region") -> DataFrame:
+    """Sales, profit (0 places) and mean line margin in percent (1 place) per region, highest sales first.
+
+    ``by`` names another geography attribute (``market``, ``order_country``) to group by instead.
+    """
+    lines = _with_dim(star, "dim_geography", "geo_key", [by])
+    agg = lines.groupBy(by).agg(
         F.sum("sales").alias("_sales"),
         F.sum("profit").alias("_profit"),
         F.sum("profit_margin").alias("_margin_sum"),
         F.count("profit_margin").alias("_margin_n"),
     )
     return agg.select(
-        "order_region",
+        by,
         F.round("_sales", 0).cast(WHOLE).alias("total_sales"),
         F.round("_profit", 0).cast(WHOLE).alias("total_profit"),
         rounded_ratio(F.col("_margin_sum"), F.col("_margin_n"), 1, num_scale=4, factor=100).alias("avg_margin_pct"),
-    ).orderBy(F.col("total_sales").desc_nulls_last(), F.col("order_region").asc_nulls_last())
+    ).orderBy(F.col("total_sales").desc_nulls_last(), F.col(by).asc_nulls_last())
 
 
 def region_on_time(star: Star) -> DataFrame:
@@ -160,23 +163,30 @@ def category_profit(star: Star) -> DataFrame:
     )
 
 
-def revenue_concentration(star: Star) -> DataFrame:
-    """Each region's share of sales and the running share from the largest region down."""
-    lines = _with_dim(star, "dim_geography", "geo_key", ["order_region"])
-    agg = lines.groupBy("order_region").agg(F.sum("sales").cast(DecimalType(28, 8)).alias("sales"))
-    order = [F.col("sales").desc_nulls_last(), F.col("order_region").asc_nulls_last()]
+def revenue_concentration(star: Star, by: str = "order_region") -> DataFrame:
+    """Each group's share of sales and the running share from the largest group down.
+
+    ``by`` is any attribute of the star (default the order region); the
+    windows run over one row per group.
+    """
+    from orderlens.operators.star import star_slice
+    from orderlens.plans.gold import SPEC
+
+    lines = star_slice(star.fact_sales, star.dims, SPEC, [by], how="inner")
+    agg = lines.groupBy(by).agg(F.sum("sales").cast(DecimalType(28, 8)).alias("sales"))
+    order = [F.col("sales").desc_nulls_last(), F.col(by).asc_nulls_last()]
     running = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy()
     total = F.sum("sales").over(whole)
     run = F.sum("sales").over(running)
     share = F.when(total != 0, F.col("sales").cast("double") / total.cast("double"))
     cumulative = F.when(total != 0, run.cast("double") / total.cast("double"))
-    return agg.select("order_region", "sales", share.alias("share"), cumulative.alias("cumulative_share")).orderBy(*order)
+    return agg.select(by, "sales", share.alias("share"), cumulative.alias("cumulative_share")).orderBy(*order)
 
 
-def margin_spread(star: Star) -> DataFrame:
-    """Lowest, highest and spread of the regional mean line margins (as rounded by region_revenue)."""
-    regions = region_revenue(star)
+def margin_spread(star: Star, by: str = "order_region") -> DataFrame:
+    """Lowest, highest and spread of the per-group mean line margins (as rounded by region_revenue)."""
+    regions = region_revenue(star, by)
     return regions.agg(
         F.min("avg_margin_pct").cast(PCT).alias("lowest"),
         F.max("avg_margin_pct").cast(PCT).alias("highest"),

@@ -25,11 +25,29 @@ LAYER_TABLES = {
 }
 
 
-def table_overwrite(wh: Warehouse, df: DataFrame, layer: str, table: str) -> DataFrame:
-    """Replace ``layer.table`` with ``df``; one row with the row count read back from storage."""
+def table_overwrite(
+    wh: Warehouse, df: DataFrame, layer: str, table: str, format: str = "parquet", options: dict | None = None
+) -> DataFrame:
+    """Replace ``layer.table`` with ``df``; one row with the row count read back from storage.
+
+    ``format`` and ``options`` choose another sink that Spark can write and
+    read back, for example ``"orc"``, or ``"jdbc"`` with ``url`` and
+    ``dbtable`` options for a database table.
+    """
     wh.ensure_namespace(layer)
-    wh.write(df, layer, table)
-    return wh.count_back(layer, table)
+    if format == "parquet" and not options:
+        wh.write(df, layer, table)
+        return wh.count_back(layer, table)
+    options = dict(options or {})
+    writer = df.write.format(format).mode("overwrite").options(**options)
+    reader = wh.spark.read.format(format).options(**options)
+    if format == "jdbc":
+        writer.save()
+        stored = reader.load()
+    else:
+        writer.save(wh.path(layer, table))
+        stored = reader.load(wh.path(layer, table))
+    return stored.agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def layer_rebuild(wh: Warehouse, raw: DataFrame) -> DataFrame:
