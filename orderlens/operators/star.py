@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.joins import fits_broadcast, join_small
@@ -24,7 +24,7 @@ def build_dimension(df: DataFrame, attributes: Sequence[str], key_name: str) ->
     return numbered.select(key_name, *attributes)
 
 
-def date_key(c) -> "F.Column":
+def date_key(c: Column | str) -> Column:
     """A date as the integer yyyymmdd."""
     c = F.col(c) if isinstance(c, str) else c
     return (F.year(c) * 10000 + F.month(c) * 100 + F.dayofmonth(c)).cast("int")
@@ -90,7 +90,7 @@ def star_slice(
     dims: Mapping[str, DataFrame],
     spec: StarSpec,
     attributes: Sequence[str],
-    where=None,
+    where: Column | None = None,
     how: str = "inner",
     keep: Sequence[str] = (),
 ) -> DataFrame:
