@@ -156,3 +156,34 @@ def test_on_time_status_bands(spark):
     df = spark.createDataFrame([(0.5,), (0.9,), (0.9499,), (0.95,), (1.0,)], "r double")
     got = [r[0] for r in df.select(measures.on_time_status(F.col("r"))).collect()]
     assert got == ["#D64550", "#E9C46A", "#E9C46A", "#2A9D8F", "#2A9D8F"]
+
+
+def test_time_intelligence_at_day_grain_matches_brute_force(spark):
+    import calendar as pycal
+
+    fact = _fixture_fact(spark)
+    cal = build_calendar(fact, "order_date")
+    daily = {}
+    for r in fact.collect():
+        daily[r.order_date] = daily.get(r.order_date, 0) + r.sales
+    days = [r.full_date for r in cal.orderBy("full_date").collect()]
+
+    def add_months(d, k):
+        y, m = divmod(d.month - 1 + k, 12)
+        y, m = d.year + y, m + 1
+        return dt.date(y, m, min(d.day, pycal.monthrange(y, m)[1]))
+
+    def month_end(d):
+        return d.replace(day=pycal.monthrange(d.year, d.month)[1])
+
+    ytd = {r.full_date: r.value for r in periods.by_grain("sales_ytd", cal, fact, "day").collect()}
+    last = {r.full_date: r.value for r in periods.by_grain("sales_last_month", cal, fact, "day").collect()}
+    roll = {r.full_date: r.value for r in periods.by_grain("sales_rolling_daily_avg", cal, fact, "day").collect()}
+    for d in days:
+        in_year = [v for k, v in daily.items() if k.year == d.year and k <= d]
+        assert ytd[d] == (sum(in_year) if in_year else None)
+        assert last[d] == daily.get(add_months(d, -1))
+        start = month_end(add_months(d, -3)) if d == month_end(d) else add_months(d, -3)
+        window = [v for k, v in daily.items() if start < k <= d]
+        want = float(sum(window)) / len(window) if window else None
+        assert (roll[d] is None and want is None) or abs(roll[d] - want) < 1e-9, d
