@@ -15,23 +15,35 @@ from orderlens.operators import clean
 from orderlens.schema import SILVER_COLUMNS
 
 
-def winning_rows(raw: DataFrame) -> DataFrame:
-    """Each order line's winning raw row among rows that carry an order id, verbatim."""
-    return raw.transform(clean.drop_keyless_rows).transform(clean.dedup_latest)
+def winning_rows(raw: DataFrame, order: str = "text") -> DataFrame:
+    """Each order line's winning raw row among rows that carry an order id, verbatim.
+
+    ``order="text"`` compares raw shipping-date text (the default);
+    ``"parsed"`` prefers the latest parsed shipping date.
+    """
+    keyed = clean.drop_keyless_rows(raw)
+    return clean.dedup_latest(keyed, order=clean.latest_first_order(order=order))
 
 
-def shape_silver(winners: DataFrame) -> DataFrame:
-    """Type, harmonise, filter and derive the Silver columns from winning raw rows."""
-    typed = winners.withColumns(clean.typing_expressions())
+def shape_silver(winners: DataFrame, on_error: str = "null") -> DataFrame:
+    """Type, harmonise, filter and derive the Silver columns from winning raw rows.
+
+    With ``on_error="raise"`` a non-empty value that does not type fails the
+    job, naming the column; by default it becomes null.
+    """
+    if on_error == "null":
+        typed = winners.withColumns(clean.typing_expressions())
+    else:
+        typed = clean.parse_dates(clean.cast_columns(winners, on_error=on_error), on_error=on_error)
     labelled = typed.transform(clean.harmonize_text)
     kept = labelled.transform(clean.require_fields)
     derived = kept.transform(clean.delivery_days).transform(clean.late_flag).transform(clean.line_margin)
     return derived.select(*SILVER_COLUMNS)
 
 
-def silver_orders(raw: DataFrame) -> DataFrame:
+def silver_orders(raw: DataFrame, order: str = "text", on_error: str = "null") -> DataFrame:
     """Clean order lines from landed raw rows (lazy)."""
-    return shape_silver(winning_rows(raw))
+    return shape_silver(winning_rows(raw, order), on_error)
 
 
 def silver_typing_rejects(raw: DataFrame) -> DataFrame:

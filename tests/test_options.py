@@ -61,3 +61,12 @@ def test_table_overwrite_in_another_format(spark, sf0001):
     assert layers.table_overwrite(wh, lines, "bronze", "orders_raw", format="orc").first().n_rows == lines.count()
     assert layers.table_overwrite(wh, lines.where(F.col("order_id") == "1"), "bronze", "orders_raw",
                                   format="orc").first().n_rows == lines.where(F.col("order_id") == "1").count()
+
+
+def test_silver_options(spark, sf0001):
+    lines = read_table(spark, sf0001, "order_lines")
+    parsed = silver_orders(lines, order="parsed")
+    assert parsed.count() > 0
+    # The sample holds unreadable values (12.0, nan), so a strict build fails naming a column.
+    with pytest.raises(Exception, match="cannot type"):
+        silver_orders(lines, on_error="raise").collect()
