@@ -71,18 +71,26 @@ MEASURES: dict[str, Measure] = {
 }
 
 
+# Measures that count qualifying lines; with ``empty_as_null`` a count of none is blank.
+_COUNTING = {"on_time_orders": "_on_time", "late_orders": "_late", "on_time_rate": "_on_time"}
+
+
 def evaluate(
     lines: DataFrame,
     by: Sequence[str],
     measures: Sequence[str] | Mapping[str, str],
     where: Column | None = None,
     totals: bool = False,
+    empty_as_null: bool = False,
 ) -> DataFrame:
     """Evaluate measures per group of ``by`` over ``lines`` (fact rows with attributes attached).
 
     ``measures`` lists measure names, or maps output names to measure names.
     With ``totals`` a further row with ``is_total`` true and null groups holds
     the measures recomputed over all lines (distinct counts are not summed).
+    With ``empty_as_null`` a measure counting qualifying lines is null rather
+    than 0 when none qualify, as a dashboard shows a blank; the late rate still
+    treats that blank as 0 and gives 1.
     """
     named = dict(measures) if isinstance(measures, Mapping) else {m: m for m in measures}
     if where is not None:
@@ -92,7 +100,14 @@ def evaluate(
         for pname, pexpr in MEASURES[m].parts.items():
             parts.setdefault(pname, pexpr())
     aggs = [expr.alias(name) for name, expr in parts.items()]
-    finals = [MEASURES[m].value().alias(out) for out, m in named.items()]
+
+    def final(m: str) -> Column:
+        value = MEASURES[m].value()
+        if empty_as_null and m in _COUNTING:
+            return F.when(F.col(_COUNTING[m]) != 0, value)
+        return value
+
+    finals = [final(m).alias(out) for out, m in named.items()]
     grouped = lines.groupBy(*by).agg(*aggs).select(*by, *finals)
     if not totals:
         return grouped

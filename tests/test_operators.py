@@ -187,3 +187,15 @@ def test_time_intelligence_at_day_grain_matches_brute_force(spark):
         window = [v for k, v in daily.items() if start < k <= d]
         want = float(sum(window)) / len(window) if window else None
         assert (roll[d] is None and want is None) or abs(roll[d] - want) < 1e-9, d
+
+
+def test_empty_as_null_blanks_counts_of_nothing(spark):
+    fact = _fixture_fact(spark)
+    rows = {r.order_region: r for r in measures.evaluate(
+        fact, ["order_region"], {"orders": "total_orders", "rate": "on_time_rate", "late_rate": "late_rate",
+                                 "on_time": "on_time_orders"}, empty_as_null=True).collect()}
+    assert rows["South"].rate is None and rows["South"].on_time is None and rows["South"].late_rate == 1.0
+    flagged = {r.order_region: r.flag for r in measures.flag_lowest(
+        measures.evaluate(fact, ["order_region"], {"orders": "total_orders", "rate": "on_time_rate"},
+                          empty_as_null=True), "rate", "orders", min_orders=1).collect()}
+    assert flagged == {"North": 1, "South": 0, "East": 0}
