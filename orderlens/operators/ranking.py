@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.sources.storage import ensure_checkpoint_dir
+from orderlens.sources.storage import freeze
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
@@ -33,10 +33,9 @@ def number_rows(
     optional extra sort key that splits runs of equal values across range
     partitions when the numbering of equal rows does not matter (quantiles).
     """
-    ensure_checkpoint_dir(df.sparkSession)
     groups = [F.col(g).asc_nulls_last() for g in group_by]
     keys = [*groups, *order] + ([spread] if spread is not None else [])
-    frozen = df.repartitionByRange(*keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    frozen = freeze(df.repartitionByRange(*keys).sortWithinPartitions(*keys))
 
     mid = F.monotonically_increasing_id()
     placed = (

@@ -105,10 +105,9 @@ def build_star(clean: DataFrame, materialize: bool = True) -> Star:
     dimension and the fact read them.
     """
     if materialize:
-        from orderlens.sources.storage import ensure_checkpoint_dir
+        from orderlens.sources.storage import freeze
 
-        ensure_checkpoint_dir(clean.sparkSession)
-        clean = clean.checkpoint(eager=True)
+        clean = freeze(clean)
     customers = dim_customers(clean)
     products = dim_products(clean)
     geography = dim_geography(clean)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlens.plans.silver import silver_orders
 from orderlens.plans.store import run_together, store_star
-from orderlens.sources.storage import ensure_checkpoint_dir
+from orderlens.sources.storage import freeze
 from orderlens.sources import csv_records
 from orderlens.sources.tables import Warehouse
 
@@ -114,10 +114,9 @@ def load_export_files(
         last = log.agg(F.max("batch_id")).first()[0]
         next_batch = 0 if last is None else int(last) + 1
     if pending.limit(1).count() > 0:
-        ensure_checkpoint_dir(spark)
         todo = records.join(pending, "source_file", "left_semi")
         # Tokenised once; rows, quarantine and per-file counts all read the frozen tokens.
-        tokens = csv_records.data_records(todo).checkpoint(eager=True)
+        tokens = freeze(csv_records.data_records(todo))
         rows = csv_records.as_raw_rows(tokens)
         bad = csv_records.quarantined(tokens)
         headers = csv_records.header_check(todo)

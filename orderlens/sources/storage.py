@@ -45,3 +45,21 @@ def warehouse_root(spark: SparkSession) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable in this session."""
     shared_root(spark)
+
+
+def freeze(df):
+    """Cut ``df``'s lineage with a reliable checkpoint in the shared folder, computing it once.
+
+    A reliable checkpoint runs its input twice (once to count, once to write the
+    checkpoint files) unless the input is persisted, so it is persisted for the
+    duration of the checkpoint and released afterwards.
+    """
+    from pyspark import StorageLevel
+
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        frozen = df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+    return frozen
