@@ -590,3 +590,13 @@ def customer_repeat_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_rate_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
     """Late share by order weekday and shipping mode."""
     return analysis.late_rate_by_weekday(_star(spark, source_dir))
+
+
+def segment_month_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct orders, sales and average order value per customer segment and month."""
+    return analysis.segment_month_value(_star(spark, source_dir))
+
+
+def discount_margin_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, sales and mean line margin per discount-rate band."""
+    return analysis.discount_margin_bands(_star(spark, source_dir))

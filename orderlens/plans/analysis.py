@@ -276,3 +276,51 @@ def late_rate_by_weekday(star: Star) -> DataFrame:
         "day_name", "shipping_mode", F.col("lines").cast("bigint").alias("lines"),
         (F.col("_late").cast("double") / F.col("lines").cast("double")).alias("late_rate"), "_dow",
     ).orderBy("_dow", F.col("shipping_mode").asc_nulls_last()).drop("_dow")
+
+
+def segment_month_value(star: Star) -> DataFrame:
+    """Distinct orders, sales and average order value per customer segment and calendar month.
+
+    Follows the segment pricing question over time; orders are distinct
+    non-null order ids, and the average is unrounded sales per order.
+    """
+    lines = _with_dim(star, "dim_customers", "customer_key", ["customer_segment"])
+    lines = join_small(lines, star.dim_date.select("date_key", "year", "month"), on=["date_key"], how="inner")
+    agg = lines.groupBy("customer_segment", "year", "month").agg(
+        F.count_distinct("order_id").cast("bigint").alias("orders"),
+        F.sum("sales").cast(DecimalType(28, 8)).alias("sales"),
+    )
+    aov = F.when(F.col("orders") > 0, F.col("sales").cast("double") / F.col("orders").cast("double"))
+    return agg.withColumn("avg_order_value", aov).orderBy(
+        F.col("customer_segment").asc_nulls_last(), "year", "month"
+    )
+
+
+# Upper edges of the discount-rate bands (discount over gross sales of a line).
+DISCOUNT_BAND_EDGES = (0.05, 0.10, 0.15, 0.20)
+
+
+def discount_margin_bands(star: Star, edges=DISCOUNT_BAND_EDGES) -> DataFrame:
+    """Lines, sales and mean line margin per discount-rate band, to see where discounts erase profit.
+
+    A line's rate is its discount over its gross sales; band ``i`` holds rates
+    below ``edges[i]`` and at least the previous edge, the last band holds
+    the rest, and lines without a rate (no or zero sales) form a null band.
+    """
+    fact = star.fact_sales
+    rate = F.when(F.col("sales") > 0, F.col("discount").cast("double") / F.col("sales").cast("double"))
+    band = F.lit(len(edges)).cast("int")
+    for i in reversed(range(len(edges))):
+        band = F.when(rate < F.lit(edges[i]), F.lit(i)).otherwise(band)
+    band = F.when(rate.isNotNull(), band)
+    labels = ["< {:.2f}".format(edges[0])] + [
+        "{:.2f} - {:.2f}".format(lo, hi) for lo, hi in zip(edges, edges[1:])
+    ] + [">= {:.2f}".format(edges[-1])]
+    label = F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("band") + 1)
+    agg = fact.withColumn("band", band).groupBy("band").agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        F.sum("sales").cast(DecimalType(28, 8)).alias("sales"),
+        F.avg(F.col("profit_margin").cast("double")).alias("mean_margin"),
+    )
+    return agg.select(F.when(F.col("band").isNotNull(), label).alias("discount_band"), "band", "lines", "sales",
+                      "mean_margin").orderBy(F.col("band").asc_nulls_last())

@@ -564,6 +564,23 @@ LATE_RATE_BY_WEEKDAY_SQL = "WITH " + STAR_CTE + """
 SELECT d.day_name, f.shipping_mode, count(*) AS lines, count(*) FILTER (WHERE f.is_late) / count(*) AS late_rate
 FROM fact_sales f JOIN dim_date d ON f.date_key = d.date_key GROUP BY d.day_name, f.shipping_mode"""
 
+SEGMENT_MONTH_VALUE_SQL = "WITH " + STAR_CTE + """
+SELECT c.customer_segment, d.year, d.month, count(DISTINCT f.order_id) AS orders,
+  CAST(sum(f.sales) AS DECIMAL(28,8)) AS sales,
+  CASE WHEN count(DISTINCT f.order_id) > 0 THEN CAST(sum(f.sales) AS DOUBLE) / count(DISTINCT f.order_id) END
+    AS avg_order_value
+FROM fact_sales f JOIN dim_customers c ON f.customer_key = c.customer_key JOIN dim_date d ON f.date_key = d.date_key
+GROUP BY c.customer_segment, d.year, d.month"""
+
+DISCOUNT_MARGIN_BANDS_SQL = "WITH " + STAR_CTE + """,
+rated AS (SELECT *, CASE WHEN sales > 0 THEN CAST(discount AS DOUBLE) / CAST(sales AS DOUBLE) END AS rate FROM fact_sales),
+banded AS (SELECT *, CASE WHEN rate IS NULL THEN NULL WHEN rate < 0.05 THEN 0 WHEN rate < 0.10 THEN 1
+  WHEN rate < 0.15 THEN 2 WHEN rate < 0.20 THEN 3 ELSE 4 END AS band FROM rated)
+SELECT CASE band WHEN 0 THEN '< 0.05' WHEN 1 THEN '0.05 - 0.10' WHEN 2 THEN '0.10 - 0.15' WHEN 3 THEN '0.15 - 0.20'
+  WHEN 4 THEN '>= 0.20' END AS discount_band, CAST(band AS INTEGER) AS band, count(*) AS lines,
+  CAST(sum(sales) AS DECIMAL(28,8)) AS sales, avg(CAST(profit_margin AS DOUBLE)) AS mean_margin
+FROM banded GROUP BY band"""
+
 ORACLE_SQL: dict[str, str] = {
     "dedup_latest": DEDUP_LATEST_SQL,
     "silver_orders": SILVER_ORDERS_SQL,
@@ -630,4 +647,6 @@ ORACLE_SQL: dict[str, str] = {
     "region_month_on_time": REGION_MONTH_ON_TIME_SQL,
     "customer_repeat_rate": CUSTOMER_REPEAT_RATE_SQL,
     "late_rate_by_weekday": LATE_RATE_BY_WEEKDAY_SQL,
+    "segment_month_value": SEGMENT_MONTH_VALUE_SQL,
+    "discount_margin_bands": DISCOUNT_MARGIN_BANDS_SQL,
 }

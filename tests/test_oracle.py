@@ -74,6 +74,8 @@ JOB_OF = {
     "region_month_on_time": jobs.region_month_on_time,
     "customer_repeat_rate": jobs.customer_repeat_rate,
     "late_rate_by_weekday": jobs.late_rate_by_weekday,
+    "segment_month_value": jobs.segment_month_value,
+    "discount_margin_bands": jobs.discount_margin_bands,
 }
 
 
