@@ -21,7 +21,7 @@ from orderlens.plans.gold import PRIMARY_KEYS, SPEC, Star, dim_customers as buil
 from orderlens.plans.gold import dim_date as build_dim_date
 from orderlens.plans.gold import dim_geography as build_dim_geography
 from orderlens.plans.gold import dim_products as build_dim_products
-from orderlens.plans.store import build_lock, store_star, stored_silver, stored_star, warehouse_for
+from orderlens.plans.store import build_lock, run_together, store_star, stored_silver, stored_star, warehouse_for
 from orderlens.schema import RAW_COLUMNS
 from orderlens.sources import csv_records, headers, manifest, text_layer
 from orderlens.sources.tables import read_table
@@ -236,8 +236,11 @@ def silver_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = order_lines(spark, source_dir)
     wh = warehouse_for(spark, source_dir, register=True)
     with build_lock():
-        wh.write(silver_plan.silver_typing_rejects(raw), "silver", "typing_rejects")
-        return wh.write(silver_plan.silver_orders(raw), "silver", "orders_clean")
+        stored = run_together({
+            "typing_rejects": lambda: wh.write(silver_plan.silver_typing_rejects(raw), "silver", "typing_rejects"),
+            "orders_clean": lambda: wh.write(silver_plan.silver_orders(raw), "silver", "orders_clean"),
+        })
+        return stored["orders_clean"]
 
 
 # --- Gold ----------------------------------------------------------------------------------------
