@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.llm import decontaminate, exact_dedup, near_dedup, packing
+from orderlens.llm import decontaminate, exact_dedup, near_dedup, packing, quality, warc
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,3 +35,13 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents' tokens dealt to training sequences, one row per piece."""
     return packing.pack_documents(table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score and decision for every document."""
+    return quality.rate(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to web archives and read back from them."""
+    return warc.archive_pages(table(spark, folder, "pages"))
