@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.llm import decontaminate, exact_dedup, near_dedup, packing, quality, warc
+from orderlens.llm import decontaminate, exact_dedup, language_model, main_text, near_dedup, packing, personal_data, quality, warc
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,3 +45,19 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """All pages written to web archives and read back from them."""
     return warc.archive_pages(table(spark, folder, "pages"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data, and words that reveal it, in every document."""
+    return personal_data.find_personal_data(table(spark, folder, "documents"))
+
+
+def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more every document reads like those labelled good than like the whole corpus."""
+    good = table(spark, folder, "labels").where("quality = 1")
+    return language_model.score_documents(table(spark, folder, "documents"), good)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every page."""
+    return main_text.extract(table(spark, folder, "pages"))
