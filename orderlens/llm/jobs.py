@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.llm import decontaminate, exact_dedup, language_model, main_text, near_dedup, packing, personal_data, quality, warc
+from orderlens.llm import decontaminate, exact_dedup, language_model, main_text, near_dedup, packing, personal_data, quality, repeated_text, warc
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,3 +61,8 @@ def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of every page."""
     return main_text.extract(table(spark, folder, "pages"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without the passages that repeat an earlier one."""
+    return repeated_text.repeat_report(table(spark, folder, "documents"))
