@@ -24,7 +24,7 @@ from orderlens.llm.stored import stored
 from orderlens.llm.words import span_hashes, text_blocks
 
 LENGTH = 100
-SEED = 8
+SEED = 24
 _REACH = LENGTH - SEED + 1
 # Bits of the filter that tells which hashes occur more than once, and bytes compared at a time.
 _FILTER = 1 << 25
@@ -207,6 +207,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(packed)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, known_doc = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # stretches that this task sends on
         for batch in batches:
             docs_here, keys_here = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             for first, last, data, offsets in text_blocks(batch.column(2)):
@@ -216,7 +217,14 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 row, start, end, least = row[kept], start[kept], stop[kept] + LENGTH - 1, least[kept]
                 doc, key = docs_here[first:last][row], keys_here[first:last][row]
                 place = start - offsets[row]
-                ahead, later = _first_of_equal(span_hashes(data, start, end), doc, key, place)
+                content = span_hashes(data, start, end)
+                ahead, later = _first_of_equal(content, doc, key, place)
+                at = np.searchsorted(known, content[ahead])
+                seen = np.append(known, np.uint64(0))[at] == content[ahead]
+                old = seen & (np.append(known_doc, _LAST)[at] < doc[ahead])
+                known = np.insert(known, at[~seen], content[ahead[~seen]])
+                known_doc = np.insert(known_doc, at[~seen], doc[ahead[~seen]])
+                ahead, later = ahead[~old], np.concatenate([later, ahead[old]])
                 text = data.tobytes()
                 chosen = np.concatenate([ahead, later])
                 stretch = [text[a:b] for a, b in zip(start[ahead], end[ahead], strict=True)] + [None] * len(later)
