@@ -28,7 +28,7 @@ SEED = 24
 _REACH = LENGTH - SEED + 1
 # Bits of the filter that tells which hashes occur more than once, and bytes compared at a time.
 _FILTER = 1 << 25
-_CHUNK = 2 << 20
+_CHUNK = 1 << 19
 _LAST = 2**63 - 1
 
 
@@ -75,7 +75,7 @@ def _order(symbols: np.ndarray) -> np.ndarray:
     n, at = len(symbols), np.arange(len(symbols))
     key, reach = np.zeros(n, np.int64), 7
     for i in range(reach):
-        key = (key << 9) | np.roll(symbols, -i)
+        key = (key << 9) | np.roll(symbols, -i).astype(np.int64)
     while True:
         order = np.argsort(key)
         rank = np.empty(n, np.int64)
@@ -92,11 +92,16 @@ def merge_transforms(first: np.ndarray, second: np.ndarray, depth: int = LENGTH)
     Each text's rotations are sorted on their own; the merge only refines which text comes
     next, by the symbols before the suffixes.
     """
+    # Few enough different symbols fit a byte, which sorts faster.
+    used = np.flatnonzero(np.bincount(first, minlength=257) + np.bincount(second, minlength=257))
+    number = np.zeros(257, np.uint8 if len(used) <= 256 else np.uint16)
+    number[used] = np.arange(len(used))
+    first, second = number[first], number[second]
     orders = _order(first), _order(second)
     before = [text[order - 1] for text, order in zip((first, second), orders, strict=True)]
     source = np.repeat([False, True], [len(first), len(second)])
     interval = np.zeros(len(source), np.int32)
-    symbol = np.empty(len(source), np.uint16)
+    symbol = np.empty(len(source), number.dtype)
     for _ in range(depth):
         symbol[~source], symbol[source] = before
         to = np.argsort(symbol, kind="stable")
