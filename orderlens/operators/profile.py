@@ -193,7 +193,7 @@ def approx_quartiles(df: DataFrame, columns: Sequence[str], accuracy: int = 1000
     )
 
 
-def approx_distinct_values(df: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_values(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct non-null values of every column (HyperLogLog++)."""
     return long_form(df).groupBy("column_name").agg(
         F.approx_count_distinct("v", rsd).cast("double").alias("value")

@@ -162,7 +162,10 @@ def value_distribution(df: DataFrame, column: str) -> DataFrame:
 def compare_values(
     left: DataFrame, right: DataFrame, key: str, left_value: str, right_value: str, tolerance: float
 ) -> DataFrame:
-    """Null-safe full outer join on ``key``; ``matches`` when both sides are present and close."""
+    """Null-safe full outer join on ``key``; ``matches`` when both sides are present and close.
+
+    A difference of exactly ``tolerance`` matches, whatever the binary rounding of both sides.
+    """
     l = left.select(F.col(key).alias("_lk"), F.col(left_value).cast("double").alias("measure_value"))
     r = right.select(F.col(key).alias("_rk"), F.col(right_value).cast("double").alias("query_value"))
     joined = l.join(r, l["_lk"].eqNullSafe(r["_rk"]), "full_outer")
@@ -172,7 +175,7 @@ def compare_values(
         "query_value",
         F.coalesce(
             F.col("measure_value").isNotNull() & F.col("query_value").isNotNull()
-            & (F.abs(F.col("measure_value") - F.col("query_value")) <= F.lit(tolerance)),
+            & (F.abs(F.col("measure_value") - F.col("query_value")) <= F.lit(tolerance + 1e-9)),
             F.lit(False),
         ).alias("matches"),
     )

@@ -10,23 +10,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.operators.joins import estimated_bytes
 from orderlens.sources.storage import warehouse_root
 
+# Larger inputs are never shuffled just to use more cores: their own splits keep a cluster busy.
+MAX_SPREAD_BYTES = 1 << 30
+
 
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
     """A landed table ``<folder>/<name>.parquet``.
 
-    With ``spread``, an input that arrives in fewer partitions than the
-    cluster has cores (a small table, or one large unsplittable file) is
-    redistributed first, so per-row parsing and typing use every core.  Large
-    inputs already come in many splits and are left alone.
+    With ``spread``, a small input that arrives in fewer partitions than the
+    cluster has cores is redistributed first, so per-row parsing and typing use
+    every core.  Inputs above ``MAX_SPREAD_BYTES`` are left alone.
     """
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     return spread_input(df) if spread else df
 
 
 def spread_input(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism when it has fewer partitions than that."""
+    """Round-robin a small ``df`` over the default parallelism when it has fewer partitions than that."""
+    if estimated_bytes(df) > MAX_SPREAD_BYTES:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     partitions = df._jdf.queryExecution().executedPlan().execute().getNumPartitions()
     if partitions < cores:
