@@ -8,7 +8,8 @@ size, where shared shingles are counted exactly.
 
 Identical sets are combined first, so exact copies cost one comparison.  A cluster of
 more than ``TILE`` documents is dealt over tiles that all hold its most connected
-members; what stays apart from the cluster's main component is clustered anew.
+members.  What stays apart from the cluster's main component then meets every part of
+that component with which it shares a key, and is clustered anew among itself.
 """
 
 from __future__ import annotations
@@ -101,14 +102,18 @@ def signatures(docs: DataFrame) -> DataFrame:
     )
 
 
+def _table_keys(signed: DataFrame) -> DataFrame:
+    """``doc_id, key``: the key of every pair of a left and a right band."""
+    tables = F.flatten(F.transform("left", lambda a: F.transform("right", lambda b: F.xxhash64(a, b))))
+    return signed.select("doc_id", F.explode(tables).alias("key"))
+
+
 def _shared_keys(signed: DataFrame) -> DataFrame:
     """``doc_id, first, tables``: each document with the first holder of a key they share, and how often.
 
     Rows are sorted by key over range partitions, which also split a key that much of the
     table shares, so no task gathers a whole key.
     """
-    tables = F.flatten(F.transform("left", lambda a: F.transform("right", lambda b: F.xxhash64(a, b))))
-    keys = signed.select("doc_id", F.explode(tables).alias("key"))
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_key = last_first = None
@@ -125,7 +130,7 @@ def _shared_keys(signed: DataFrame) -> DataFrame:
             paired = np.flatnonzero(first != doc)
             yield pa.RecordBatch.from_arrays([pa.array(doc[paired]), pa.array(first[paired])], ["doc_id", "first"])
 
-    ordered = keys.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
+    ordered = _table_keys(signed).repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
     met = ordered.mapInArrow(meet, "doc_id long, first long")
     return met.groupBy("doc_id", "first").agg(F.count(F.lit(1)).alias("tables"))
 
@@ -217,6 +222,27 @@ def _confirmed(docs: DataFrame, tiles: DataFrame) -> DataFrame:
     return texts.repartition("tile").sortWithinPartitions("tile").mapInArrow(_tile_links, "doc_id long, other long")
 
 
+def _tiles_beside_main(signed: DataFrame, inner: DataFrame, apart: DataFrame) -> DataFrame:
+    """Tiles ``doc_id, tile`` where documents apart from a main component meet its members.
+
+    ``inner`` holds the members ``doc_id, component, n`` of main components of ``n``
+    documents, ``apart`` the other documents ``doc_id, component`` of the same clusters.
+    Members are dealt into blocks, and a document meets each block that holds one of its keys.
+    """
+    inner = inner.select("doc_id", "component", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / TILE)).alias("block"))
+    keys = _table_keys(signed)
+    outer = keys.join(apart, "doc_id")
+    held = keys.join(outer.select("key").distinct(), "key", "left_semi").join(inner, "doc_id")
+    meetings = outer.join(held.select("component", "key", "block").distinct(), ["component", "key"])
+    meetings = meetings.select("doc_id", "component", "block").distinct()
+    parts = apart.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / TILE).alias("parts"))
+    part = F.pmod(F.xxhash64("doc_id"), "parts").alias("part")
+    meetings = stored(meetings.join(parts, "component").select("doc_id", "component", "block", part), "meetings")
+    members = inner.join(meetings.select("component", "block", "part").distinct(), ["component", "block"])
+    both = meetings.unionByName(members)
+    return both.select("doc_id", F.xxhash64("component", "block", "part").alias("tile"))
+
+
 def _links(docs: DataFrame, signed: DataFrame) -> DataFrame:
     """Confirmed links that connect every near-duplicate component of the signed documents."""
     found, left, everything = None, signed, False
@@ -254,10 +280,17 @@ def _links(docs: DataFrame, signed: DataFrame) -> DataFrame:
         placed = members.where(F.col("size") > TILE).join(reached.withColumnRenamed("component", "_main"), "node", "left")
         placed = stored(placed.withColumn("_main", F.coalesce("_main", "node")), "placed")
         counts = placed.groupBy("component", "_main").agg(F.count(F.lit(1)).alias("n"))
-        main = counts.groupBy("component").agg(F.max(F.struct("n", "_main")).alias("most")).select("most._main")
-        apart = placed.join(main, "_main", "left_anti").select(F.col("node").alias("doc_id"))
-        everything = apart.count() > 0.9 * n_large
-        left = stored(left.join(apart, "doc_id", "left_semi"), "apart")
+        main = counts.groupBy("component").agg(F.max(F.struct("n", "_main")).alias("most")).select("component", "most.*")
+        placed = placed.withColumnRenamed("node", "doc_id")
+        inner = placed.join(main, ["component", "_main"]).select("doc_id", "component", "n")
+        apart = stored(placed.join(main, ["component", "_main"], "left_anti").select("doc_id", "component"), "apart")
+        n_apart = apart.count()
+        if not n_apart:
+            return found
+        beside = stored(_tiles_beside_main(left, inner, apart), "tiles")
+        found = found.unionByName(stored(_confirmed(docs, beside), "confirmed"))
+        everything = n_apart > 0.9 * n_large
+        left = stored(left.join(apart, "doc_id", "left_semi"), "left")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
