@@ -21,7 +21,7 @@ from orderlens.plans.gold import PRIMARY_KEYS, SPEC, Star, dim_customers as buil
 from orderlens.plans.gold import dim_date as build_dim_date
 from orderlens.plans.gold import dim_geography as build_dim_geography
 from orderlens.plans.gold import dim_products as build_dim_products
-from orderlens.plans.store import build_lock, run_together, store_star, stored_silver, stored_star, warehouse_for
+from orderlens.plans.store import build_lock, run_together, state_for, store_star, stored_silver, stored_star, warehouse_for
 from orderlens.schema import RAW_COLUMNS
 from orderlens.sources import csv_records, headers, manifest, text_layer
 from orderlens.sources.tables import read_table
@@ -90,7 +90,7 @@ def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bronze_load_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load waiting export files into Bronze, quarantining malformed records; resumable."""
-    wh = warehouse_for(spark, source_dir)
+    wh = state_for(spark, source_dir, "bronze")
     return layers.load_export_files(
         spark, wh, read_table(spark, source_dir, "order_csv_records"), read_table(spark, source_dir, "landing_files")
     )
@@ -562,17 +562,15 @@ def incremental_silver_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the landed files into stored Silver in landing-order batches; the merged table."""
     from orderlens.plans import incremental
 
-    wh = warehouse_for(spark, source_dir)
+    wh = state_for(spark, source_dir, "silver")
     return incremental.merge_files(spark, wh, order_lines(spark, source_dir))
 
 
 def incremental_gold_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge files batch by batch and refresh the star after each batch; the final fact rows."""
     from orderlens.plans import incremental
-    from orderlens.sources.tables import Warehouse
 
-    base = warehouse_for(spark, source_dir)
-    wh = Warehouse(spark, f"{base.root}/incremental_gold", register=False)
+    wh = state_for(spark, source_dir, "gold")
     incremental.merge_files(
         spark, wh, order_lines(spark, source_dir),
         after_batch=lambda batch_id, touched: incremental.refresh_gold_incremental(wh, touched, f"batch-{batch_id}"),

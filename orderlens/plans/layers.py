@@ -81,9 +81,12 @@ HEADERS_TABLE = "load_headers"
 
 
 def _committed(wh: Warehouse) -> DataFrame | None:
-    if not wh.exists(BRONZE_LAYER, LOG_TABLE):
-        return None
-    return wh.read(BRONZE_LAYER, LOG_TABLE)
+    """The log entries whose write ended; a batch stopped while logging does not count."""
+    root = wh.path(BRONZE_LAYER, LOG_TABLE)
+    path = wh.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/batch_id=*/_SUCCESS")
+    found = path.getFileSystem(wh.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    entries = [f.getPath().getParent().toString() for f in found or []]
+    return wh.spark.read.option("basePath", root).parquet(*entries) if entries else None
 
 
 def loaded_rows(wh: Warehouse) -> DataFrame | None:
@@ -157,5 +160,5 @@ def load_report(wh: Warehouse) -> DataFrame | None:
         return None
     return log.withColumn(
         "matches_declared",
-        F.col("declared_rows").isNotNull() & (F.col("loaded_records") + F.col("quarantined_records") == F.col("declared_rows")),
+        F.col("declared_rows").isNotNull() & (F.col("loaded_records") == F.col("declared_rows")),
     )

@@ -1,9 +1,10 @@
 """Stored layers of one landing folder.
 
-Each landing folder gets its own warehouse under the shared root, named by a
+For query jobs, each landing folder gets its own warehouse under the shared root, named by a
 fingerprint of the folder's files (path, size, modification time).  A star
 schema built from unchanged inputs is therefore found again instead of being
-rebuilt, and different inputs never share tables.
+rebuilt, and different inputs never share tables.  Jobs that load new files only
+keep their state under the folder's path instead (:func:`state_for`).
 """
 
 from __future__ import annotations
@@ -66,6 +67,14 @@ def warehouse_for(spark: SparkSession, source_dir: str, register: bool = False)
     return Warehouse(spark, f"{warehouse_root(spark)}/{tag}", register=register)
 
 
+def state_for(spark: SparkSession, source_dir: str, job: str) -> Warehouse:
+    """Where ``job`` keeps what it has loaded from ``source_dir``: the same place whatever lands there later."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source_dir)
+    place = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    tag = hashlib.sha1(place.encode()).hexdigest()[:16]
+    return Warehouse(spark, f"{warehouse_root(spark)}/state-{tag}/{job}", register=False)
+
+
 def build_lock() -> threading.RLock:
     """The lock held while stored tables of a landing folder are built."""
     return _BUILD_LOCK
@@ -75,7 +84,7 @@ def stored_silver(spark: SparkSession, source_dir: str, wh: Warehouse | None = N
     """Clean lines built from the landed order lines, stored once per input and code fingerprint."""
     wh = wh or warehouse_for(spark, source_dir)
     with _BUILD_LOCK:
-        if wh.exists(CACHE_LAYER, "orders_clean"):
+        if wh.complete(CACHE_LAYER, "orders_clean"):
             return wh.read(CACHE_LAYER, "orders_clean")
         return wh.write(silver_orders(read_table(spark, source_dir, "order_lines")), CACHE_LAYER, "orders_clean")
 
@@ -134,7 +143,7 @@ def stored_star(spark: SparkSession, source_dir: str) -> Star:
     """The star schema of ``source_dir``, built and stored on first use (no key enforcement)."""
     wh = warehouse_for(spark, source_dir)
     with _BUILD_LOCK:
-        if wh.exists(CACHE_LAYER, _BUILT_MARKER):
+        if wh.complete(CACHE_LAYER, _BUILT_MARKER):
             return read_star(wh, CACHE_LAYER)
         clean = stored_silver(spark, source_dir, wh)
         star = store_star(wh, clean, layer=CACHE_LAYER, check_keys=False)

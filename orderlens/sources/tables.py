@@ -66,15 +66,13 @@ class Warehouse:
         name = f"`{layer}`.`{table}`"
         location = self.path(layer, table)
         if self.spark.catalog.tableExists(f"{layer}.{table}"):
-            current = (
-                self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}")
-                .where(F.col("col_name") == "Location")
-                .select("data_type")
-                .first()
-            )
-            if current is not None and current[0].rstrip("/").endswith(location.split(":", 1)[-1]):
+            described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name").isin("Location", "Type"))
+            current = {r["col_name"]: r["data_type"] for r in described.collect()}
+            if current.get("Location", "").rstrip("/").endswith(location.split(":", 1)[-1]):
                 self.spark.sql(f"REFRESH TABLE {name}")
                 return
+            if current.get("Type") != "EXTERNAL":
+                raise ValueError(f"{layer}.{table} is a table of its own in the catalog; dropping it would delete its data")
             # An external table of another root: drop only the catalog entry, never data.
             self.spark.sql(f"DROP TABLE {name}")
         self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
@@ -99,6 +97,10 @@ class Warehouse:
         fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(path)
 
+    def complete(self, layer: str, table: str) -> bool:
+        """Whether the last write of the folder ended; a stopped write leaves no success marker."""
+        return self.exists(layer, f"{table}/_SUCCESS")
+
     def count_back(self, layer: str, table: str) -> DataFrame:
         """One row: the stored row count of ``layer.table``."""
         return self.read(layer, table).agg(F.count(F.lit(1)).alias("n_rows"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -37,3 +38,12 @@ def test_uncommitted_batch_is_invisible(spark, sf0001):
     rows.write.mode("overwrite").parquet(f"{wh.path('bronze', layers.LOADED_TABLE)}/batch_id=0")
     loaded = layers.load_export_files(spark, wh, records, None)
     assert_same(spark_rows(loaded), spark_rows(rows), "no double load")
+
+
+def test_stop_while_logging_a_batch_loads_it_again(spark, sf0001):
+    records = read_table(spark, sf0001, "order_csv_records")
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="load-"), register=False)
+    unfinished = Path(wh.path("bronze", layers.LOG_TABLE)) / "batch_id=0" / "_temporary"
+    unfinished.mkdir(parents=True)
+    loaded = layers.load_export_files(spark, wh, records, None)
+    assert_same(spark_rows(loaded), spark_rows(csv_records.as_raw_rows(csv_records.data_records(records))), "restart")
