@@ -74,6 +74,15 @@ def test_near_duplicates_match_all_pairs(spark, rows):
     assert len(found) == len(sets) + 1
 
 
+def test_groups_larger_than_a_tile_lose_no_member(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "TILE", 4)
+    monkeypatch.setattr(near_dedup, "CENTRAL", 1)
+    # Each text is linked with its two neighbours on either side only.
+    texts = [" ".join(f"w{j}" for j in range(5 * i, 5 * i + 100)) for i in range(16)]
+    found = near_dedup.near_duplicates(frame(spark, [(i, t, "x") for i, t in enumerate(texts)])).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict.fromkeys(range(16), 0)
+
+
 def test_benchmark_passages_are_found_and_removed(spark, rows):
     passage = " ".join(rows[2][1].split()[5:20]).upper().replace("SS", "ß").replace("É", "é")
     benchmark = spark.createDataFrame([(1, passage), (2, "one"), (3, None), (None, "ta")], "item_id long, text string")
