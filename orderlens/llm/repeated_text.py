@@ -26,6 +26,7 @@ from orderlens.llm.words import span_hashes, text_blocks
 LENGTH = 100
 SEED = 24
 _REACH = LENGTH - SEED + 1
+_SIDE = (LENGTH - SEED) // 2
 # Bits of the filter that tells which hashes occur more than once, and bytes compared at a time.
 _FILTER = 1 << 25
 _CHUNK = 1 << 19
@@ -86,23 +87,36 @@ def _order(symbols: np.ndarray) -> np.ndarray:
         reach *= 2
 
 
+def _blocks(first: np.ndarray, second: np.ndarray, depth: int) -> tuple[int, np.ndarray, np.ndarray]:
+    """How many symbols a refinement takes at a time, and the rank of the block that starts at each place of both texts.
+
+    Blocks are as wide as 16 bits can number, which sort in linear time.
+    """
+    for width in (5, 4, 2):
+        if depth % width == 0:
+            keys = np.zeros(len(first) + len(second), np.int64)
+            for i in range(width):
+                keys = (keys << 9) | np.concatenate([np.roll(first, -i), np.roll(second, -i)])
+            different, ranks = np.unique(keys, return_inverse=True)
+            if len(different) <= 1 << 16:
+                ranks = ranks.astype(np.uint16)
+                return width, ranks[: len(first)], ranks[len(first) :]
+    return 1, first, second
+
+
 def merge_transforms(first: np.ndarray, second: np.ndarray, depth: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes of two texts in the order of their first ``depth`` symbols, and the interval each lies in.
 
     Each text's rotations are sorted on their own; the merge only refines which text comes
-    next, by the symbols before the suffixes.
+    next, by the blocks of symbols before the suffixes.
     """
-    # Few enough different symbols fit a byte, which sorts faster.
-    used = np.flatnonzero(np.bincount(first, minlength=257) + np.bincount(second, minlength=257))
-    number = np.zeros(257, np.uint8 if len(used) <= 256 else np.uint16)
-    number[used] = np.arange(len(used))
-    first, second = number[first], number[second]
     orders = _order(first), _order(second)
-    before = [text[order - 1] for text, order in zip((first, second), orders, strict=True)]
+    width, *blocks = _blocks(first, second, depth)
+    before = [block[(order - width) % len(order)] for block, order in zip(blocks, orders, strict=True)]
     source = np.repeat([False, True], [len(first), len(second)])
     interval = np.zeros(len(source), np.int32)
-    symbol = np.empty(len(source), number.dtype)
-    for _ in range(depth):
+    symbol = np.empty(len(source), blocks[0].dtype)
+    for _ in range(depth // width):
         symbol[~source], symbol[source] = before
         to = np.argsort(symbol, kind="stable")
         source, symbol_now, interval = source[to], symbol[to], interval[to]
@@ -149,6 +163,28 @@ def _first_of_equal(content: np.ndarray, doc: np.ndarray, key: np.ndarray, start
     return order[new], order[~same]
 
 
+def _may_repeat(data: np.ndarray, offsets: np.ndarray, seed: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Those of the stretches ``first`` that can share a string with another one, or hold one twice.
+
+    A string that holds its seed once reaches ``_SIDE`` bytes beyond it to the left or to the
+    right, so two stretches with a common string agree that far on one side.
+    """
+    own = np.append(_seeds(data), np.zeros(SEED - 1, np.uint64)).view(np.int64) == np.repeat(seed, np.diff(offsets))
+    times = np.add.reduceat(own, offsets[:-1], dtype=np.int64)
+    at = np.flatnonzero(own)[np.cumsum(times) - times][first]
+    _, group = np.unique(seed[first], return_inverse=True)
+    again = np.zeros(len(first), bool)
+    again[group[times[first] > 1]] = True
+    kept = again[group]
+    for before, after in ((_SIDE, SEED), (0, SEED + _SIDE)):
+        inside = np.flatnonzero((at - before >= offsets[first]) & (at + after <= offsets[first + 1]))
+        _, context, n = np.unique(
+            span_hashes(data, at[inside] - before, at[inside] + after), return_inverse=True, return_counts=True
+        )
+        kept[inside[n[context] > 1]] = True
+    return first[kept]
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeats among stretches sorted by their seed."""
 
@@ -159,10 +195,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offsets = np.append(0, np.cumsum(sizes))
         first, later = _first_of_equal(span_hashes(data, offsets[:-1], offsets[1:]), doc, key, start)
         found = [(doc[later], key[later], start[later], end[later])]
-        # A stretch alone with its seed matters only if the seed occurs in it twice.
-        _, group, members = np.unique(seed[first], return_inverse=True, return_counts=True)
-        own = np.append(_seeds(data), np.zeros(SEED - 1, np.uint64)).view(np.int64) == np.repeat(seed, sizes)
-        held = first[(members[group] > 1) | (np.add.reduceat(own, offsets[:-1], dtype=np.int64)[first] > 1)]
+        held = _may_repeat(data, offsets, seed, first)
         held = held[np.lexsort((start[held], key[held], doc[held]))]
         if len(held):
             n = sizes[held]
