@@ -179,8 +179,13 @@ def drop_keyless_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cast_columns(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Typed id, count and money columns of every landed line, under their clean names."""
-    typed = clean.cast_columns(_item_text(order_lines(spark, source_dir)))
+    """Typed id, count and money columns of every landed line, under their clean names.
+
+    How many present values of each column could not be read is stored as ``ops/cast_errors``.
+    """
+    raw = order_lines(spark, source_dir)
+    warehouse_for(spark, source_dir).write(silver_plan.typing_error_counts(raw), "ops", "cast_errors")
+    typed = clean.cast_columns(_item_text(raw))
     return typed.select(
         "item_text", "order_id", "order_item_id", "customer_id", "product_id", "category_id", "late_delivery_risk",
         "days_ship_real", "days_ship_sched", "sales", "order_item_total", "quantity", "discount", "profit",

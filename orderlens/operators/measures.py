@@ -71,6 +71,18 @@ MEASURES: dict[str, Measure] = {
 }
 
 
+def derived(value: Callable[..., Column], *names: str) -> Measure:
+    """A measure computed from named ones: ``derived(lambda a, b: a / b, "total_profit", "total_units")``."""
+    parts = {part: expr for n in names for part, expr in MEASURES[n].parts.items()}
+    return Measure(parts, lambda: value(*(MEASURES[n].value() for n in names)))
+
+
+def _measure(out: str, given: str | Column | Measure) -> Measure:
+    if isinstance(given, Column):
+        return Measure({f"_own_{out}": lambda: given}, lambda: F.col(f"`_own_{out}`"))
+    return given if isinstance(given, Measure) else MEASURES[given]
+
+
 # Measures that count qualifying lines; with ``empty_as_null`` a count of none is blank.
 _COUNTING = {"on_time_orders": "_on_time", "late_orders": "_late", "on_time_rate": "_on_time"}
 
@@ -78,14 +90,15 @@ _COUNTING = {"on_time_orders": "_on_time", "late_orders": "_late", "on_time_rate
 def evaluate(
     lines: DataFrame,
     by: Sequence[str],
-    measures: Sequence[str] | Mapping[str, str],
+    measures: Sequence[str] | Mapping[str, str | Column | Measure],
     where: Column | None = None,
     totals: bool = False,
     empty_as_null: bool = False,
 ) -> DataFrame:
     """Evaluate measures per group of ``by`` over ``lines`` (fact rows with attributes attached).
 
-    ``measures`` lists measure names, or maps output names to measure names.
+    ``measures`` lists measure names, or maps output names to measure names,
+    aggregate columns (``F.max("sales")``) or measures made with :func:`derived`.
     With ``totals`` a further row with ``is_total`` true and null groups holds
     the measures recomputed over all lines (distinct counts are not summed).
     With ``empty_as_null`` a measure counting qualifying lines is null rather
@@ -96,18 +109,19 @@ def evaluate(
     if where is not None:
         lines = lines.where(where)
     parts: dict[str, Column] = {}
-    for m in named.values():
-        for pname, pexpr in MEASURES[m].parts.items():
+    found = {out: _measure(out, m) for out, m in named.items()}
+    for m in found.values():
+        for pname, pexpr in m.parts.items():
             parts.setdefault(pname, pexpr())
     aggs = [expr.alias(name) for name, expr in parts.items()]
 
-    def final(m: str) -> Column:
-        value = MEASURES[m].value()
-        if empty_as_null and m in _COUNTING:
-            return F.when(F.col(_COUNTING[m]) != 0, value)
+    def final(out: str) -> Column:
+        value, name = found[out].value(), named[out]
+        if empty_as_null and isinstance(name, str) and name in _COUNTING:
+            return F.when(F.col(_COUNTING[name]) != 0, value)
         return value
 
-    finals = [final(m).alias(out) for out, m in named.items()]
+    finals = [final(out).alias(out) for out in named]
     grouped = lines.groupBy(*by).agg(*aggs).select(*by, *finals)
     if not totals:
         return grouped
