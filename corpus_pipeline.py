@@ -26,8 +26,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document per group of near duplicates."""
-    return near_dedup.keep_one_each(docs)
+    """One document per group of texts that share most of their five-word passages."""
+    return near_dedup.keep_one_each(docs, n_words=5)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

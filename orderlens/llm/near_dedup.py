@@ -1,6 +1,6 @@
 """Near-duplicate documents by MinHash with tensored bands, every link confirmed on the full sets.
 
-A document is the set of its distinct two-word shingles.  Two small collections of
+A document is the set of its distinct shingles, runs of a given number of words.  Two small collections of
 MinHash bands are computed, and each pair of a left and a right band is one table key:
 ``BANDS`` squared tables cost only twice ``BANDS`` bands of hashing.  Documents that
 share a key form candidate clusters.  The texts of a cluster meet in tiles of bounded
@@ -42,25 +42,27 @@ _FACTORS = _random.integers(1, 2**63, _N_HASHES, dtype=np.uint64) * np.uint64(2)
 _MASKS = _random.integers(1, 2**63, _N_HASHES, dtype=np.uint64)
 
 
-def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of every two-word shingle of each row, repeats included, and each row's first one.
+def shingles(data: np.ndarray, offsets: np.ndarray, n_words: int = 2) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of every run of ``n_words`` words of each row, repeats included, and each row's first one.
 
-    A row of one word has that word as its only shingle.
+    A row of fewer words has all of them as its only shingle.
     """
     data = LOWER[data]
     starts, ends, rows = word_spans(data, offsets)
     words = span_hashes(data, starts, ends)
-    following = np.append(words[1:], np.uint64(0)) if len(words) else words
-    pairs = mix(words * np.uint64(0x9E3779B97F4A7C15) + following)
     counts = np.diff(rows)
-    single = rows[:-1][counts == 1]
-    pairs[single] = words[single]
-    keep = np.ones(len(words), bool)
-    keep[rows[1:][counts > 1] - 1] = False
-    return pairs[keep], np.concatenate([[0], np.cumsum(counts - (counts > 1))])
-
-
-def signatures(docs: DataFrame) -> DataFrame:
+    left = np.repeat(rows[1:], counts) - np.arange(len(words))  # words from here to the end of the row
+    found = words.copy()
+    for i in range(1, n_words):
+        at = np.flatnonzero(left > i)
+        found[at] = mix(found[at] * np.uint64(0x9E3779B97F4A7C15) + words[at + i])
+    keep = left >= n_words
+    keep[rows[:-1][(counts > 0) & (counts < n_words)]] = True
+    kept = np.where(counts < n_words, np.minimum(counts, 1), counts - n_words + 1)
+    return found[keep], np.append(0, np.cumsum(kept))
+
+
+def signatures(docs: DataFrame, n_words: int = 2) -> DataFrame:
     """``doc_id, n_shingles, set_key, left, right, sketch`` per document; all but the first two null without words."""
     band = pa.list_(pa.int64())
     names = ["doc_id", "n_shingles", "set_key", "left", "right", "sketch"]
@@ -68,7 +70,7 @@ def signatures(docs: DataFrame) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, offsets in text_blocks(batch.column(1)):
-                found, rows = shingles(data, offsets)
+                found, rows = shingles(data, offsets, n_words)
                 filled = np.flatnonzero(np.diff(rows))
                 lows = np.empty((len(filled), _N_HASHES), np.uint64)
                 for i in range(_N_HASHES if len(filled) else 0):
@@ -185,13 +187,13 @@ def links_within(sets: list[np.ndarray]) -> np.ndarray:
     return label
 
 
-def _tile_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tile_links(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.RecordBatch]:
     """Links of every tile, whose rows come together; each member is linked to the first of its component."""
 
     def link(rows: pa.Table) -> pa.RecordBatch:
         docs, sets = rows.column("doc_id").to_numpy(), []
         for _, _, data, offsets in text_blocks(rows.column("text").combine_chunks()):
-            found, first = shingles(data, offsets)
+            found, first = shingles(data, offsets, n_words)
             sets.extend(np.unique(found[a:b]) for a, b in zip(first[:-1], first[1:], strict=True))
         root = docs[links_within(sets)]
         apart = np.flatnonzero(root != docs)
@@ -215,11 +217,12 @@ def _tile_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield link(pa.Table.from_batches(held))
 
 
-def _confirmed(docs: DataFrame, tiles: DataFrame) -> DataFrame:
+def _confirmed(docs: DataFrame, tiles: DataFrame, n_words: int) -> DataFrame:
     """Links between documents ``(doc_id, tile)`` of the same tile, decided on whole texts."""
     side = F.broadcast(tiles) if fits_broadcast(tiles, BROADCAST_ROWS) else tiles
     texts = docs.select("doc_id", "text").join(side, "doc_id")
-    return texts.repartition("tile").sortWithinPartitions("tile").mapInArrow(_tile_links, "doc_id long, other long")
+    tiled = texts.repartition("tile").sortWithinPartitions("tile")
+    return tiled.mapInArrow(lambda batches: _tile_links(batches, n_words), "doc_id long, other long")
 
 
 def _tiles_beside_main(signed: DataFrame, inner: DataFrame, apart: DataFrame) -> DataFrame:
@@ -243,7 +246,7 @@ def _tiles_beside_main(signed: DataFrame, inner: DataFrame, apart: DataFrame) ->
     return both.select("doc_id", F.xxhash64("component", "block", "part").alias("tile"))
 
 
-def _links(docs: DataFrame, signed: DataFrame) -> DataFrame:
+def _links(docs: DataFrame, signed: DataFrame, n_words: int) -> DataFrame:
     """Confirmed links that connect every near-duplicate component of the signed documents."""
     found, left, everything = None, signed, False
     while True:
@@ -272,7 +275,7 @@ def _links(docs: DataFrame, signed: DataFrame) -> DataFrame:
                 meet = F.transform(at, lambda j: F.struct(j.alias("a"), j.alias("b")))
             dealt = large.select("node", "component", F.explode(meet).alias("block"))
             tiles = tiles.unionByName(dealt.select("node", F.xxhash64("component", "block").alias("tile")))
-        links = stored(_confirmed(docs, stored(tiles.withColumnRenamed("node", "doc_id"), "tiles")), "confirmed")
+        links = stored(_confirmed(docs, stored(tiles.withColumnRenamed("node", "doc_id"), "tiles"), n_words), "confirmed")
         found = links if found is None else found.unionByName(links)
         if not n_large or everything:
             return found
@@ -288,15 +291,16 @@ def _links(docs: DataFrame, signed: DataFrame) -> DataFrame:
         if not n_apart:
             return found
         beside = stored(_tiles_beside_main(left, inner, apart), "tiles")
-        found = found.unionByName(stored(_confirmed(docs, beside), "confirmed"))
+        found = found.unionByName(stored(_confirmed(docs, beside, n_words), "confirmed"))
         everything = n_apart > 0.9 * n_large
         left = stored(left.join(apart, "doc_id", "left_semi"), "left")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, n_words: int = 2) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
 
-    Words are runs without ASCII white space, with A to Z in lower case.  Documents are
+    Words are runs without ASCII white space, with A to Z in lower case, and ``n_words`` of
+    them in a row are a shingle: the more, the closer linked texts are.  Documents are
     linked when their sets share at least 80 percent of their union; ``component_id`` is
     the smallest ``doc_id`` reachable over links and that document is ``kept``.  A null
     text, or one without words, has no shingles and no links.  Repeated rows share a
@@ -304,11 +308,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     joins the component of an identical set, or stands alone with a null component and
     is kept.  Other columns are ignored, and an empty table gives no rows.
     """
-    signed = stored(signatures(docs), "signatures")
+    signed = stored(signatures(docs, n_words), "signatures")
     sets = signed.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
     sets = stored(sets, "sets")
     distinct = stored(signed.join(sets, ["doc_id", "set_key"], "left_semi"), "distinct")
-    reached = components(_links(docs, distinct)).withColumnRenamed("node", "doc_id")
+    reached = components(_links(docs, distinct, n_words)).withColumnRenamed("node", "doc_id")
     named = sets.join(reached, "doc_id", "left").select("set_key", F.coalesce("component", "doc_id").alias("_found"))
     rows = signed.select("doc_id", "n_shingles", "set_key").join(stored(named, "named"), "set_key", "left")
     component = F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("_found"))
@@ -317,8 +321,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
-def keep_one_each(docs: DataFrame) -> DataFrame:
+def keep_one_each(docs: DataFrame, n_words: int = 2) -> DataFrame:
     """``docs`` with only the smallest ``doc_id`` of every near-duplicate component; other columns unchanged."""
-    dropped = stored(near_duplicates(docs).where("not kept").select("doc_id").distinct(), "dropped")
+    dropped = stored(near_duplicates(docs, n_words).where("not kept").select("doc_id").distinct(), "dropped")
     side = F.broadcast(dropped) if fits_broadcast(dropped, BROADCAST_ROWS) else dropped
     return docs.join(side, "doc_id", "left_anti")

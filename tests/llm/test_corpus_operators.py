@@ -11,6 +11,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from orderlens.llm import (
     decontaminate,
     exact_dedup,
@@ -83,6 +84,16 @@ def test_groups_larger_than_a_tile_lose_no_member(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in found} == dict.fromkeys(range(16), 0)
 
 
+def test_pipeline_keeps_texts_that_share_word_pairs_but_not_passages(spark):
+    # Made-up words; one in twenty differs, so 82 percent of the word pairs but 60 percent of the passages are shared.
+    texts = [[f"w{i}" for i in range(400)] for _ in range(3)]
+    texts[1][5::20] = [f"x{i}" for i in range(20)]
+    texts[2][5] = "y"
+    docs = frame(spark, [(i, " ".join(t), "x") for i, t in enumerate(texts)])
+    assert [r.doc_id for r in near_dedup.keep_one_each(docs).collect()] == [0]
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [0, 1]
+
+
 def test_benchmark_passages_are_found_and_removed(spark, rows):
     passage = " ".join(rows[2][1].split()[5:20]).upper().replace("SS", "ß").replace("É", "é")
     benchmark = spark.createDataFrame([(1, passage), (2, "one"), (3, None), (None, "ta")], "item_id long, text string")
