@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -185,6 +186,31 @@ def test_quality_and_likeness_on_held_out_documents(spark, data_dir):
     assert means[1] < means[0]
 
 
+@pytest.mark.parametrize("frequent", [1 << 20, 30])
+def test_likeness_counts_every_word_and_pair_by_itself(spark, rows, monkeypatch, frequent):
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", frequent)
+    monkeypatch.setattr(language_model, "FREQUENT_PAIRS", 10 * frequent)
+    chosen = {0, 3, 16, 17}
+    texts = [(i, (t or "").encode().lower().split()) for i, t, _ in rows]
+    models = []
+    for part in (texts, [x for x in texts if x[0] in chosen]):
+        words = Counter(w for _, t in part for w in t)
+        pairs = Counter(p for _, t in part for p in zip([None, *t], t, strict=False))
+        models.append((words, pairs, words | {None: sum(bool(t) for _, t in part)}, words.total()))
+    n_words = len(models[0][0])
+
+    def loss(text, words, pairs, contexts, total):
+        alone = {w: (words[w] + 0.5) / (total + 0.5 * n_words) for w in text}
+        return np.mean([-np.log((pairs[a, b] + 8 * alone[b]) / (contexts.get(a, 0) + 8)) for a, b in zip([None, *text], text, strict=False)])
+
+    expected = [(str(i), len(t), *([loss(t, *m) for m in models] if t else [None, None])) for i, t in texts]
+    targets = spark.createDataFrame([(i,) for i in chosen], "doc_id long")
+    found = language_model.score_documents(frame(spark, rows), targets).collect()
+    found = sorted((str(r.doc_id), r.n_tokens, r.background_loss, r.target_loss) for r in found)
+    for a, b in zip(found, sorted(expected, key=lambda x: x[:2]), strict=True):
+        assert a[:2] == b[:2] and (a[2:] == b[2:] or a[2:] == pytest.approx(b[2:]))
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, quality int")
