@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.stored import stored
 from orderlens.llm.words import span_hashes, text_blocks, word_spans
+from orderlens.operators.joins import join_small
 
 KINDS = ("email", "ip", "card", "phone")
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -91,7 +92,7 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = value.as_py() or ""
             spans = base_spans(text)
             labels = ",".join(f"{KINDS[k]}:{a}:{b}" for a, k, b in spans)
-            rows[0].append(hashlib.md5(text.encode()).hexdigest() if spans else "")
+            rows[0].append(hashlib.md5(text.encode()).hexdigest())
             for kind in range(4):
                 rows[1 + kind].append(sum(k == kind for _, k, _ in spans))
             rows[5].append(hashlib.sha256(labels.encode()).hexdigest())
@@ -103,15 +104,23 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), *columns], names)
 
 
-def _document_frequency(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """In how many documents each term occurs, as a word by itself in any case of letters: ``term, n_docs``.
+def _with_copies(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``text, text_key, copies``: the texts with the number of rows that hold the same one."""
+    copied = found.groupBy("text_key").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    keyed = docs.select("text", F.md5(F.coalesce("text", F.lit(""))).alias("text_key"))
+    return join_small(keyed, stored(copied, "copied"), ["text_key"]).select("text", "text_key", F.coalesce("copies", F.lit(1)).alias("copies"))
 
+
+def _document_frequency(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """In how many distinct texts each term occurs, as a word by itself in any case of letters: ``term, n_docs``.
+
+    Each of several copies counts for its share.
     A bitmap of fixed size lets the scan pass over nearly all other words.
     """
     places = terms.select(F.pmod("term", F.lit(_FILTER)).alias("p")).distinct().toArrow()["p"].to_numpy()
     bitmap = np.zeros(_FILTER, bool)
     bitmap[places] = True
-    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+    shared = texts.sparkSession.sparkContext.broadcast(bitmap)
     other = np.ones(256, bool)
     other[[*range(ord("a"), ord("z") + 1), *range(128, 256)]] = False
 
@@ -119,16 +128,18 @@ def _document_frequency(docs: DataFrame, terms: DataFrame) -> DataFrame:
         import pyarrow.compute as pc
 
         for batch in batches:
-            for _, _, data, offsets in text_blocks(pc.utf8_lower(batch.column(0))):
+            share = 1 / batch.column(1).to_numpy()
+            for first, _, data, offsets in text_blocks(pc.utf8_lower(batch.column(0))):
                 starts, ends, rows = word_spans(data, offsets, other)
                 word = span_hashes(data, starts, ends).view(np.int64)
                 hit = np.flatnonzero(shared.value[word % _FILTER])
                 row = np.searchsorted(rows, hit, "right")
-                once = np.unique(np.stack([row, word[hit]]), axis=1)[1] if len(hit) else np.zeros(0, np.int64)
-                values, counts = np.unique(once, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(counts.astype(np.int64))], ["term", "n"])
+                row, once = np.unique(np.stack([row, word[hit]]), axis=1) if len(hit) else np.zeros((2, 0), np.int64)
+                values, of = np.unique(once, return_inverse=True)
+                counts = np.bincount(of, share[first + row - 1], len(values))
+                yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(counts)], ["term", "n"])
 
-    found = docs.select("text").mapInArrow(occur, "term long, n long").groupBy("term").agg(F.sum("n").alias("n_docs"))
+    found = texts.select("text", "copies").mapInArrow(occur, "term long, n double").groupBy("term").agg(F.round(F.sum("n")).alias("n_docs"))
     return found.join(terms, "term", "left_semi")
 
 
@@ -141,8 +152,8 @@ def _all_spans(docs: DataFrame) -> DataFrame:
     joint = evidence.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_joint")).where(F.col("n_joint") >= EVIDENCE)
     joint = stored(joint, "joint")
     entities = near.select("entity", "place").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
-    n = F.lit(float(max(found.count(), 2)))
-    known = joint.join(_document_frequency(docs, joint.select("term").distinct()), "term").join(entities, "entity")
+    n = F.lit(float(max(found.select("text_key").distinct().count(), 2)))
+    known = joint.join(_document_frequency(_with_copies(docs, found), joint.select("term").distinct()), "term").join(entities, "entity")
     information = F.log(n * F.col("n_joint") / (F.col("n_entity") * F.greatest("n_docs", "n_joint")))
     disclosure = information / F.greatest(F.log(n / F.col("n_entity")), F.lit(1e-9))
     revealing = stored(known.where(disclosure >= DISCLOSURE).select("entity", "term"), "revealing")

@@ -176,6 +176,15 @@ def test_personal_data_and_revealing_words(spark):
     assert clean[0] == "Mail <email> now" and clean[3] is None
 
 
+def test_copies_do_not_hide_revealing_words(spark):
+    # The address and all texts are made up.
+    texts = ["Zanzibo wrote from ann@example.org today", "ask ann@example.org or Zanzibo again"] * 20
+    texts += [f"today some other text again {i}" for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = [r.text for r in personal_data.sanitise(docs).collect()]
+    assert len(clean) == 100 and not any("Zanzibo" in t for t in clean)
+
+
 def test_quality_and_likeness_on_held_out_documents(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
