@@ -1,10 +1,10 @@
 """Personal data in documents, and the words around it that give it away.
 
-Addresses and numbers are found by their form.  A word near such an entity can reveal it
-even when the entity is gone: the corpus tells how much.  A word's disclosure is the
+Addresses and numbers are found by their form.  A word in the same text can reveal such an
+entity even when the entity is gone: the corpus tells how much.  A word's disclosure is the
 pointwise mutual information between word and entity over the information content of
-the entity; it is 1 when the word occurs with that entity only.  Words above a threshold
-are marked as further spans.
+the entity; it is 1 when the word occurs with that entity only.  Every occurrence
+of a word above a threshold is marked as a further span in texts with that entity.
 """
 
 from __future__ import annotations
@@ -30,9 +30,7 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile("[0-9]")
 WORD = re.compile(r"[^\W\d_]{3,}")
 
-# Words looked at on either side of an entity, different surroundings needed as evidence, and
-# the disclosure from which a word is marked.
-NEAR = 6
+# Different texts needed as evidence, and the disclosure from which a word is marked.
 EVIDENCE = 2
 DISCLOSURE = 0.8
 _FILTER = 1 << 20
@@ -58,34 +56,35 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def _number(text: str) -> int:
-    """The hash that :func:`_words_in_filter` gives the same word."""
+    """The hash that :func:`_document_frequency` gives the same word."""
     data = np.frombuffer(text.encode(), np.uint8)
     return int(span_hashes(data, np.array([0]), np.array([len(data)])).view(np.int64)[0]) if len(data) else 0
 
 
-def _surroundings(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
-    """Words near every span, with the entity they stand by and a digest of that place's words."""
-    out = []
-    for start, kind, end in spans:
-        before = [(m.start(), m.end()) for m in WORD.finditer(text, max(0, start - 40 * NEAR), start)][-NEAR:]
-        after = [(m.start(), m.end()) for m in WORD.finditer(text, end, end + 40 * NEAR)][:NEAR]
-        near = [(a, b) for a, b in before + after if not any(a < e and s < b for s, _, e in spans)]
-        entity = _number(f"{kind}:{text[start:end].lower()}")
-        place = _number(" ".join(text[a:b] for a, b in near))
-        out += [{"entity": entity, "term": _number(text[a:b].lower()), "place": place, "start": a, "end": b} for a, b in near]
-    return out
+def _terms(text: str, spans: list[tuple[int, int, int]]) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Places of all words outside the sorted spans, and their hashes."""
+    places, at, reach = [], 0, 0
+    for m in WORD.finditer(text):
+        while at < len(spans) and spans[at][0] < m.end():
+            reach = max(reach, spans[at][2])
+            at += 1
+        if m.start() >= reach:
+            places.append(m.span())
+    words = [text[a:b].lower().encode() for a, b in places]
+    ends = np.cumsum([len(w) for w in words], dtype=np.int64)
+    starts = np.append(np.int64(0), ends)[:-1]
+    return places, span_hashes(np.frombuffer(b"".join(words), np.uint8), starts, ends).view(np.int64)
 
 
 _FOUND = (
     "doc_id long, text_key string, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, "
     "base array<struct<start: long, rank: int, end: long>>, "
-    "near array<struct<entity: long, term: long, place: long, start: long, end: long>>"
+    "entities array<long>"
 )
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span = pa.struct([("start", pa.int64()), ("rank", pa.int32()), ("end", pa.int64())])
-    near = pa.struct([(x, pa.int64()) for x in ("entity", "term", "place", "start", "end")])
     for batch in batches:
         rows: list[list] = [[] for _ in range(8)]
         for value in batch.column(1):
@@ -97,9 +96,9 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 rows[1 + kind].append(sum(k == kind for _, k, _ in spans))
             rows[5].append(hashlib.sha256(labels.encode()).hexdigest())
             rows[6].append([{"start": a, "rank": k, "end": b} for a, k, b in spans])
-            rows[7].append(_surroundings(text, spans))
-        types = [pa.string(), *[pa.int64()] * 4, pa.string(), pa.list_(span), pa.list_(near)]
-        names = ["doc_id", "text_key", *(f"n_{k}" for k in KINDS), "base_sha256", "base", "near"]
+            rows[7].append(sorted({_number(f"{k}:{text[a:b].lower()}") for a, k, b in spans}))
+        types = [pa.string(), *[pa.int64()] * 4, pa.string(), pa.list_(span), pa.list_(pa.int64())]
+        names = ["doc_id", "text_key", *(f"n_{k}" for k in KINDS), "base_sha256", "base", "entities"]
         columns = [pa.array(x, t) for x, t in zip(rows, types, strict=True)]
         yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), *columns], names)
 
@@ -143,27 +142,51 @@ def _document_frequency(texts: DataFrame, terms: DataFrame) -> DataFrame:
     return found.join(terms, "term", "left_semi")
 
 
+def _together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many distinct texts ``(text, copies, entities)`` each entity and word occur together."""
+    for batch in batches:
+        pairs: dict[tuple[int, int], float] = {}
+        for text, copies, entities in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
+            terms = np.unique(_terms(text, base_spans(text))[1]).tolist()
+            for pair in ((e, t) for e in entities for t in terms):
+                pairs[pair] = pairs.get(pair, 0) + 1 / copies
+        columns = [pa.array([e for e, _ in pairs], pa.int64()), pa.array([t for _, t in pairs], pa.int64()), pa.array(pairs.values(), pa.float64())]
+        yield pa.RecordBatch.from_arrays(columns, ["entity", "term", "n"])
+
+
+def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every place of the chosen words in texts ``(text, text_key, terms)``."""
+    place = pa.list_(pa.struct([("start", pa.int64()), ("rank", pa.int32()), ("end", pa.int64())]))
+    for batch in batches:
+        found = []
+        for text, terms in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), strict=True):
+            places, words = _terms(text, base_spans(text))
+            found.append([{"start": places[i][0], "rank": len(KINDS), "end": places[i][1]} for i in np.flatnonzero(np.isin(words, terms))])
+        yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(found, place)], ["text_key", "extra"])
+
+
 def _all_spans(docs: DataFrame) -> DataFrame:
     """What the scan finds, with ``extra``: the places of revealing words."""
     found = stored(docs.select("doc_id", "text").mapInArrow(_find, _FOUND), "entities")
-    near = found.where(F.size("near") > 0).select("doc_id", "text_key", F.explode("near").alias("x")).select("doc_id", "text_key", "x.*")
+    texts = _with_copies(docs, found)
     # Copies of one text are one piece of evidence.
-    evidence = near.select("entity", "term", "place").distinct()
-    joint = evidence.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_joint")).where(F.col("n_joint") >= EVIDENCE)
-    joint = stored(joint, "joint")
-    entities = near.select("entity", "place").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
+    held = found.where(F.size("entities") > 0).select("text_key", F.explode("entities").alias("entity")).distinct()
+    entities = held.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")).where(F.col("n_entity") >= EVIDENCE)
+    held = stored(held.join(stored(entities, "repeated"), "entity"), "held")
+    by_text = stored(held.groupBy("text_key").agg(F.collect_list("entity").alias("entities")), "by-text")
+    together = join_small(texts, by_text, ["text_key"], "inner").select("text", "copies", "entities")
+    joint = together.mapInArrow(_together, "entity long, term long, n double").groupBy("entity", "term")
+    joint = stored(joint.agg(F.round(F.sum("n")).alias("n_joint")).where(F.col("n_joint") >= EVIDENCE), "joint")
     n = F.lit(float(max(found.select("text_key").distinct().count(), 2)))
-    known = joint.join(_document_frequency(_with_copies(docs, found), joint.select("term").distinct()), "term").join(entities, "entity")
+    known = joint.join(_document_frequency(texts, joint.select("term").distinct()), "term")
+    known = known.join(held.select("entity", "n_entity").distinct(), "entity")
     information = F.log(n * F.col("n_joint") / (F.col("n_entity") * F.greatest("n_docs", "n_joint")))
     disclosure = information / F.greatest(F.log(n / F.col("n_entity")), F.lit(1e-9))
     revealing = stored(known.where(disclosure >= DISCLOSURE).select("entity", "term"), "revealing")
-    extra = near.join(revealing, ["entity", "term"], "left_semi").groupBy("doc_id", "text_key")
-    place = F.struct("start", F.lit(len(KINDS)).alias("rank"), "end")
-    extra = extra.agg(F.collect_set(place).alias("extra")).select(
-        F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), "extra"
-    )
-    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_key"))
-    return found.join(extra, same, "left").drop("_doc", "_key")
+    marked = held.join(revealing, "entity").groupBy("text_key").agg(F.collect_set("term").alias("terms"))
+    marked = join_small(texts, stored(marked, "marked"), ["text_key"], "inner").select("text", "text_key", "terms")
+    extra = marked.mapInArrow(_occurrences, "text_key string, extra array<struct<start: long, rank: int, end: long>>")
+    return found.join(extra.groupBy("text_key").agg(F.first("extra").alias("extra")), "text_key", "left")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

@@ -185,6 +185,16 @@ def test_copies_do_not_hide_revealing_words(spark):
     assert len(clean) == 100 and not any("Zanzibo" in t for t in clean)
 
 
+def test_revealing_words_are_removed_wherever_they_stand(spark):
+    # The address and all texts are made up.
+    texts = [f"Zanzibo {'some other text ' * n} ann@example.org {'again some text ' * n} zanzibo" for n in (30, 40)]
+    texts += [f"some other text again {i}" for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in personal_data.sanitise(docs).collect()}
+    assert clean[0] == texts[0].replace("Zanzibo", "").replace("zanzibo", "").replace("ann@example.org", "<email>")
+    assert "zanzibo" not in clean[1].lower() and clean[2] == texts[2]
+
+
 def test_quality_and_likeness_on_held_out_documents(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
