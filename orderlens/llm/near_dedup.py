@@ -3,7 +3,8 @@
 A document is the set of its distinct shingles, runs of a given number of words.  Two small collections of
 MinHash bands are computed, and each pair of a left and a right band is one table key:
 ``BANDS`` squared tables cost only twice ``BANDS`` bands of hashing.  Documents that
-share a key form candidate clusters.  The texts of a cluster meet in tiles of bounded
+share a key and look similar by their MinHash values form candidate clusters; those unlike
+the key's first document meet again among themselves.  The texts of a cluster meet in tiles of bounded
 size, where shared shingles are counted exactly.
 
 Identical sets are combined first, so exact copies cost one comparison.  A cluster of
@@ -111,14 +112,16 @@ def _table_keys(signed: DataFrame) -> DataFrame:
 
 
 def _shared_keys(signed: DataFrame) -> DataFrame:
-    """``doc_id, first, tables``: each document with the first holder of a key they share, and how often.
+    """``doc_id, first, tables, keys``: each document with the first holder of keys they share, and how many.
 
     Rows are sorted by key over range partitions, which also split a key that much of the
-    table shares, so no task gathers a whole key.
+    table shares, so no task gathers a whole key.  The first holders in the parts of a key
+    that may be split are given with themselves.
     """
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_key = last_first = None
+        names = ["doc_id", "first", "key"]
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -127,18 +130,22 @@ def _shared_keys(signed: DataFrame) -> DataFrame:
             firsts = doc[begins]
             if last_key == key[0]:
                 firsts[0] = last_first
+            elif last_key is None:
+                yield pa.RecordBatch.from_arrays([pa.array(x[:1]) for x in (doc, doc, key)], names)
             first = np.repeat(firsts, np.diff(np.append(begins, len(key))))
             last_key, last_first = key[-1], first[-1]
             paired = np.flatnonzero(first != doc)
-            yield pa.RecordBatch.from_arrays([pa.array(doc[paired]), pa.array(first[paired])], ["doc_id", "first"])
+            yield pa.RecordBatch.from_arrays([pa.array(x[paired]) for x in (doc, first, key)], names)
+        if last_key is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([x], pa.int64()) for x in (last_first, last_first, last_key)], names)
 
     ordered = _table_keys(signed).repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
-    met = ordered.mapInArrow(meet, "doc_id long, first long")
-    return met.groupBy("doc_id", "first").agg(F.count(F.lit(1)).alias("tables"))
+    met = ordered.mapInArrow(meet, "doc_id long, first long, key long")
+    return met.groupBy("doc_id", "first").agg(F.count(F.lit(1)).alias("tables"), F.collect_set("key").alias("keys"))
 
 
-def _likely(pairs: DataFrame, signed: DataFrame) -> DataFrame:
-    """The pairs whose sketches agree often enough to be similar."""
+def _judged(pairs: DataFrame, signed: DataFrame) -> DataFrame:
+    """The pairs with ``likely``: whether their sketches agree often enough to be similar."""
     sketch = signed.select("doc_id", "sketch")
     both = pairs.join(sketch, "doc_id").join(
         sketch.select(F.col("doc_id").alias("first"), F.col("sketch").alias("other")), "first"
@@ -148,13 +155,47 @@ def _likely(pairs: DataFrame, signed: DataFrame) -> DataFrame:
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint16).reshape(-1, _N_HASHES) for i in (3, 4))
             likely = (a == b).mean(axis=1) >= LEAST_ESTIMATE if len(a) else np.zeros(0, bool)
-            yield batch.select([0, 1, 2]).filter(pa.array(likely))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], batch.column(5), pa.array(likely)], ["doc_id", "first", "tables", "keys", "likely"])
 
-    return both.select("doc_id", "first", "tables", "sketch", "other").mapInArrow(
-        compare, "doc_id long, first long, tables long"
+    return both.select("doc_id", "first", "tables", "sketch", "other", "keys").mapInArrow(
+        compare, "doc_id long, first long, tables long, keys array<long>, likely boolean"
     )
 
 
+def _meet_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Likely pairs ``doc_id, first`` among rows ``key, doc_id, sketch`` sorted by key.
+
+    A document unlike all that lead so far under its key leads too, and later ones meet it.
+    """
+    last_key, leaders, sketches = None, [], np.zeros((0, _N_HASHES), np.uint16)
+    for batch in batches:
+        found: list[tuple[int, int]] = []
+        held = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint16).reshape(-1, _N_HASHES)
+        for key, doc, own in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), held, strict=True):
+            if key != last_key:
+                last_key, leaders = key, []
+            like = np.flatnonzero((sketches[: len(leaders)] == own).mean(axis=1) >= LEAST_ESTIMATE) if leaders else ()
+            found.extend((doc, leaders[i]) for i in like)
+            if not len(like):
+                if len(leaders) == len(sketches):
+                    sketches = np.concatenate([sketches, np.zeros((len(leaders) + 16, _N_HASHES), np.uint16)])
+                sketches[len(leaders)] = own
+                leaders.append(doc)
+        yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["doc_id", "first"])
+
+
+def _likely_pairs(signed: DataFrame) -> DataFrame:
+    """``doc_id, first, tables``: pairs that share keys and look similar, which connect the similar holders of each key."""
+    judged = _judged(_shared_keys(signed), signed)
+    same = F.col("doc_id") == F.col("first")
+    judged = stored(judged.withColumn("keys", F.when(same | ~F.col("likely"), F.col("keys"))), "judged")
+    left = judged.where("keys is not null").select(F.explode("keys").alias("key"), "doc_id").distinct()
+    left = left.join(signed.select("doc_id", "sketch"), "doc_id").select("key", "doc_id", "sketch")
+    again = left.repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(_meet_again, "doc_id long, first long")
+    again = again.groupBy("doc_id", "first").agg(F.count(F.lit(1)).alias("tables"))
+    return judged.where(F.col("likely") & ~same).select("doc_id", "first", "tables").unionByName(again)
+
+
 def links_within(sets: list[np.ndarray]) -> np.ndarray:
     """For every set the number of the first set it is connected to by links; exact for all pairs."""
     n, sizes = len(sets), np.array([len(s) for s in sets])
@@ -250,7 +291,7 @@ def _links(docs: DataFrame, signed: DataFrame, n_words: int) -> DataFrame:
     """Confirmed links that connect every near-duplicate component of the signed documents."""
     found, left, everything = None, signed, False
     while True:
-        pairs = stored(_likely(_shared_keys(left), left), "pairs")
+        pairs = stored(_likely_pairs(left), "pairs")
         cluster = components(pairs.select("doc_id", "first"))
         roots = cluster.select(F.col("component").alias("node"), "component").distinct()
         members = cluster.unionByName(roots)

@@ -85,6 +85,15 @@ def test_groups_larger_than_a_tile_lose_no_member(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in found} == dict.fromkeys(range(16), 0)
 
 
+def test_near_copies_meet_under_a_key_that_another_text_heads(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "_table_keys", lambda signed: signed.selectExpr("doc_id", "1L AS key"))
+    # Made-up words: two pairs of near copies after an unrelated text, all under one key.
+    texts = [" ".join(f"{c}{i}" for i in range(100)) for c in "abc"]
+    texts += [f"{t} end" for t in texts[1:]]
+    found = near_dedup.near_duplicates(frame(spark, [(i, t, "x") for i, t in enumerate(texts)])).collect()
+    assert {r.doc_id: r.component_id for r in found} == {0: 0, 1: 1, 2: 2, 3: 1, 4: 2}
+
+
 def test_pipeline_keeps_texts_that_share_word_pairs_but_not_passages(spark):
     # Made-up words; one in twenty differs, so 82 percent of the word pairs but 60 percent of the passages are shared.
     texts = [[f"w{i}" for i in range(400)] for _ in range(3)]
