@@ -1,15 +1,29 @@
 """The corpus operators applied to a folder of corpus tables.
 
 Every function takes ``(spark, folder)`` and reads whole tables: ``documents``
-(``doc_id, text``), ``labels``, ``benchmark`` (``item_id, text``) and ``pages``
-(``page_id, url, html``), one ``<name>.parquet`` each.
+(``doc_id, text``), ``labels``, ``benchmark`` (``item_id, text``), ``pages``
+(``page_id, url, html``) and ``embeddings`` (``vec_id, embedding``), one
+``<name>.parquet`` each.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.llm import decontaminate, exact_dedup, language_model, main_text, near_dedup, packing, personal_data, quality, repeated_text, warc
+from orderlens.llm import (
+    centroids,
+    decontaminate,
+    exact_dedup,
+    language_model,
+    main_text,
+    near_dedup,
+    packing,
+    personal_data,
+    quality,
+    repeated_text,
+    warc,
+    whitening,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -66,3 +80,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of every document without the passages that repeat an earlier one."""
     return repeated_text.repeat_report(table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's uncorrelated components of unit variance."""
+    return whitening.component_report(table(spark, folder, "embeddings"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster and its distance from the centroid."""
+    return centroids.cluster_report(table(spark, folder, "embeddings"))
