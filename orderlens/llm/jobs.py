@@ -21,6 +21,7 @@ from orderlens.llm import (
     personal_data,
     quality,
     repeated_text,
+    toxicity,
     warc,
     whitening,
 )
@@ -90,3 +91,8 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding's cluster and its distance from the centroid."""
     return centroids.cluster_report(table(spark, folder, "embeddings"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score and decision for every document."""
+    return toxicity.rate(table(spark, folder, "documents"), table(spark, folder, "labels"))
