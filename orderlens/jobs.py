@@ -9,13 +9,16 @@ layers write them under the session's shared warehouse folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.typing import to_date_mdy, to_decimal
-from orderlens.operators import clean, measures, periods, profile, quality
+from orderlens.operators import baskets, clean, measures, periods, profile, promises, quality
+from orderlens.operators.ranking import rank_scores
 from orderlens.operators.star import star_slice
-from orderlens.plans import analysis, layers, pages
+from orderlens.plans import analysis, forecast, history, layers, pages
 from orderlens.plans import silver as silver_plan
 from orderlens.plans.gold import PRIMARY_KEYS, SPEC, Star, dim_customers as build_dim_customers
 from orderlens.plans.gold import dim_date as build_dim_date
@@ -29,6 +32,8 @@ from orderlens.sources.tables import read_table
 # The five measures of the landed lines that the numeric profiles cover.
 KEY_MEASURE_COLUMNS = ("sales", "order_item_total", "order_profit_per_order", "order_item_quantity",
                        "days_for_shipping_real")
+# First month that demand is forecast for; the order lines end half a year later.
+FORECAST_FROM = dt.date(2017, 8, 1)
 
 
 def order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -483,6 +488,20 @@ def worst_region_flag(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def user_defined_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late sales and their share, discount rate and profit per unit by department: measures built on measures."""
+    star = _star(spark, source_dir)
+    lines = star_slice(star.fact_sales, star.dims, SPEC, ["department_name"], how="left")
+    late = F.coalesce(F.sum(F.when(F.col("is_late"), F.col("sales"))), F.lit(0)).cast(measures.SUM_TYPE)
+    own = {
+        "late_sales": late,
+        "late_sales_share": measures.derived(measures.ratio, "late_sales", "total_sales"),
+        "discount_rate": measures.derived(measures.ratio, "total_discount", "total_sales"),
+        "profit_per_unit": measures.derived(measures.ratio, "total_profit", "total_units"),
+    }
+    return measures.evaluate(lines, ["department_name"], own, totals=True, define={"total_discount": F.sum("discount")})
+
+
 def approx_total_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct orders per market (HyperLogLog++, 2% relative error)."""
     star = _star(spark, source_dir)
@@ -524,6 +543,13 @@ def sales_rolling_daily_avg(spark: SparkSession, source_dir: str) -> DataFrame:
     return periods.sales_rolling_daily_avg(star.dim_date, star.fact_sales, 3)
 
 
+def time_measures_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales of each month, year to date, last month, their change and the rolling daily mean, per order region."""
+    star = _star(spark, source_dir)
+    lines = star_slice(star.fact_sales, star.dims, SPEC, ["order_region"], how="left")
+    return periods.time_measures(star.dim_date, lines, ["order_region"])
+
+
 # --- dashboard pages -----------------------------------------------------------------------------
 
 def _deliver(spark: SparkSession, source_dir: str, page: str, parts: dict[str, DataFrame], main: str) -> DataFrame:
@@ -606,3 +632,41 @@ def segment_month_value(spark: SparkSession, source_dir: str) -> DataFrame:
 def discount_margin_bands(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines, sales and mean line margin per discount-rate band."""
     return analysis.discount_margin_bands(_star(spark, source_dir))
+
+
+def order_line_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store every state of every clean order line with the landing times between which it held."""
+    found = history.order_line_history(order_lines(spark, source_dir))
+    return warehouse_for(spark, source_dir).write(found, "silver", "order_line_history")
+
+
+def bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product pairs that share orders, and how much more often than by chance."""
+    found = baskets.bought_together(_clean(spark, source_dir))
+    names = {"item_a": "product_id_a", "item_b": "product_id_b", "baskets_a": "orders_a", "baskets_b": "orders_b", "together": "orders_together"}
+    return found.withColumnsRenamed(names)
+
+
+def promise_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days by which each shipping mode's promise is off, overall and per region."""
+    return promises.promise_calibration(_clean(spark, source_dir))
+
+
+def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly units per product for the half year from August 2017; its error is stored beside the plain forecast's."""
+    wh = warehouse_for(spark, source_dir)
+    found, errors = forecast.demand_forecast(_clean(spark, source_dir), FORECAST_FROM, horizon=6)
+    wh.write(errors, "reports", "demand_forecast_errors")
+    return wh.write(found, "reports", "demand_forecast")
+
+
+def customer_value_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every customer's orders, sales, profit and last order, each scored from 1 to 5 against all customers."""
+    known = _clean(spark, source_dir).where("customer_id is not null")
+    customers = known.groupBy("customer_id").agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.sum("sales").cast(measures.SUM_TYPE).alias("total_sales"),
+        F.sum("profit").cast(measures.SUM_TYPE).alias("total_profit"),
+        F.max("order_date").alias("last_order_date"),
+    )
+    return rank_scores(customers, {"recency_score": "last_order_date", "frequency_score": "orders", "value_score": "total_sales"})

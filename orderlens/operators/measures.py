@@ -25,13 +25,13 @@ class Measure:
     value: Callable[[], Column]
 
 
-def _ratio(num: Column, den: Column) -> Column:
+def ratio(num: Column, den: Column) -> Column:
     """num / den as a double; null when den is null or 0."""
     return F.when(den.isNotNull() & (den != 0), num.cast("double") / den.cast("double"))
 
 
 def _on_time_rate() -> Column:
-    return F.coalesce(_ratio(F.col("_on_time"), F.col("_lines")), F.lit(0.0))
+    return F.coalesce(ratio(F.col("_on_time"), F.col("_lines")), F.lit(0.0))
 
 
 MEASURES: dict[str, Measure] = {
@@ -43,11 +43,11 @@ MEASURES: dict[str, Measure] = {
     "total_units": Measure({"_units": lambda: F.sum("quantity")}, lambda: F.col("_units").cast(SUM_TYPE)),
     "profit_margin_ratio": Measure(
         {"_profit": lambda: F.sum("profit"), "_sales": lambda: F.sum("sales")},
-        lambda: _ratio(F.col("_profit"), F.col("_sales")),
+        lambda: ratio(F.col("_profit"), F.col("_sales")),
     ),
     "avg_order_value": Measure(
         {"_sales": lambda: F.sum("sales"), "_orders": lambda: F.count_distinct("order_id")},
-        lambda: _ratio(F.col("_sales"), F.col("_orders")),
+        lambda: ratio(F.col("_sales"), F.col("_orders")),
     ),
     "on_time_orders": Measure(
         {"_on_time": lambda: F.count_if(~F.col("is_late"))}, lambda: F.col("_on_time").cast("bigint")
@@ -71,16 +71,49 @@ MEASURES: dict[str, Measure] = {
 }
 
 
-def derived(value: Callable[..., Column], *names: str) -> Measure:
-    """A measure computed from named ones: ``derived(lambda a, b: a / b, "total_profit", "total_units")``."""
-    parts = {part: expr for n in names for part, expr in MEASURES[n].parts.items()}
-    return Measure(parts, lambda: value(*(MEASURES[n].value() for n in names)))
+@dataclass(frozen=True)
+class Derived:
+    """A measure computed from others, which are looked up by name when it is evaluated."""
+
+    value: Callable[..., Column]
+    names: tuple[str, ...]
+
+
+Definition = str | Column | Measure | Derived
+
 
+def derived(value: Callable[..., Column], *names: str) -> Derived:
+    """A measure computed from named ones: ``derived(lambda a, b: a / b, "total_profit", "total_units")``.
 
-def _measure(out: str, given: str | Column | Measure) -> Measure:
+    The names may be built-in measures or the caller's own, which may be derived themselves.
+    """
+    return Derived(value, names)
+
+
+def resolve(name: str, own: Mapping[str, Definition], within: tuple[str, ...] = ()) -> Measure:
+    """The partial aggregates and final expression of the measure ``name``, with all it is built on.
+
+    The caller's measures in ``own`` come before built-in ones of the same name, but inside
+    its own definition a name means the built-in one.  Measures that need each other raise a
+    ``ValueError`` that names them.
+    """
+    if name in own and (name not in within[-1:] or name not in MEASURES):
+        if name in within:
+            raise ValueError("measures need each other: " + " -> ".join([*within[within.index(name):], name]))
+        given = own[name]
+    elif name in MEASURES:
+        return MEASURES[name]
+    else:
+        raise ValueError(f"no measure {name!r}" + (f", which {within[-1]!r} needs" if within else ""))
     if isinstance(given, Column):
-        return Measure({f"_own_{out}": lambda: given}, lambda: F.col(f"`_own_{out}`"))
-    return given if isinstance(given, Measure) else MEASURES[given]
+        return Measure({f"_own_{name}": lambda: given}, lambda: F.col(f"`_own_{name}`"))
+    if isinstance(given, Measure):
+        return given
+    if isinstance(given, str):
+        return resolve(given, own, (*within, name))
+    needed = [resolve(n, own, (*within, name)) for n in given.names]
+    parts = {part: expr for m in needed for part, expr in m.parts.items()}
+    return Measure(parts, lambda: given.value(*(m.value() for m in needed)))
 
 
 # Measures that count qualifying lines; with ``empty_as_null`` a count of none is blank.
@@ -90,15 +123,18 @@ _COUNTING = {"on_time_orders": "_on_time", "late_orders": "_late", "on_time_rate
 def evaluate(
     lines: DataFrame,
     by: Sequence[str],
-    measures: Sequence[str] | Mapping[str, str | Column | Measure],
+    measures: Sequence[str] | Mapping[str, Definition],
     where: Column | None = None,
     totals: bool = False,
     empty_as_null: bool = False,
+    define: Mapping[str, Definition] | None = None,
 ) -> DataFrame:
     """Evaluate measures per group of ``by`` over ``lines`` (fact rows with attributes attached).
 
     ``measures`` lists measure names, or maps output names to measure names,
     aggregate columns (``F.max("sales")``) or measures made with :func:`derived`.
+    Those in ``define`` can be built on or listed, but are not returned by themselves.
+    Whatever several measures need is aggregated once.
     With ``totals`` a further row with ``is_total`` true and null groups holds
     the measures recomputed over all lines (distinct counts are not summed).
     With ``empty_as_null`` a measure counting qualifying lines is null rather
@@ -106,10 +142,11 @@ def evaluate(
     treats that blank as 0 and gives 1.
     """
     named = dict(measures) if isinstance(measures, Mapping) else {m: m for m in measures}
+    own = {**(define or {}), **{out: m for out, m in named.items() if not isinstance(m, str) or m != out}}
     if where is not None:
         lines = lines.where(where)
     parts: dict[str, Column] = {}
-    found = {out: _measure(out, m) for out, m in named.items()}
+    found = {out: resolve(out, own) for out in named}
     for m in found.values():
         for pname, pexpr in m.parts.items():
             parts.setdefault(pname, pexpr())

@@ -7,14 +7,15 @@ profile reads the data once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.rounding import rounded_ratio
 from orderlens.functions.typing import DECIMAL_TEXT, INTEGER_TEXT
-from orderlens.operators.ranking import number_rows
+from orderlens.operators.ranking import running_total
+from orderlens.sources.storage import freeze
 
 # Texts a typed CSV reader takes for a missing value.
 MISSING_TOKENS = ("nan", "NaN", "NULL", "null", "NA", "N/A")
@@ -32,15 +33,6 @@ def long_form(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     return df.select(F.inline(cells))
 
 
-def _unpivot(row: DataFrame, names: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """Turn one wide row of ``<field>__<column>`` values into one row per column."""
-    structs = [
-        F.struct(F.lit(n).alias("column_name"), *[F.col(f"{f}__{i}").alias(f) for f in fields])
-        for i, n in enumerate(names)
-    ]
-    return row.select(F.inline(F.array(*structs)))
-
-
 def profile_shape(df: DataFrame) -> DataFrame:
     """One row: row count and column count."""
     return df.agg(F.count(F.lit(1)).cast("bigint").alias("n_rows")).withColumn(
@@ -126,57 +118,48 @@ def numeric_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def exact_quantiles(values: DataFrame, probs: Sequence[float]) -> DataFrame:
-    """Per column_name, quantiles of ``v`` interpolated linearly at position q*(n-1).
+QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+
 
-    Values are ranked with :func:`orderlens.operators.ranking.number_rows`
-    (range partitions, no per-group buffer), then only the ranks the quantiles
-    need are kept, so no task holds a whole column.
+def number_summary(values: DataFrame, quantiles: Mapping[str, float] = QUARTILES) -> DataFrame:
+    """Count, mean, sample deviation, min, max and exact quantiles of ``v`` per column_name.
+
+    Quantiles are interpolated linearly at position q*(n-1).  Values are counted
+    per distinct value in one pass, and only these counts are put in order and
+    summed up, so repeated values cost nothing and no task holds a column.
     """
-    ranked = number_rows(values, [F.col("v").asc()], out="_rank", group_by=["column_name"],
-                         spread=F.monotonically_increasing_id())
-    counts = values.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"))
-    per_q = counts.where(F.col("n") > 0).select(
-        "column_name", "n", F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("qi", "q")
-    )
-    targets = per_q.select("column_name", "qi", (F.col("q") * (F.col("n") - 1)).alias("pos")).select(
-        "column_name", "qi", "pos",
-        (F.floor("pos") + 1).cast("bigint").alias("lo"),
-        (F.ceil("pos") + 1).cast("bigint").alias("hi"),
+    counts = values.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("_n"))
+    ranked = running_total(counts, [F.col("v").asc()], "_n", "_upto", group_by=["column_name"])
+    ranked = freeze(ranked)
+    whole = ranked.groupBy("column_name").agg(
+        F.sum("_n").alias("n"), (F.sum(F.col("v") * F.col("_n")) / F.sum("_n")).alias("mean"), F.min("v").alias("min"), F.max("v").alias("max")
     )
-    need = targets.select("column_name", F.explode(F.array("lo", "hi")).alias("_rank")).distinct()
-    picked = ranked.join(F.broadcast(need), ["column_name", "_rank"], "inner").select("column_name", "_rank", "v")
-    lo = picked.select("column_name", F.col("_rank").alias("lo"), F.col("v").alias("v_lo"))
-    hi = picked.select("column_name", F.col("_rank").alias("hi"), F.col("v").alias("v_hi"))
-    t = targets.join(lo, ["column_name", "lo"]).join(hi, ["column_name", "hi"])
-    value = F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * (F.col("pos") - (F.col("lo") - 1))
-    return t.groupBy("column_name").pivot("qi", list(range(len(probs)))).agg(F.first(value))
+    both = ranked.join(F.broadcast(whole), "column_name")  # one row per profiled column
+
+    def value_at(rank: Column) -> Column:
+        return F.min(F.when(F.col("_upto") > rank, F.col("v")))
+
+    found, last = [], F.col("n") - 1
+    for name, q in quantiles.items():
+        at = F.lit(float(q)) * last
+        found += [value_at(F.floor(at)).alias(f"_lo_{name}"), value_at(F.ceil(at)).alias(f"_hi_{name}")]
+    spread = F.sum((F.col("v") - F.col("mean")) ** 2 * F.col("_n")).alias("_spread")
+    out = both.groupBy("column_name", "n", "mean", "min", "max").agg(spread, *found)
+    between = [
+        (F.col(f"_lo_{name}") + (F.col(f"_hi_{name}") - F.col(f"_lo_{name}")) * (F.lit(float(q)) * last - F.floor(F.lit(float(q)) * last))).alias(name)
+        for name, q in quantiles.items()
+    ]
+    std = F.when(F.col("n") >= 2, F.sqrt(F.col("_spread") / last)).alias("std")
+    return out.select("column_name", "n", "mean", std, "min", "max", *between)
 
 
 def profile_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max per column, all but n to 2 places."""
-    values = numeric_values(df, columns)
-    stats = values.groupBy("column_name").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n"),
-        F.avg("v").alias("mean"),
-        F.stddev_samp("v").alias("std"),
-        F.min("v").alias("min"),
-        F.max("v").alias("max"),
-    )
-    quart = exact_quantiles(values, [0.25, 0.5, 0.75]).select(
-        "column_name", F.col("0").alias("p25"), F.col("1").alias("p50"), F.col("2").alias("p75")
-    )
+    summary = number_summary(numeric_values(df, columns))
     names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(columns)], "column_name string, _o int")
-    out = names.join(stats, "column_name", "left").join(quart, "column_name", "left")
-
-    def r2(c: str) -> Column:
-        return F.round(F.col(c), 2).alias(c)
-
-    return out.orderBy("_o").select(
-        "column_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
-        r2("mean"), F.when(F.col("n") >= 2, F.round("std", 2)).alias("std"), r2("min"), r2("p25"), r2("p50"),
-        r2("p75"), r2("max"),
-    )
+    out = names.join(summary, "column_name", "left").orderBy("_o")
+    rounded = [F.round(c, 2).alias(c) for c in ("mean", "std", "min", "p25", "p50", "p75", "max")]
+    return out.select("column_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), *rounded)
 
 
 def approx_quartiles(df: DataFrame, columns: Sequence[str], accuracy: int = 10000) -> DataFrame:

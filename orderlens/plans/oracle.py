@@ -581,7 +581,71 @@ SELECT CASE band WHEN 0 THEN '< 0.05' WHEN 1 THEN '0.05 - 0.10' WHEN 2 THEN '0.1
   CAST(sum(sales) AS DECIMAL(28,8)) AS sales, avg(CAST(profit_margin AS DOUBLE)) AS mean_margin
 FROM banded GROUP BY band"""
 
+# --- measures by group over time, the caller's own measures, baskets ------------------------------
+
+TIME_MEASURES_BY_SQL = "WITH " + STAR_CTE + _MONTHS + """,
+lines AS (SELECT g.order_region AS r, d.full_date, f.sales FROM fact_sales f
+  JOIN dim_date d USING (date_key) LEFT JOIN dim_geography g ON f.geo_key = g.geo_key),
+days AS (SELECT r, full_date, sum(sales) AS ds FROM lines GROUP BY r, full_date),
+group_months AS (SELECT r, year, month, anchor,
+  CASE WHEN anchor = last_day(anchor) THEN last_day(anchor - INTERVAL 3 MONTH)
+       ELSE CAST(anchor - INTERVAL 3 MONTH AS DATE) END AS start_excl FROM (SELECT DISTINCT r FROM lines), months),
+summed AS (SELECT s.r, s.year, s.month,
+    sum(ds) FILTER (WHERE year(full_date) = s.year AND month(full_date) = s.month) AS total,
+    sum(ds) FILTER (WHERE year(full_date) = s.year AND month(full_date) <= s.month) AS ytd,
+    sum(ds) FILTER (WHERE year(full_date) * 12 + month(full_date) = s.year * 12 + s.month - 1) AS last,
+    sum(ds) FILTER (WHERE full_date > start_excl AND full_date <= anchor) AS rolling,
+    count(ds) FILTER (WHERE full_date > start_excl AND full_date <= anchor) AS n
+  FROM group_months s LEFT JOIN days d ON s.r IS NOT DISTINCT FROM d.r GROUP BY s.r, s.year, s.month)
+SELECT r AS order_region, year, month, CAST(total AS DECIMAL(28,8)) AS total_sales, CAST(ytd AS DECIMAL(28,8)) AS sales_ytd,
+  CAST(last AS DECIMAL(28,8)) AS sales_last_month,
+  CASE WHEN last <> 0 THEN CAST(coalesce(total, 0) - last AS DOUBLE) / CAST(last AS DOUBLE) END AS sales_mom,
+  CASE WHEN n > 0 THEN CAST(rolling AS DOUBLE) / n END AS sales_rolling_daily_avg
+FROM summed"""
+
+USER_DEFINED_MEASURES_SQL = "WITH " + STAR_CTE + """,
+lines AS (SELECT p.department_name, f.* FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key),
+groups AS (SELECT department_name, false AS is_total, * EXCLUDE (department_name) FROM lines
+  UNION ALL SELECT NULL, true, * EXCLUDE (department_name) FROM lines)
+SELECT department_name, is_total, CAST(coalesce(sum(sales) FILTER (WHERE is_late), 0) AS DECIMAL(28,8)) AS late_sales,
+  CAST(coalesce(sum(sales) FILTER (WHERE is_late), 0) AS DOUBLE) / nullif(CAST(sum(sales) AS DOUBLE), 0) AS late_sales_share,
+  CAST(sum(discount) AS DOUBLE) / nullif(CAST(sum(sales) AS DOUBLE), 0) AS discount_rate,
+  CAST(sum(profit) AS DOUBLE) / nullif(CAST(sum(quantity) AS DOUBLE), 0) AS profit_per_unit
+FROM groups GROUP BY department_name, is_total"""
+
+BOUGHT_TOGETHER_SQL = "WITH " + SILVER_CTE + """,
+baskets AS (SELECT DISTINCT order_id, product_id FROM silver WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+n AS (SELECT product_id, count(*) AS n FROM baskets GROUP BY product_id)
+SELECT a.product_id AS product_id_a, b.product_id AS product_id_b, any_value(x.n) AS orders_a, any_value(y.n) AS orders_b,
+  count(*) AS orders_together,
+  CAST(count(*) AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM baskets) / (CAST(any_value(x.n) AS DOUBLE) * any_value(y.n)) AS lift
+FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id
+JOIN n x ON x.product_id = a.product_id JOIN n y ON y.product_id = b.product_id
+GROUP BY a.product_id, b.product_id"""
+
+PROMISE_CALIBRATION_SQL = "WITH " + SILVER_CTE + """,
+l AS (SELECT shipping_mode, order_region, days_ship_real - days_ship_sched AS late FROM silver
+  WHERE days_ship_real IS NOT NULL AND days_ship_sched IS NOT NULL),
+g AS (SELECT shipping_mode, order_region, false AS is_total, late FROM l UNION ALL SELECT shipping_mode, NULL, true, late FROM l)
+SELECT shipping_mode, order_region, is_total, count(*) AS lines, avg(CASE WHEN late <= 0 THEN 1.0 ELSE 0.0 END) AS on_time_rate,
+  CAST(ceil(list_sort(list(late))[CAST((count(*) * 19 + 19) // 20 AS BIGINT)]) AS BIGINT) AS extra_days
+FROM g GROUP BY shipping_mode, order_region, is_total"""
+
+CUSTOMER_VALUE_SCORES_SQL = "WITH " + SILVER_CTE + """,
+c AS (SELECT customer_id, count(DISTINCT order_id) AS orders, CAST(sum(sales) AS DECIMAL(28,8)) AS total_sales,
+  CAST(sum(profit) AS DECIMAL(28,8)) AS total_profit, max(order_date) AS last_order_date
+  FROM silver WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_order_date) - 1) // (count(*) OVER ()) AS INTEGER) AS recency_score,
+  CAST(1 + 5 * (rank() OVER (ORDER BY orders) - 1) // (count(*) OVER ()) AS INTEGER) AS frequency_score,
+  CAST(1 + 5 * (rank() OVER (ORDER BY total_sales) - 1) // (count(*) OVER ()) AS INTEGER) AS value_score
+FROM c"""
+
 ORACLE_SQL: dict[str, str] = {
+    "sla_calibration": PROMISE_CALIBRATION_SQL,
+    "customer_value_scores": CUSTOMER_VALUE_SCORES_SQL,
+    "time_measures_by": TIME_MEASURES_BY_SQL,
+    "user_defined_measures": USER_DEFINED_MEASURES_SQL,
+    "bought_together": BOUGHT_TOGETHER_SQL,
     "dedup_latest": DEDUP_LATEST_SQL,
     "silver_orders": SILVER_ORDERS_SQL,
     "dim_customers": DIM_CUSTOMERS_SQL,

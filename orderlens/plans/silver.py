@@ -8,6 +8,8 @@ id.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +27,8 @@ def winning_rows(raw: DataFrame, order: str = "text") -> DataFrame:
     return clean.dedup_latest(keyed, order=clean.latest_first_order(order=order))
 
 
-def shape_silver(winners: DataFrame, on_error: str = "null") -> DataFrame:
-    """Type, harmonise, filter and derive the Silver columns from winning raw rows.
+def shape_silver(winners: DataFrame, on_error: str = "null", keep: Sequence[str] = ()) -> DataFrame:
+    """Type, harmonise, filter and derive the Silver columns from winning raw rows; ``keep`` names others to keep.
 
     With ``on_error="raise"`` a non-empty value that does not type fails the
     job, naming the column; by default it becomes null.
@@ -38,7 +40,7 @@ def shape_silver(winners: DataFrame, on_error: str = "null") -> DataFrame:
     labelled = typed.transform(clean.harmonize_text)
     kept = labelled.transform(clean.require_fields)
     derived = kept.transform(clean.delivery_days).transform(clean.late_flag).transform(clean.line_margin)
-    return derived.select(*SILVER_COLUMNS)
+    return derived.select(*SILVER_COLUMNS, *keep)
 
 
 def silver_orders(raw: DataFrame, order: str = "text", on_error: str = "null") -> DataFrame:

@@ -76,6 +76,11 @@ JOB_OF = {
     "late_rate_by_weekday": jobs.late_rate_by_weekday,
     "segment_month_value": jobs.segment_month_value,
     "discount_margin_bands": jobs.discount_margin_bands,
+    "time_measures_by": jobs.time_measures_by_region,
+    "user_defined_measures": jobs.user_defined_measures,
+    "bought_together": jobs.bought_together,
+    "sla_calibration": jobs.promise_calibration,
+    "customer_value_scores": jobs.customer_value_scores,
 }
 
 
@@ -91,6 +96,8 @@ ODD_SAMPLE = [
     "cast_columns", "harmonize_text", "profile_types", "profile_nulls", "normalize_headers",
     "manifest_reconciliation", "measures_by", "worst_region_flag", "sales_rolling_daily_avg", "sales_mom",
     "top_products", "segment_value", "primary_key_check", "orphan_key_check", "delivery_page",
+    "time_measures_by", "user_defined_measures", "bought_together",
+    "sla_calibration", "customer_value_scores",
 ]
 
 
