@@ -670,3 +670,13 @@ def customer_value_scores(spark: SparkSession, source_dir: str) -> DataFrame:
         F.max("order_date").alias("last_order_date"),
     )
     return rank_scores(customers, {"recency_score": "last_order_date", "frequency_score": "orders", "value_score": "total_sales"})
+
+
+def export_files_to_star(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load waiting export files beside the landed lines and bring the star up to date; its fact rows."""
+    return layers.export_files_to_star(
+        state_for(spark, source_dir, "exports"),
+        order_lines(spark, source_dir),
+        read_table(spark, source_dir, "order_csv_records"),
+        read_table(spark, source_dir, "landing_files"),
+    )

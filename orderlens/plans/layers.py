@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlens.plans.silver import silver_orders
 from orderlens.plans.store import run_together, store_star
+from orderlens.schema import RAW_COLUMNS
 from orderlens.sources.storage import freeze
 from orderlens.sources import csv_records
 from orderlens.sources.tables import Warehouse
@@ -54,13 +55,16 @@ def layer_rebuild(wh: Warehouse, raw: DataFrame) -> DataFrame:
     """Bronze, then Silver, then Gold, each built from the stored layer before it.
 
     Returns one row per stored table with its row count read back.  Running it
-    again replaces the same seven tables and gives the same rows.
+    again replaces the same seven tables and gives the same rows.  The seven
+    become visible together, so a stop on the way changes nothing.
     """
     for layer in LAYER_TABLES:
         wh.ensure_namespace(layer)
-    bronze = wh.write(raw, "bronze", "orders_raw")
-    clean = wh.write(silver_orders(bronze), "silver", "orders_clean")
-    store_star(wh, clean, layer="gold", check_keys=True)
+    release = wh.release()
+    bronze = release.write(raw, "bronze", "orders_raw")
+    clean = release.write(silver_orders(bronze), "silver", "orders_clean")
+    store_star(wh, clean, layer="gold", check_keys=True, release=release)
+    release.publish()
     counts = None
     for layer, tables in LAYER_TABLES.items():
         for t in tables:
@@ -140,6 +144,7 @@ def load_export_files(
             files = files.join(declared_counts(landing_files), "source_file", "left")
         else:
             files = files.withColumn("declared_rows", F.lit(None).cast("bigint"))
+        files = files.withColumn("matches_declared", F.coalesce(F.col("loaded_records") == F.col("declared_rows"), F.lit(False)))
         # The log entry is written last: it is the commit of this batch.
         _write_partition(wh, files, LOG_TABLE, next_batch)
     out = loaded_rows(wh)
@@ -154,11 +159,48 @@ def _write_partition(wh: Warehouse, df: DataFrame, table: str, batch_id: int) ->
 
 
 def load_report(wh: Warehouse) -> DataFrame | None:
-    """Per loaded file: records loaded and quarantined against the count the manifest declared."""
-    log = _committed(wh)
-    if log is None:
-        return None
-    return log.withColumn(
-        "matches_declared",
-        F.col("declared_rows").isNotNull() & (F.col("loaded_records") == F.col("declared_rows")),
-    )
+    """Per loaded file: records loaded and quarantined, the count the manifest declared, and whether they match."""
+    return _committed(wh)
+
+
+# --- from waiting export files to the star ---------------------------------------------------------
+
+LOADED_FILES = "loaded_files"
+
+
+def _landing_times(landing_files: DataFrame) -> DataFrame:
+    return landing_files.groupBy("source_file").agg(F.max("landed_at").alias("landed_at"))
+
+
+def export_files_to_star(wh: Warehouse, lines: DataFrame, records: DataFrame, landing_files: DataFrame) -> DataFrame:
+    """Load new files into Bronze, clean all lines together and bring the star up to date; the fact rows.
+
+    ``lines`` are landed order lines and ``records`` the CSV records of waiting
+    export files; lines of both compete for the same order line.  Rows of an export
+    file take the time of its last notification in ``landing_files``, and count
+    as landed first without one.  Records with a wrong field count are kept in
+    ``bronze.load_quarantine``.
+
+    New Bronze rows, the list of loaded files, Silver and Gold become visible in
+    one step.  So a stop anywhere, or a null or repeated key in Gold, leaves the
+    stored tables as they were, and without new files nothing is written.
+    """
+    arrived = lines.select("source_file").union(records.select("source_file")).distinct()
+    known = wh.released()[0] > 0
+    if known:
+        arrived = arrived.join(wh.read("bronze", LOADED_FILES), "source_file", "left_anti")
+    arrived = freeze(arrived)
+    if known and not arrived.limit(1).count():
+        return wh.read("gold", "fact_sales")
+    release = wh.release()
+    tokens = freeze(csv_records.data_records(records.join(arrived, "source_file", "left_semi")))
+    exported = csv_records.as_raw_rows(tokens).join(_landing_times(landing_files), "source_file", "left")
+    columns = [*RAW_COLUMNS, "source_file", "landed_at"]
+    landed = lines.join(arrived, "source_file", "left_semi").select(columns)
+    bronze = release.append(landed.unionByName(exported.select(columns)), "bronze", "orders_raw")
+    release.append(csv_records.quarantined(tokens), "bronze", QUARANTINE_TABLE)
+    release.append(arrived, "bronze", LOADED_FILES)
+    clean = release.write(silver_orders(bronze), "silver", "orders_clean")
+    star = store_star(wh, clean, layer="gold", check_keys=True, release=release)
+    release.publish()
+    return star.fact_sales

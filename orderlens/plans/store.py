@@ -23,7 +23,7 @@ from orderlens.operators.quality import assert_primary_keys
 from orderlens.plans.gold import PRIMARY_KEYS, Star, build_star, dim_customers, dim_date, dim_geography, dim_products, fact_sales
 from orderlens.plans.silver import silver_orders
 from orderlens.sources.storage import warehouse_root
-from orderlens.sources.tables import Warehouse, read_table
+from orderlens.sources.tables import Release, Warehouse, read_table
 
 T = TypeVar("T")
 # Layer of the clean lines and star that query jobs read; separate from the layers jobs publish.
@@ -102,39 +102,35 @@ def run_together(tasks: dict[str, Callable[[], T]]) -> dict[str, T]:
         return {name: f.result() for name, f in futures.items()}
 
 
-def store_star(wh: Warehouse, clean: DataFrame, layer: str = "gold", check_keys: bool = True) -> Star:
-    """Build the five star tables from stored clean lines and store them.
+def store_star(
+    wh: Warehouse, clean: DataFrame, layer: str = "gold", check_keys: bool = True, release: Release | None = None
+) -> Star:
+    """Build the five star tables from stored clean lines and publish them together.
 
-    With ``check_keys`` every primary key is checked on the computed tables
-    first, and a null or repeated key raises before any table is written.
-    Dimensions are written first; the fact then looks its keys up in the
-    stored dimensions.
+    Every table is computed and written once.  With ``check_keys`` the primary keys
+    are then checked on the written tables, and a null or repeated key raises
+    before they replace the current ones.  Within a ``release`` of the caller
+    the tables become visible with it.
     """
+    own = release or wh.release()
     dims = run_together({
-        "dim_customers": lambda: dim_customers(clean),
-        "dim_products": lambda: dim_products(clean),
-        "dim_geography": lambda: dim_geography(clean),
-        "dim_date": lambda: dim_date(clean),
+        "dim_customers": lambda: own.write(dim_customers(clean), layer, "dim_customers"),
+        "dim_products": lambda: own.write(dim_products(clean), layer, "dim_products"),
+        "dim_geography": lambda: own.write(dim_geography(clean), layer, "dim_geography"),
+        "dim_date": lambda: own.write(dim_date(clean), layer, "dim_date"),
     })
+    # Lines are dealt out by date before the lookups: sampling for the ranges then reads clean lines only.
+    # Each file covers a range of dates, so scans filtered by date skip most of the table.
+    by_date = clean.repartitionByRange("order_date", "order_item_id")
+    fact = fact_sales(by_date, dims["dim_customers"], dims["dim_products"], dims["dim_geography"])
+    stored = {**dims, "fact_sales": own.write(fact.sortWithinPartitions("date_key", "order_item_id"), layer, "fact_sales")}
     if check_keys:
-        fact = fact_sales(clean, dims["dim_customers"], dims["dim_products"], dims["dim_geography"])
-        assert_primary_keys({**dims, "fact_sales": fact}, PRIMARY_KEYS)
-    stored = run_together({name: (lambda n=name, d=df: wh.write(d, layer, n)) for name, df in dims.items()})
-    fact = fact_sales(clean, stored["dim_customers"], stored["dim_products"], stored["dim_geography"])
-    stored["fact_sales"] = wh.write(clustered_by_date(fact), layer, "fact_sales")
+        assert_primary_keys(stored, PRIMARY_KEYS)
+    if release is None:
+        own.publish()
     return Star(**stored)
 
 
-def clustered_by_date(fact: DataFrame) -> DataFrame:
-    """The fact range-partitioned and sorted on ``date_key`` before it is written.
-
-    Each output file then covers a contiguous date range and Parquet's row-group
-    min/max statistics let date-filtered scans skip most of the table.  Range
-    partitioning keeps tasks balanced even when some days hold far more lines.
-    """
-    return fact.repartitionByRange("date_key", "order_item_id").sortWithinPartitions("date_key", "order_item_id")
-
-
 def read_star(wh: Warehouse, layer: str = "gold") -> Star:
     return Star(**{name: wh.read(layer, name) for name in PRIMARY_KEYS})
 

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from orderlens.functions.csv import split_csv_record
 from orderlens.schema import RAW_COLUMNS
 from orderlens.sources.csv_files import read_export_csv, read_export_csv_fixed
 
@@ -49,3 +50,18 @@ def test_fixed_load_reads_53_fields_and_fails_on_other_counts(spark):
     bad = _write(bad_folder, "d.csv", f"{header}\n{good}\n{','.join(['x'] * 52)}\n")
     with pytest.raises(Exception):
         read_export_csv_fixed(spark, bad)
+
+
+def test_quotes_enclose_a_field_only_at_its_start(spark):
+    # Made-up records with stray, doubled and unclosed quotes.
+    cases = {
+        'a,5" hose,red,9': ["a", '5" hose', "red", "9"],
+        ',x,"",': [None, "x", "", None],
+        '"a,""b""\n",c"d,e"': ['a,"b"\n', 'c"d', 'e"'],
+        '1,"never, closed': ["1", '"never, closed'],
+        '"one"': ["one"],
+        "x," + "5\" " * 50_000 + ',"' + '""' * 20_000 + '"': ["x", '5" ' * 50_000, '"' * 20_000],
+    }
+    df = spark.createDataFrame(list(enumerate(cases)), "n int, record string")
+    found = df.select("n", split_csv_record("record").alias("fields")).orderBy("n").collect()
+    assert [r.fields for r in found] == list(cases.values())
