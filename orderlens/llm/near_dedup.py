@@ -4,7 +4,7 @@ A document is the set of its distinct shingles, runs of a given number of words.
 MinHash bands are computed, and each pair of a left and a right band is one table key:
 ``BANDS`` squared tables cost only twice ``BANDS`` bands of hashing.  Documents that
 share a key and look similar by their MinHash values form candidate clusters; those unlike
-the key's first document meet again among themselves.  The texts of a cluster meet in tiles of bounded
+the key's first document meet again, with all others that share one of their left bands.  The texts of a cluster meet in tiles of bounded
 size, where shared shingles are counted exactly.
 
 Identical sets are combined first, so exact copies cost one comparison.  A cluster of
@@ -33,7 +33,10 @@ BANDS = 8
 BAND_HASHES = 3
 # Share of equal MinHash values under which a shared key counts as chance: over four deviations below 0.8.
 LEAST_ESTIMATE = 0.55
-TILE = 1024
+# From this share on a document stands for another: what is similar to one is likely found by the other.
+SAME_ESTIMATE = 0.8
+# Documents compared at once; their counts of common shingles take TILE ** 2 * 8 bytes.
+TILE = 4096
 CENTRAL = 256
 BROADCAST_ROWS = 500_000
 
@@ -112,7 +115,7 @@ def _table_keys(signed: DataFrame) -> DataFrame:
 
 
 def _shared_keys(signed: DataFrame) -> DataFrame:
-    """``doc_id, first, tables, keys``: each document with the first holder of keys they share, and how many.
+    """``doc_id, first, tables``: each document with the first holder of keys they share, and how many.
 
     Rows are sorted by key over range partitions, which also split a key that much of the
     table shares, so no task gathers a whole key.  The first holders in the parts of a key
@@ -121,7 +124,7 @@ def _shared_keys(signed: DataFrame) -> DataFrame:
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_key = last_first = None
-        names = ["doc_id", "first", "key"]
+        names = ["doc_id", "first"]
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -131,17 +134,17 @@ def _shared_keys(signed: DataFrame) -> DataFrame:
             if last_key == key[0]:
                 firsts[0] = last_first
             elif last_key is None:
-                yield pa.RecordBatch.from_arrays([pa.array(x[:1]) for x in (doc, doc, key)], names)
+                yield pa.RecordBatch.from_arrays([pa.array(doc[:1]), pa.array(doc[:1])], names)
             first = np.repeat(firsts, np.diff(np.append(begins, len(key))))
             last_key, last_first = key[-1], first[-1]
             paired = np.flatnonzero(first != doc)
-            yield pa.RecordBatch.from_arrays([pa.array(x[paired]) for x in (doc, first, key)], names)
+            yield pa.RecordBatch.from_arrays([pa.array(doc[paired]), pa.array(first[paired])], names)
         if last_key is not None:
-            yield pa.RecordBatch.from_arrays([pa.array([x], pa.int64()) for x in (last_first, last_first, last_key)], names)
+            yield pa.RecordBatch.from_arrays([pa.array([last_first], pa.int64())] * 2, names)
 
     ordered = _table_keys(signed).repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
-    met = ordered.mapInArrow(meet, "doc_id long, first long, key long")
-    return met.groupBy("doc_id", "first").agg(F.count(F.lit(1)).alias("tables"), F.collect_set("key").alias("keys"))
+    met = ordered.mapInArrow(meet, "doc_id long, first long")
+    return met.groupBy("doc_id", "first").agg(F.count(F.lit(1)).alias("tables"))
 
 
 def _judged(pairs: DataFrame, signed: DataFrame) -> DataFrame:
@@ -155,43 +158,51 @@ def _judged(pairs: DataFrame, signed: DataFrame) -> DataFrame:
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint16).reshape(-1, _N_HASHES) for i in (3, 4))
             likely = (a == b).mean(axis=1) >= LEAST_ESTIMATE if len(a) else np.zeros(0, bool)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], batch.column(5), pa.array(likely)], ["doc_id", "first", "tables", "keys", "likely"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(likely)], ["doc_id", "first", "tables", "likely"])
 
-    return both.select("doc_id", "first", "tables", "sketch", "other", "keys").mapInArrow(
-        compare, "doc_id long, first long, tables long, keys array<long>, likely boolean"
+    return both.select("doc_id", "first", "tables", "sketch", "other").mapInArrow(
+        compare, "doc_id long, first long, tables long, likely boolean"
     )
 
 
 def _meet_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Likely pairs ``doc_id, first`` among rows ``key, doc_id, sketch`` sorted by key.
+    """Pairs ``doc_id, first`` that connect the similar ones among rows ``band, doc_id, sketch`` sorted by band.
 
-    A document unlike all that lead so far under its key leads too, and later ones meet it.
+    Later documents meet only those that nobody stands for yet.  A document is paired once with
+    every group of connected ones that it is like, so there are fewer pairs than rows.
     """
-    last_key, leaders, sketches = None, [], np.zeros((0, _N_HASHES), np.uint16)
+    last_band, leaders, groups, sketches = None, [], np.zeros(16, np.int64), np.zeros((16, _N_HASHES), np.uint16)
     for batch in batches:
         found: list[tuple[int, int]] = []
         held = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint16).reshape(-1, _N_HASHES)
-        for key, doc, own in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), held, strict=True):
-            if key != last_key:
-                last_key, leaders = key, []
-            like = np.flatnonzero((sketches[: len(leaders)] == own).mean(axis=1) >= LEAST_ESTIMATE) if leaders else ()
-            found.extend((doc, leaders[i]) for i in like)
-            if not len(like):
-                if len(leaders) == len(sketches):
-                    sketches = np.concatenate([sketches, np.zeros((len(leaders) + 16, _N_HASHES), np.uint16)])
-                sketches[len(leaders)] = own
+        for band, doc, own in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), held, strict=True):
+            if band != last_band:
+                last_band, leaders = band, []
+            n = len(leaders)
+            alike = (sketches[:n] == own).mean(axis=1)
+            like = np.flatnonzero(alike >= LEAST_ESTIMATE)
+            joined, one_each = np.unique(groups[like], return_index=True)
+            found.extend((doc, leaders[i]) for i in like[one_each])
+            if len(joined) > 1:
+                groups[:n][np.isin(groups[:n], joined)] = joined[0]
+            if alike.max(initial=0) < SAME_ESTIMATE:
+                if n == len(sketches):
+                    sketches, groups = np.concatenate([sketches, sketches]), np.concatenate([groups, groups])
+                sketches[n], groups[n] = own, joined[0] if len(joined) else n
                 leaders.append(doc)
         yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["doc_id", "first"])
 
 
 def _likely_pairs(signed: DataFrame) -> DataFrame:
     """``doc_id, first, tables``: pairs that share keys and look similar, which connect the similar holders of each key."""
-    judged = _judged(_shared_keys(signed), signed)
+    judged = stored(_judged(_shared_keys(signed), signed), "judged")
     same = F.col("doc_id") == F.col("first")
-    judged = stored(judged.withColumn("keys", F.when(same | ~F.col("likely"), F.col("keys"))), "judged")
-    left = judged.where("keys is not null").select(F.explode("keys").alias("key"), "doc_id").distinct()
-    left = left.join(signed.select("doc_id", "sketch"), "doc_id").select("key", "doc_id", "sketch")
-    again = left.repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(_meet_again, "doc_id long, first long")
+    unlike = judged.where(same | ~F.col("likely")).select("doc_id").distinct()
+    small = fits_broadcast(judged, BROADCAST_ROWS)
+    bands = signed.select("doc_id", "sketch", F.explode("left").alias("band"))
+    open_bands = bands.join(F.broadcast(unlike) if small else unlike, "doc_id", "left_semi").select("band").distinct()
+    again = bands.join(F.broadcast(open_bands) if small else open_bands, "band", "left_semi").select("band", "doc_id", "sketch")
+    again = again.repartition("band").sortWithinPartitions("band", "doc_id").mapInArrow(_meet_again, "doc_id long, first long")
     again = again.groupBy("doc_id", "first").agg(F.count(F.lit(1)).alias("tables"))
     return judged.where(F.col("likely") & ~same).select("doc_id", "first", "tables").unionByName(again)
 
@@ -207,14 +218,17 @@ def links_within(sets: list[np.ndarray]) -> np.ndarray:
     owner, column = owner[shared], number[column[shared]]
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
-    common = np.zeros((n, n), np.float32)  # exact up to 2**24 shared shingles
-    for at in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
-        a, b = np.searchsorted(column, [at, at + 4096])
-        held = np.zeros((n, min(4096, column[-1] + 1 - at)), np.float32)
+    common, step = np.zeros((n, n), np.float32), 1024  # exact up to 2**24 shared shingles
+    more = np.empty_like(common)
+    for at in range(0, int(column[-1]) + 1 if len(column) else 0, step):
+        a, b = np.searchsorted(column, [at, at + step])
+        held = np.zeros((n, min(step, column[-1] + 1 - at)), np.float32)
         held[owner[a:b], column[a:b] - at] = 1
-        common += held @ held.T
-    common = common.astype(np.int64)
-    linked = 100 * common >= SIMILARITY_PERCENT * (sizes[:, None] + sizes[None, :] - common)
+        common += np.matmul(held, held.T, out=more)
+    linked = np.empty((n, n), bool)
+    for at in range(0, n, 256):
+        both = common[at : at + 256].astype(np.int64)
+        linked[at : at + 256] = 100 * both >= SIMILARITY_PERCENT * (sizes[at : at + 256, None] + sizes[None, :] - both)
     label = np.full(n, -1)
     for i in range(n):
         if label[i] < 0:
