@@ -34,8 +34,10 @@ FREQUENT_PAIRS = 1 << 20
 _OFTEN = 4
 _ROWS = 1 << 18
 _WORD, _PAIR, _START = 0, 1, 2
-# What a dealt row tells: its document is a target, another word follows, the word is rare; or a document's sums or id.
+# What a dealt row tells, in the low bits of its document's number: the document is a target, another word
+# follows, the word is rare; or the row holds a document's sums, or its id and number of words.
 _TARGET, _FOLLOWED, _RARE, _SUMS, _ID = 1, 2, 4, 8, 16
+_BITS = 5
 
 
 def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -155,40 +157,36 @@ def score_documents(docs: DataFrame, targets: DataFrame) -> DataFrame:
                 sent = np.flatnonzero(rare | (pair_at < 0))
                 kind = chosen[first:last][of] * _TARGET + followed * _FOLLOWED + rare * _RARE
                 doc_id = ids[first:last]
-                given = np.flatnonzero(doc_id.is_valid())
-                number = numbers[first:last]
+                number = numbers[first:last] << _BITS
                 columns = [
-                    (np.where(rare, word, pair)[sent], sums[0].view(np.int64), doc_id.drop_null().to_numpy()),
-                    (np.where(rare, before, at)[sent], sums[1].view(np.int64), np.zeros(len(given), np.int64)),
-                    (number[of[sent]], number, number[given]),
-                    (kind[sent], sizes * 32 + _SUMS, np.full(len(given), _ID)),
+                    (np.where(rare, word, pair)[sent], sums[0].view(np.int64), doc_id.fill_null(0).to_numpy()),
+                    (np.where(rare, before, at)[sent], sums[1].view(np.int64), 2 * sizes + doc_id.is_valid().to_numpy(zero_copy_only=False)),
+                    ((number[of] | kind)[sent], number | _SUMS, number | _ID),
                 ]
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x), pa.int64()) for x in columns], ["a", "b", "row", "kind"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x), pa.int64()) for x in columns], ["a", "b", "row"])
 
     def score(rows: pa.Table) -> pa.RecordBatch:
-        a, b, row, kind = (rows.column(i).to_numpy() for i in range(4))
-        sums, ids, token = np.flatnonzero(kind & _SUMS), np.flatnonzero(kind & _ID), np.flatnonzero(kind & (_SUMS | _ID) == 0)
-        found = [(row[sums], kind[sums] // 32, a[sums].view(np.float64), b[sums].view(np.float64))]
+        """Losses of every place, a document's own sums, and its id and number of words, a row each."""
+        a, b, row = (rows.column(i).to_numpy() for i in range(3))
+        kind, row = row & ((1 << _BITS) - 1), row >> _BITS
+        sums, ids, token = np.flatnonzero(kind & _SUMS), np.flatnonzero(kind & _ID), np.flatnonzero(kind < _SUMS)
+        totals = np.zeros((2, len(row)))
+        totals[:, sums] = a[sums].view(np.float64), b[sums].view(np.float64)
         if len(token):
-            number, of = np.unique(row[token], return_inverse=True)
-            a, b, kind = a[token], b[token], kind[token]
+            first, second, kind = a[token], b[token], kind[token]
             rare = kind & _RARE > 0
-            new = np.append(True, a[1:] != a[:-1])
-            group, part = np.cumsum(new) - 1, np.cumsum(new | np.append(True, b[1:] != b[:-1])) - 1
+            new = np.append(True, first[1:] != first[:-1])
+            group, part = np.cumsum(new) - 1, np.cumsum(new | np.append(True, second[1:] != second[:-1])) - 1
             after = rare & (kind & _FOLLOWED > 0)
-            totals = []
-            for model, weight in enumerate((np.ones(len(a)), kind & _TARGET)):
+            for model, weight in enumerate((np.ones(len(first)), kind & _TARGET)):
                 word = np.bincount(group, weight)[group]
-                word[~rare] = shared.value[1][model, b[~rare]]
+                word[~rare] = shared.value[1][model, second[~rare]]
                 loss = losses(model, np.bincount(part, weight)[part], word)
                 loss[after] += np.log(word[after] + PRIOR)
-                totals.append(np.bincount(of, loss))
-            found.append((number, np.zeros(len(number), np.int64), *totals))
-        columns = [pa.array(np.concatenate(x)) for x in zip(*found, strict=True)]
-        n = len(columns[0])
-        columns = [pa.concat_arrays([x, pa.array(y, x.type)]) for x, y in zip(columns, (row[ids], *[np.zeros(len(ids), x.type.to_pandas_dtype()) for x in columns[1:]]), strict=True)]
-        doc_id = pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(rows.column(0).to_numpy()[ids], pa.int64())])
-        return pa.RecordBatch.from_arrays([*columns, doc_id], ["row", "n", "background", "target", "doc_id"])
+                totals[model, token] = loss
+        n, given = np.zeros(len(row), np.int64), np.ones(len(row), bool)
+        n[ids], given[ids] = b[ids] >> 1, b[ids] & 1 == 0
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (row, n, *totals)] + [pa.array(a, mask=given)], ["row", "n", "background", "target", "doc_id"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Scores rows sorted by word or pair, all of one together."""
@@ -205,8 +203,10 @@ def score_documents(docs: DataFrame, targets: DataFrame) -> DataFrame:
         if held:
             yield score(pa.Table.from_batches(held))
 
-    dealt = marked.select("doc_id", "text", "row", "is_target").mapInArrow(read, "a long, b long, row long, kind long")
-    met = dealt.repartition("a").sortWithinPartitions("a", "b")
+    dealt = marked.select("doc_id", "text", "row", "is_target").mapInArrow(read, "a long, b long, row long")
+    # All places of a word or pair go to one task; rows of documents go anywhere, even if all are alike.
+    of_document = F.col("row").bitwiseAND(_SUMS | _ID) > 0
+    met = dealt.repartition(F.when(of_document, F.col("row")).otherwise(F.col("a"))).sortWithinPartitions("a", "b")
     parts = met.mapInArrow(meet, "row long, n long, background double, target double, doc_id long")
     summed = parts.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *[F.sum(c).alias(c) for c in ("n", "target", "background")])
     mean = {c: F.when(F.col("n") > 0, F.col(c) / F.col("n")) for c in ("target", "background")}

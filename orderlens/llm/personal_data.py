@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,21 +20,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.stored import stored
-from orderlens.llm.words import span_hashes, text_blocks, word_spans
+from orderlens.llm.words import letter_words, span_hashes
 from orderlens.operators.joins import join_small
 
 KINDS = ("email", "ip", "card", "phone")
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
-CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
+# What stands before and after the @ of an address.
+LOCAL = string.ascii_letters + string.digits + "._%+-"
+DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
+# Possessive, and tried at the first digit of a run only: no part of a long run is read twice.
+IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
+CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile("[0-9]")
-WORD = re.compile(r"[^\W\d_]{3,}")
 
 # Different texts needed as evidence, and the disclosure from which a word is marked.
 EVIDENCE = 2
 DISCLOSURE = 0.8
-_FILTER = 1 << 20
+# Pairs of entity and word that a task holds before it adds them up.
+_PAIRS = 1 << 20
 
 
 def _luhn(digits: str) -> bool:
@@ -41,9 +45,21 @@ def _luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(d - 9 if d > 9 else d for d in doubled)) % 10 == 0
 
 
+def _addresses(text: str) -> Iterator[tuple[int, int, int]]:
+    """Mail addresses from left to right, found at their @ and extended both ways."""
+    free, at = 0, text.find("@")
+    while at >= 0:
+        start = free + len(text[free:at].rstrip(LOCAL))
+        domain = DOMAIN.match(text, at + 1) if start < at else None
+        if domain:
+            yield start, 0, domain.end()
+        free = domain.end() if domain else at + 1
+        at = text.find("@", free)
+
+
 def base_spans(text: str) -> list[tuple[int, int, int]]:
     """``(start, kind, end)`` of addresses and numbers, sorted; matches that fail their check are dropped."""
-    found = [(m.start(), 0, m.end()) for m in EMAIL.finditer(text)] if "@" in text else []
+    found = list(_addresses(text))
     if DIGIT.search(text):
         found += [(m.start(), 1, m.end()) for m in IP.finditer(text) if all(len(x.lstrip("0")) < 4 and int(x) <= 255 for x in m[0].split("."))]
         for m in CARD.finditer(text):
@@ -56,24 +72,25 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def _number(text: str) -> int:
-    """The hash that :func:`_document_frequency` gives the same word."""
+    """A 64-bit hash that names an entity."""
     data = np.frombuffer(text.encode(), np.uint8)
     return int(span_hashes(data, np.array([0]), np.array([len(data)])).view(np.int64)[0]) if len(data) else 0
 
 
-def _terms(text: str, spans: list[tuple[int, int, int]]) -> tuple[list[tuple[int, int]], np.ndarray]:
-    """Places of all words outside the sorted spans, and their hashes."""
-    places, at, reach = [], 0, 0
-    for m in WORD.finditer(text):
-        while at < len(spans) and spans[at][0] < m.end():
-            reach = max(reach, spans[at][2])
-            at += 1
-        if m.start() >= reach:
-            places.append(m.span())
-    words = [text[a:b].lower().encode() for a, b in places]
-    ends = np.cumsum([len(w) for w in words], dtype=np.int64)
-    starts = np.append(np.int64(0), ends)[:-1]
-    return places, span_hashes(np.frombuffer(b"".join(words), np.uint8), starts, ends).view(np.int64)
+def _words_outside(column: pa.Array, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per text the hashes and places of all words outside addresses and numbers."""
+    for first, last, words, starts, ends, numbers in letter_words(column):
+        for row in range(last - first):
+            own = slice(numbers[row], numbers[row + 1])
+            word, start, end = words[own], starts[own], ends[own]
+            spans = base_spans(texts[first + row])
+            if spans and len(word):
+                # Spans are sorted by start; how far they reach up to each one never falls.
+                reach = np.maximum.accumulate([b for _, _, b in spans])
+                before = np.searchsorted([a for a, _, _ in spans], end) - 1
+                outside = (before < 0) | (reach[np.maximum(before, 0)] <= start)
+                word, start, end = word[outside], start[outside], end[outside]
+            yield word, start, end
 
 
 _FOUND = (
@@ -110,58 +127,64 @@ def _with_copies(docs: DataFrame, found: DataFrame) -> DataFrame:
     return join_small(keyed, stored(copied, "copied"), ["text_key"]).select("text", "text_key", F.coalesce("copies", F.lit(1)).alias("copies"))
 
 
-def _document_frequency(texts: DataFrame, terms: DataFrame) -> DataFrame:
-    """In how many distinct texts each term occurs, as a word by itself in any case of letters: ``term, n_docs``.
-
-    Each of several copies counts for its share.
-    A bitmap of fixed size lets the scan pass over nearly all other words.
-    """
-    places = terms.select(F.pmod("term", F.lit(_FILTER)).alias("p")).distinct().toArrow()["p"].to_numpy()
-    bitmap = np.zeros(_FILTER, bool)
-    bitmap[places] = True
-    shared = texts.sparkSession.sparkContext.broadcast(bitmap)
-    other = np.ones(256, bool)
-    other[[*range(ord("a"), ord("z") + 1), *range(128, 256)]] = False
+def _document_frequency(texts: DataFrame) -> DataFrame:
+    """In how many distinct texts each word occurs: ``term, n_docs``.  Each of several copies counts for its share."""
 
     def occur(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import pyarrow.compute as pc
-
         for batch in batches:
             share = 1 / batch.column(1).to_numpy()
-            for first, _, data, offsets in text_blocks(pc.utf8_lower(batch.column(0))):
-                starts, ends, rows = word_spans(data, offsets, other)
-                word = span_hashes(data, starts, ends).view(np.int64)
-                hit = np.flatnonzero(shared.value[word % _FILTER])
-                row = np.searchsorted(rows, hit, "right")
-                row, once = np.unique(np.stack([row, word[hit]]), axis=1) if len(hit) else np.zeros((2, 0), np.int64)
-                values, of = np.unique(once, return_inverse=True)
-                counts = np.bincount(of, share[first + row - 1], len(values))
+            for first, last, words, _, _, numbers in letter_words(batch.column(0)):
+                row = np.repeat(np.arange(last - first), np.diff(numbers))
+                order = np.lexsort((row, words))
+                words, row = words[order], row[order]
+                once = np.append(True, (words[1:] != words[:-1]) | (row[1:] != row[:-1]))[: len(words)]
+                values, of = np.unique(words[once], return_inverse=True)
+                counts = np.bincount(of, share[first + row[once]], len(values))
                 yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(counts)], ["term", "n"])
 
-    found = texts.select("text", "copies").mapInArrow(occur, "term long, n double").groupBy("term").agg(F.round(F.sum("n")).alias("n_docs"))
-    return found.join(terms, "term", "left_semi")
+    found = texts.select("text", "copies").mapInArrow(occur, "term long, n double")
+    return found.groupBy("term").agg(F.round(F.sum("n")).alias("n_docs"))
 
 
 def _together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many distinct texts ``(text, copies, entities)`` each entity and word occur together."""
+    """In how many distinct texts ``(text, copies, entities)`` each entity and word occur together.
+
+    However many entities and words a text has, at most about ``_PAIRS`` pairs are held at once.
+    """
+
+    def added(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        entity, term, n = (np.concatenate(x) for x in zip(*parts, strict=True))
+        order = np.lexsort((term, entity))
+        entity, term, n = entity[order], term[order], n[order]
+        new = np.flatnonzero(np.append(True, (entity[1:] != entity[:-1]) | (term[1:] != term[:-1])))
+        return pa.RecordBatch.from_arrays([pa.array(entity[new]), pa.array(term[new]), pa.array(np.add.reduceat(n, new))], ["entity", "term", "n"])
+
+    parts, held = [], 0
     for batch in batches:
-        pairs: dict[tuple[int, int], float] = {}
-        for text, copies, entities in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
-            terms = np.unique(_terms(text, base_spans(text))[1]).tolist()
-            for pair in ((e, t) for e in entities for t in terms):
-                pairs[pair] = pairs.get(pair, 0) + 1 / copies
-        columns = [pa.array([e for e, _ in pairs], pa.int64()), pa.array([t for _, t in pairs], pa.int64()), pa.array(pairs.values(), pa.float64())]
-        yield pa.RecordBatch.from_arrays(columns, ["entity", "term", "n"])
+        texts, copies, entities = (batch.column(i).to_pylist() for i in range(3))
+        for row, (word, _, _) in enumerate(_words_outside(batch.column(0), texts)):
+            terms = np.unique(word)
+            step = max(1, _PAIRS // max(len(terms), 1))
+            for at in range(0, len(entities[row]) if len(terms) else 0, step):
+                some = np.array(entities[row][at : at + step], np.int64)
+                n = len(some) * len(terms)
+                parts.append((np.repeat(some, len(terms)), np.tile(terms, len(some)), np.full(n, 1 / copies[row])))
+                held += n
+                if held >= _PAIRS:
+                    yield added(parts)
+                    parts, held = [], 0
+    if parts:
+        yield added(parts)
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every place of the chosen words in texts ``(text, text_key, terms)``."""
     place = pa.list_(pa.struct([("start", pa.int64()), ("rank", pa.int32()), ("end", pa.int64())]))
     for batch in batches:
-        found = []
-        for text, terms in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), strict=True):
-            places, words = _terms(text, base_spans(text))
-            found.append([{"start": places[i][0], "rank": len(KINDS), "end": places[i][1]} for i in np.flatnonzero(np.isin(words, terms))])
+        texts, terms, found = batch.column(0).to_pylist(), batch.column(2).to_pylist(), []
+        for row, (word, start, end) in enumerate(_words_outside(batch.column(0), texts)):
+            chosen = np.isin(word, terms[row])
+            found.append([{"start": a, "rank": len(KINDS), "end": b} for a, b in zip(start[chosen].tolist(), end[chosen].tolist(), strict=True)])
         yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(found, place)], ["text_key", "extra"])
 
 
@@ -178,7 +201,7 @@ def _all_spans(docs: DataFrame) -> DataFrame:
     joint = together.mapInArrow(_together, "entity long, term long, n double").groupBy("entity", "term")
     joint = stored(joint.agg(F.round(F.sum("n")).alias("n_joint")).where(F.col("n_joint") >= EVIDENCE), "joint")
     n = F.lit(float(max(found.select("text_key").distinct().count(), 2)))
-    known = joint.join(_document_frequency(texts, joint.select("term").distinct()), "term")
+    known = joint.join(_document_frequency(texts), "term")
     known = known.join(held.select("entity", "n_entity").distinct(), "entity")
     information = F.log(n * F.col("n_joint") / (F.col("n_entity") * F.greatest("n_docs", "n_joint")))
     disclosure = information / F.greatest(F.log(n / F.col("n_entity")), F.lit(1e-9))
@@ -203,16 +226,21 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def sanitise(docs: DataFrame) -> DataFrame:
-    """``docs`` with entities generalised to their kind, as ``<email>``, and revealing words removed."""
-    spans = _all_spans(docs).where(F.size("base") > 0).select(
-        F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), F.concat("base", F.coalesce("extra", F.array().cast("array<struct<start: long, rank: int, end: long>>"))).alias("_spans")
-    )
-    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.md5("text") == F.col("_key"))
-    joined = docs.join(spans.distinct(), same, "left")
+    """``docs`` with entities generalised to their kind, as ``<email>``, and revealing words removed.
+
+    Null and empty texts stay as they are, and so do all other columns whatever their names.
+    Repeated rows are changed alike.
+    """
+    kind = "array<struct<start: long, rank: int, end: long>>"
+    found = _all_spans(docs).where(F.size("base") > 0)
+    spans = found.select(F.col("doc_id").alias("_doc"), "text_key", F.concat("base", F.coalesce("extra", F.array().cast(kind))).alias("_spans")).distinct()
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
+    text = F.col("_row.text")
+    joined = rows.join(spans, F.col("_row.doc_id").eqNullSafe(F.col("_doc")) & (F.md5(text) == F.col("text_key")), "left")
     marks = F.array(*[F.lit(f"<{k}>") for k in KINDS], F.lit(""))
     # From the last span to the first, so that earlier places stay right; of overlapping spans the later goes.
     ordered = F.reverse(F.array_sort("_spans"))
-    start = F.struct(F.col("text").alias("text"), F.length("text").cast("long").alias("limit"))
+    start = F.struct(text.alias("text"), F.length(text).cast("long").alias("limit"))
     cut = F.aggregate(
         ordered,
         start,
@@ -225,5 +253,5 @@ def sanitise(docs: DataFrame) -> DataFrame:
             x["start"].alias("limit"),
         ),
     )
-    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(cut["text"])
-    return joined.withColumn("text", text).select(*[F.col(f"`{c}`") for c in docs.columns])
+    clean = F.when(F.col("_spans").isNull(), text).otherwise(cut["text"])
+    return joined.select(*[clean.alias(c) if c == "text" else F.col(f"_row.`{c}`") for c in docs.columns])

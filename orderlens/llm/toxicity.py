@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.llm.stored import stored
-from orderlens.llm.words import text_blocks, word_spans
+from orderlens.llm.words import code_points, text_blocks, word_spans
 
 # The model is fitted on at most this many labelled documents, with at most so many terms.
 LABELLED = 12_000
@@ -54,19 +54,6 @@ _QUOTES = np.isin(np.arange(1 << 16), [ord(c) for c in '"«»„“”'])
 ABUSIVE, ORDINARY, NAMED = 0, 1, 2
 
 
-def code_points(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The characters of UTF-8 bytes and every row's first character; those beyond the basic plane become 0xFFFF."""
-    starts = np.flatnonzero((data & 0xC0) != 0x80)
-    lead = data[starts].astype(np.uint32)
-    out = lead.copy()
-    padded = np.append(data, np.zeros(3, np.uint8)).astype(np.uint32)
-    two, three = np.flatnonzero((lead >= 0xC0) & (lead < 0xE0)), np.flatnonzero((lead >= 0xE0) & (lead < 0xF0))
-    out[two] = (lead[two] & 0x1F) << 6 | padded[starts[two] + 1] & 0x3F
-    out[three] = (lead[three] & 0x0F) << 12 | (padded[starts[three] + 1] & 0x3F) << 6 | padded[starts[three] + 2] & 0x3F
-    out[lead >= 0xF0] = 0xFFFF
-    return out.astype(np.uint16), np.searchsorted(starts, offsets)
-
-
 def split_words(points: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Folded characters, the start and end of every word, and each row's first word number."""
     folded = _FOLD[points]

@@ -41,6 +41,19 @@ def text_blocks(
         first = last
 
 
+def code_points(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of UTF-8 bytes and every row's first character; those beyond the basic plane become 0xFFFF."""
+    starts = np.flatnonzero((data & 0xC0) != 0x80)
+    lead = data[starts].astype(np.uint32)
+    out = lead.copy()
+    padded = np.append(data, np.zeros(3, np.uint8)).astype(np.uint32)
+    two, three = np.flatnonzero((lead >= 0xC0) & (lead < 0xE0)), np.flatnonzero((lead >= 0xE0) & (lead < 0xF0))
+    out[two] = (lead[two] & 0x1F) << 6 | padded[starts[two] + 1] & 0x3F
+    out[three] = (lead[three] & 0x0F) << 12 | (padded[starts[three] + 1] & 0x3F) << 6 | padded[starts[three] + 2] & 0x3F
+    out[lead >= 0xF0] = 0xFFFF
+    return out.astype(np.uint16), np.searchsorted(starts, offsets)
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray = WHITE_SPACE):
     """Start and end byte of every maximal run without separators, and each row's first word number."""
     inside = np.zeros(len(data) + 2, bool)
@@ -81,3 +94,26 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     np.multiply(_BYTE_CODES[data], _FORWARD[: len(data)], out=running[1:])
     np.cumsum(running, out=running)
     return mix((running[ends] - running[starts]) * _BACKWARD[starts])
+
+
+# Lower-case letters of the basic plane, and numbers that are no decimal digits; 0 separates words.
+_LETTERS = np.array([ord(c.lower()[0]) if (c := chr(i)).isalnum() and not c.isdecimal() else 0 for i in range(1 << 16)], np.uint16)
+_NO_LETTER = np.arange(1 << 16) == 0
+
+
+def letter_words(column: pa.Array, least: int = 3) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Words of at least ``least`` letters, in any case, of consecutive rows ``first`` to ``last`` (exclusive).
+
+    Yields with each block the words' hashes, their first and last places (exclusive) in code
+    points of their row, and each row's first word number.
+    """
+    for first, last, data, offsets in text_blocks(column):
+        points, rows = code_points(data, offsets)
+        folded = _LETTERS[points]
+        starts, ends, _ = word_spans(folded, rows, _NO_LETTER)
+        long = ends - starts >= least
+        starts, ends = starts[long], ends[long]
+        numbers = np.searchsorted(starts, rows)
+        begins = np.repeat(rows[:-1], np.diff(numbers))
+        hashes = span_hashes(np.ascontiguousarray(folded).view(np.uint8), 2 * starts, 2 * ends).view(np.int64)
+        yield first, last, hashes, starts - begins, ends - begins, numbers
