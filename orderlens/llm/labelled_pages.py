@@ -5,6 +5,8 @@ so do all elements in it, down to one with the attribute ``rest``.  ``$w``, ``$s
 ``$p`` stand for a word, a sentence and a paragraph of filler.
 """
 
+import re
+
 PAGES = (
     "<html><body><nav><ul><li><a>$w</a><li><a>$w</a><li><a>$w</a></ul></nav><div class='ad'>$s</div>"
     "<article main><h1>$s</h1><p>$p</p><p>$p</p><p>$s</p></article><footer>$s</footer></body></html>",
@@ -32,4 +34,24 @@ PAGES = (
     "<html><body><div class='header'><p>$s</p><p>$s</p></div><div class='wrapper'><div class='sidebar'><p>$p</p><p>$s</p></div>"
     "<div class='article' main><p>$s</p><p>$s</p><p>$p</p><div class='comment' rest><p>$p</p><p>$s</p><p>$p</p></div></div></div>"
     "<div class='notice'><p>$s</p><p>$p</p></div><div class='footer'><p>$s</p></div></body></html>",
+    "<h1 main>$s</h1><p main>$p</p><p main>$p</p>",
+    "<body><nav><a>$w</a></nav><h1 main>$s</h1><p main>$p</p><p main>$s</p><p main>$p</p><footer>$s</footer><footer><p>$s</p></footer></body>",
 )
+
+
+def varied_pages() -> list[str]:
+    """The labelled pages, and each with its article in an unnamed ``div`` or ``section`` and paragraphs in ``div``.
+
+    What surrounds an article keeps its tags and names, as it does on pages whose authors gave
+    the article none.
+    """
+    out = []
+    for page in PAGES:
+        out.append(page)
+        for tag in ("div", "section"):
+            bare = re.sub(r"<(?:article|main|div)(?: class='[^']*')? main>", f"<{tag} main>", page)
+            bare = bare.replace("</article>", f"</{tag}>").replace("</main>", f"</{tag}>")
+            out.append(bare)
+            if bare.count("<p>") == bare.count("</p>"):
+                out.append(bare.replace("<p>", "<div>").replace("</p>", "</div>"))
+    return out

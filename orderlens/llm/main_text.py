@@ -2,7 +2,8 @@
 
 Every block element and every run of text in it is a node that is either part of the
 article or not.  The potential between parent and child depends on the child's tag, class
-and id words, and a text's share of links speaks for one state.  Messages passed up
+and id words.  A text speaks for one state by its share of links, its length and whether it
+ends like a sentence, so articles are found in unnamed elements too.  Messages passed up
 and down the tree give each node's exact marginal.  Both kinds of potentials are counted
 on the labelled pages of :mod:`orderlens.llm.labelled_pages`.
 """
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect
 from collections import Counter
 from collections.abc import Iterator
 from functools import cache
@@ -19,7 +21,7 @@ from html.parser import HTMLParser
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from orderlens.llm.labelled_pages import PAGES
+from orderlens.llm.labelled_pages import varied_pages
 
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span "
@@ -37,6 +39,9 @@ CLOSES = {
     "th": ({"td", "th"}, {"tr", "table"}),
 }
 WORDS = re.compile("[a-z]+")
+# Where classes of text lengths begin, and what sentences end with.
+LENGTHS = (25, 80, 250)
+ENDINGS = frozenset(".!?…:;\"'”»)。")
 ODD = 0.2
 
 
@@ -64,7 +69,8 @@ class PageTree(HTMLParser):
         text = " ".join("".join(self.run).split())
         if text:
             share = round(4 * min(1, self.linked / len(text)))
-            self._add([f"links {share}"], text, self.labels[self.open[-1][1]])
+            look = f"length {bisect(LENGTHS, len(text))} sentence {text[-1] in ENDINGS}"
+            self._add([f"links {share}", look], text, self.labels[self.open[-1][1]])
         self.run, self.linked, self.in_link = [], 0, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -90,7 +96,8 @@ class PageTree(HTMLParser):
         given = dict(attrs)
         words = WORDS.findall(f"{given.get('class') or ''} {given.get('id') or ''} {given.get('role') or ''}".lower())
         label = (self.labels[self.open[-1][1]] or "main" in given) and "rest" not in given
-        self.open.append((tag, self._add([f"tag {tag}", *(f"named {w.removesuffix('s')}" for w in words)], None, label)))
+        names = [f"named {w.removesuffix('s')}" for w in words] or [f"unnamed {tag}"]
+        self.open.append((tag, self._add([f"tag {tag}", *names], None, label)))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
@@ -134,7 +141,7 @@ def trained() -> tuple[dict[str, float], dict[bool, float], dict[bool, dict[str,
     fill = {"$w": "Lorem", "$s": "Lorem ipsum dolor sit amet, consectetur elit.", "$p": "Lorem ipsum dolor sit amet, consectetur elit. " * 6}
     n: Counter = Counter()
     seen: dict[tuple, Counter] = {(kind, label): Counter() for kind in (None, True, False) for label in (True, False)}
-    for page in PAGES:
+    for page in varied_pages():
         for mark, text in fill.items():
             page = page.replace(mark, text)
         tree = PageTree(page)
