@@ -680,3 +680,13 @@ def export_files_to_star(spark: SparkSession, source_dir: str) -> DataFrame:
         read_table(spark, source_dir, "order_csv_records"),
         read_table(spark, source_dir, "landing_files"),
     )
+
+
+def category_return_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late share and mean margin per product category and market."""
+    return analysis.category_return_risk(_star(spark, source_dir))
+
+
+def order_basket_size(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines and units per order by customer segment and month."""
+    return analysis.order_basket_size(_star(spark, source_dir))

@@ -30,6 +30,12 @@ def drop_keyless_rows(df: DataFrame, key: str = "order_id") -> DataFrame:
     return df.where(F.col(key).isNotNull() & (F.col(key) != ""))
 
 
+def missing_as_null(df: DataFrame, texts: Iterable[str], columns: Iterable[str] = RAW_COLUMNS) -> DataFrame:
+    """Null in place of every field that is exactly one of ``texts``, which a loader wrote for missing values."""
+    texts = list(texts)
+    return df.withColumns({c: F.when(~F.col(c).isin(texts), F.col(c)) for c in columns}) if texts else df
+
+
 def typing_expressions() -> dict[str, Column]:
     """Clean column name -> typed expression over the raw columns."""
     out: dict[str, Column] = {}

@@ -15,7 +15,8 @@ from pyspark.sql.types import DecimalType
 
 from orderlens.functions.rounding import rounded_ratio
 from orderlens.operators.joins import join_small
-from orderlens.plans.gold import Star
+from orderlens.operators.star import star_slice
+from orderlens.plans.gold import SPEC, Star
 
 WHOLE = DecimalType(21, 0)
 PCT = DecimalType(10, 1)
@@ -324,3 +325,27 @@ def discount_margin_bands(star: Star, edges=DISCOUNT_BAND_EDGES) -> DataFrame:
     )
     return agg.select(F.when(F.col("band").isNotNull(), label).alias("discount_band"), "band", "lines", "sales",
                       "mean_margin").orderBy(F.col("band").asc_nulls_last())
+
+
+def category_return_risk(star: Star) -> DataFrame:
+    """Late share and mean margin per category and market, beside the category's late share in all other markets."""
+    lines = star_slice(star.fact_sales, star.dims, SPEC, ["category_name", "market"], how="inner")
+    groups = lines.groupBy("category_name", "market").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if("is_late").alias("_late"), (F.sum("profit_margin").cast("double") / F.count("profit_margin")).alias("avg_margin")
+    )
+    whole = Window.partitionBy("category_name")  # one row per market
+    others, late = F.sum("lines").over(whole) - F.col("lines"), F.sum("_late").over(whole) - F.col("_late")
+    return groups.select(
+        "category_name", "market", "lines", (F.col("_late") / F.col("lines")).alias("late_share"),
+        F.when(others > 0, late / others).alias("late_share_elsewhere"), "avg_margin",
+    )
+
+
+def order_basket_size(star: Star) -> DataFrame:
+    """Orders, lines and units per customer segment and month, and lines and units per order."""
+    lines = star_slice(star.fact_sales, star.dims, SPEC, ["customer_segment"], how="inner").where("order_id is not null")
+    year, month = F.floor(F.col("date_key") / 10000).cast("int"), (F.floor(F.col("date_key") / 100) % 100).cast("int")
+    groups = lines.groupBy("customer_segment", year.alias("year"), month.alias("month")).agg(
+        F.count_distinct("order_id").alias("orders"), F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("decimal(28,8)").alias("units")
+    )
+    return groups.withColumns({"lines_per_order": F.col("lines") / F.col("orders"), "units_per_order": F.col("units").cast("double") / F.col("orders")})

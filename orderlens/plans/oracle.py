@@ -640,7 +640,25 @@ SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_order_date) - 1) // (count(*)
   CAST(1 + 5 * (rank() OVER (ORDER BY total_sales) - 1) // (count(*) OVER ()) AS INTEGER) AS value_score
 FROM c"""
 
+CATEGORY_RETURN_RISK_SQL = "WITH " + STAR_CTE + """,
+l AS (SELECT p.category_name AS c, g.market AS m, f.is_late, f.profit_margin FROM fact_sales f
+  JOIN dim_products p ON f.product_key = p.product_key JOIN dim_geography g ON f.geo_key = g.geo_key),
+k AS (SELECT c, m, count(*) AS lines, count(*) FILTER (WHERE is_late) AS late, CAST(sum(profit_margin) AS DOUBLE) / nullif(count(profit_margin), 0) AS margin FROM l GROUP BY c, m)
+SELECT c AS category_name, m AS market, lines, late / lines AS late_share,
+  (SELECT sum(o.late) / nullif(sum(o.lines), 0) FROM k o WHERE o.c IS NOT DISTINCT FROM k.c AND o.m IS DISTINCT FROM k.m) AS late_share_elsewhere,
+  margin AS avg_margin
+FROM k"""
+
+ORDER_BASKET_SIZE_SQL = "WITH " + STAR_CTE + """
+SELECT c.customer_segment, d.year, d.month, count(DISTINCT f.order_id) AS orders, count(*) AS lines,
+  CAST(sum(f.quantity) AS DECIMAL(28,8)) AS units, count(*) / count(DISTINCT f.order_id) AS lines_per_order,
+  CAST(sum(f.quantity) AS DOUBLE) / count(DISTINCT f.order_id) AS units_per_order
+FROM fact_sales f JOIN dim_customers c ON f.customer_key = c.customer_key JOIN dim_date d ON f.date_key = d.date_key
+WHERE f.order_id IS NOT NULL GROUP BY c.customer_segment, d.year, d.month"""
+
 ORACLE_SQL: dict[str, str] = {
+    "category_return_risk": CATEGORY_RETURN_RISK_SQL,
+    "order_basket_size": ORDER_BASKET_SIZE_SQL,
     "sla_calibration": PROMISE_CALIBRATION_SQL,
     "customer_value_scores": CUSTOMER_VALUE_SCORES_SQL,
     "time_measures_by": TIME_MEASURES_BY_SQL,

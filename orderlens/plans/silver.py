@@ -43,9 +43,9 @@ def shape_silver(winners: DataFrame, on_error: str = "null", keep: Sequence[str]
     return derived.select(*SILVER_COLUMNS, *keep)
 
 
-def silver_orders(raw: DataFrame, order: str = "text", on_error: str = "null") -> DataFrame:
-    """Clean order lines from landed raw rows (lazy)."""
-    return shape_silver(winning_rows(raw, order), on_error)
+def silver_orders(raw: DataFrame, order: str = "text", on_error: str = "null", missing: Sequence[str] = ()) -> DataFrame:
+    """Clean order lines from landed raw rows (lazy); fields that are one of the texts ``missing`` count as null."""
+    return shape_silver(winning_rows(clean.missing_as_null(raw, missing), order), on_error)
 
 
 def silver_typing_rejects(raw: DataFrame) -> DataFrame:

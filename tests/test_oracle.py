@@ -81,6 +81,8 @@ JOB_OF = {
     "bought_together": jobs.bought_together,
     "sla_calibration": jobs.promise_calibration,
     "customer_value_scores": jobs.customer_value_scores,
+    "category_return_risk": jobs.category_return_risk,
+    "order_basket_size": jobs.order_basket_size,
 }
 
 
@@ -98,6 +100,7 @@ ODD_SAMPLE = [
     "top_products", "segment_value", "primary_key_check", "orphan_key_check", "delivery_page",
     "time_measures_by", "user_defined_measures", "bought_together",
     "sla_calibration", "customer_value_scores",
+    "category_return_risk", "order_basket_size",
 ]
 
 
