@@ -331,7 +331,7 @@ def category_return_risk(star: Star) -> DataFrame:
     """Late share and mean margin per category and market, beside the category's late share in all other markets."""
     lines = star_slice(star.fact_sales, star.dims, SPEC, ["category_name", "market"], how="inner")
     groups = lines.groupBy("category_name", "market").agg(
-        F.count(F.lit(1)).alias("lines"), F.count_if("is_late").alias("_late"), (F.sum("profit_margin").cast("double") / F.count("profit_margin")).alias("avg_margin")
+        F.count(F.lit(1)).alias("lines"), F.count_if("is_late").alias("_late"), F.try_divide(F.sum("profit_margin").cast("double"), F.count("profit_margin")).alias("avg_margin")
     )
     whole = Window.partitionBy("category_name")  # one row per market
     others, late = F.sum("lines").over(whole) - F.col("lines"), F.sum("_late").over(whole) - F.col("_late")
