@@ -102,7 +102,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, n: int = N_GRAM) -
 
 
 def remove_documents(docs: DataFrame, benchmark: DataFrame, n: int = N_GRAM) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark window; all other rows unchanged."""
+    """``docs`` without the documents that hold a benchmark window; all other rows unchanged.
+
+    Rows count as one document when both id and text agree, so of rows that share an id only
+    those with a window go.  Null and empty texts stay, and without any window all rows do.
+    """
     hit = stored(find_contamination(docs, benchmark, n).where("contaminated").select("doc_id", "_text").distinct(), "hits")
     if fits_broadcast(hit):
         hit = F.broadcast(hit)
@@ -113,22 +117,18 @@ def remove_documents(docs: DataFrame, benchmark: DataFrame, n: int = N_GRAM) ->
 def remove_spans(docs: DataFrame, benchmark: DataFrame, n: int = N_GRAM) -> DataFrame:
     """``docs`` with every word of a benchmark window taken out of its text, with the characters before it.
 
-    Rows without a hit are unchanged.
+    Rows without a hit are unchanged, null texts included.  Other columns may have any name.
     """
     hit = stored(
-        find_contamination(docs, benchmark, n)
-        .where("contaminated")
-        .select(F.col("doc_id").alias("_doc"), F.col("_text").alias("_key"), "hit_words")
-        .distinct(),
-        "spans",
-    )
-    joined = docs.withColumn("_content", F.xxhash64("text")).join(
-        hit, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_content") == F.col("_key")), "left"
+        find_contamination(docs, benchmark, n).where("contaminated").select("doc_id", "_text", "hit_words").distinct(), "spans"
     )
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    text = F.col("row.text")
+    joined = rows.join(hit, F.col("row.doc_id").eqNullSafe(hit["doc_id"]) & (F.xxhash64(text) == hit["_text"]), "left")
     word = WORD.removesuffix("+")
     other = word.replace("[^", "[")
-    pieces = F.regexp_extract_all("text", F.lit(f"{other}*{word}+"), F.lit(0))
-    rest = F.regexp_extract("text", f"{other}*\\z", 0)
+    pieces = F.regexp_extract_all(text, F.lit(f"{other}*{word}+"), F.lit(0))
+    rest = F.regexp_extract(text, f"{other}*\\z", 0)
     kept = F.filter(pieces, lambda _, i: ~F.array_contains("hit_words", i))
-    clean = F.when(F.col("hit_words").isNull(), F.col("text")).otherwise(F.concat(F.array_join(kept, ""), rest))
-    return joined.withColumn("text", clean).select(*[F.col(f"`{c}`") for c in docs.columns])
+    clean = F.when(F.col("hit_words").isNull(), text).otherwise(F.concat(F.array_join(kept, ""), rest))
+    return joined.select(*[(clean if c == "text" else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])

@@ -76,17 +76,16 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row per distinct text, all columns unchanged.
 
     The row with the largest ``doc_id`` stays; of repeated rows with that id, one.
-    A null text stays null where it wins.
+    Null and empty texts count as one text, and a null stays null where it wins.  Columns
+    may have any name and any type that Spark can order; an empty table stays empty.
     """
-    content = F.coalesce("text", F.lit(""))
-    others = [c for c in docs.columns if c != "text"]
-    values = F.struct("doc_id", *[F.col(f"`{c}`") for c in others if c != "doc_id"], F.col("text").isNull().alias("_null"))
+    values = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("values")
     salted = docs.select(
-        content.alias("_content"),
-        F.pmod(F.spark_partition_id(), F.lit(SALTS)).alias("_salt"),
-        values.alias("_row"),
+        F.coalesce("text", F.lit("")).alias("content"),
+        F.pmod(F.spark_partition_id(), F.lit(SALTS)).alias("salt"),
+        F.struct("doc_id", values, F.col("text").isNull().alias("no_text")).alias("row"),
     )
-    by_salt = salted.groupBy("_content", "_salt").agg(F.max("_row").alias("_row"))
-    winners = by_salt.groupBy("_content").agg(F.max("_row").alias("_row"))
-    text = F.when(~F.col("_row._null"), F.col("_content"))
-    return winners.select(*[text.alias(c) if c == "text" else F.col(f"_row.`{c}`").alias(c) for c in docs.columns])
+    by_salt = salted.groupBy("content", "salt").agg(F.max("row").alias("row"))
+    winners = by_salt.groupBy("content").agg(F.max("row").alias("row"))
+    text = F.when(~F.col("row.no_text"), F.col("content"))
+    return winners.select(*[(text if c == "text" else F.col(f"row.values.`{c}`")).alias(c) for c in docs.columns])

@@ -377,7 +377,22 @@ def near_duplicates(docs: DataFrame, n_words: int = 2) -> DataFrame:
 
 
 def keep_one_each(docs: DataFrame, n_words: int = 2) -> DataFrame:
-    """``docs`` with only the smallest ``doc_id`` of every near-duplicate component; other columns unchanged."""
-    dropped = stored(near_duplicates(docs, n_words).where("not kept").select("doc_id").distinct(), "dropped")
+    """``docs`` with one document of every near-duplicate component: that with the smallest ``doc_id``.
+
+    Id and text together tell documents apart, so an id that stands on different texts drops
+    only those that are copies, and a document without an id goes if any other of its
+    component has one.  Rows repeated whole stay or go together.  Texts without words stay.
+    All columns are unchanged and may have any name; an empty table stays empty.
+    """
+    node = F.xxhash64("doc_id", "text")
+    found = near_duplicates(docs.select(node.alias("doc_id"), "text"), n_words)
+    copies = stored(found.where("not kept").select(F.col("doc_id").alias("node"), "component_id").distinct(), "copies")
+    firsts = copies.select(F.col("component_id").alias("node"), "component_id").distinct()
+    members = copies.unionByName(firsts)
+    side = F.broadcast(members) if fits_broadcast(copies, BROADCAST_ROWS) else members
+    named = stored(docs.select(node.alias("node"), "doc_id").join(side, "node"), "members")
+    best = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "node")).alias("best")
+    stay = named.groupBy("component_id").agg(best).select("best.node")
+    dropped = stored(named.select("node").distinct().join(stay, "node", "left_anti"), "dropped")
     side = F.broadcast(dropped) if fits_broadcast(dropped, BROADCAST_ROWS) else dropped
-    return docs.join(side, "doc_id", "left_anti")
+    return docs.join(side, F.xxhash64(docs["doc_id"], docs["text"]) == dropped["node"], "left_anti")

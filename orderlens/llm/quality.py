@@ -161,7 +161,11 @@ def rate(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_accepted(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the classifier accepts, with their columns unchanged."""
+    """The documents that the classifier accepts, with their columns unchanged.
+
+    Null and empty texts score the mean label of the sample and stay or go by that.  Repeated
+    rows share a decision, columns may have any name, and an empty table stays empty.
+    """
     texts = docs.withColumn("_all", F.struct(*[F.col(f"`{c}`") for c in docs.columns])).select("_all", "text")
     scored = score_documents(texts, train(docs, labels)).where(F.col("quality_score") >= ACCEPTED)
     return scored.select("_all.*")
