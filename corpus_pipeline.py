@@ -3,7 +3,10 @@
 ``run(spark, folder)`` reads ``documents``, ``labels`` and ``benchmark`` from the
 folder.  Each stage works on all rows that the one before kept: low-quality documents,
 exact copies, near copies and documents with benchmark passages go, and the rest is
-packed.  Stages between the first and the last return the columns of ``documents``.
+packed.  All stages but the last return the columns of ``documents``.
+
+Every stage takes null and empty texts, repeated rows and ids, rows without an id, further
+columns of any name, and empty tables; what becomes of them is said at each stage.
 """
 
 from __future__ import annotations
@@ -16,27 +19,30 @@ from orderlens.llm.stored import stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts; those without words are scored as the average label."""
     return quality.keep_accepted(docs, table(spark, sf_dir, "labels"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document per distinct text."""
+    """One document per distinct text, that with the largest id; null and empty texts are one text."""
     return exact_dedup.drop_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document per group of texts that share most of their five-word passages."""
+    """One document, that with the smallest id, per group of texts that share most of their five-word passages.
+
+    A text without words belongs to no group and stays.
+    """
     return near_dedup.keep_one_each(docs, n_words=5)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without any benchmark passage."""
+    """Documents without any benchmark passage; those without words have none and stay."""
     return decontaminate.remove_documents(docs, table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of all remaining documents in training sequences."""
+    """Pieces of all remaining documents in training sequences; an empty text is its end token alone."""
     return packing.pack_documents(docs)
 
 
