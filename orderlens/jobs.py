@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.typing import to_date_mdy, to_decimal
-from orderlens.operators import baskets, clean, measures, periods, profile, promises, quality
+from orderlens.operators import baskets, clean, conflicts, measures, periods, profile, promises, quality
 from orderlens.operators.ranking import rank_scores
 from orderlens.operators.star import star_slice
-from orderlens.plans import analysis, forecast, history, layers, pages
+from orderlens.plans import analysis, forecast, history, lateness, layers, pages, pricing
 from orderlens.plans import silver as silver_plan
 from orderlens.plans.gold import PRIMARY_KEYS, SPEC, Star, dim_customers as build_dim_customers
 from orderlens.plans.gold import dim_date as build_dim_date
@@ -36,6 +36,18 @@ KEY_MEASURE_COLUMNS = ("sales", "order_item_total", "order_profit_per_order", "o
 FORECAST_FROM = dt.date(2017, 8, 1)
 
 
+# What each id should determine in the clean lines.
+FIXED_ATTRIBUTES = {
+    "order_id": [
+        "customer_id", "order_date", "shipping_mode", "order_status", "market", "order_region", "order_country", "order_city"
+    ],
+    "customer_id": ["customer_segment"],
+    "product_id": ["product_name", "category_name", "department_name"],
+    "category_id": ["category_name"],
+    "order_region": ["market"],
+}
+
+
 def order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """The landed order lines of ``source_dir``."""
     return read_table(spark, source_dir, "order_lines")
@@ -690,3 +702,29 @@ def category_return_risk(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_basket_size(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines and units per order by customer segment and month."""
     return analysis.order_basket_size(_star(spark, source_dir))
+
+
+def lateness_definitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the four signals of a late line agree, per shipping mode."""
+    return lateness.lateness_definitions(_clean(spark, source_dir))
+
+
+def late_share_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why the late share changed from 2016 to 2017, per shipping mode and region."""
+    years = [(dt.date(y, 1, 1), dt.date(y, 12, 31)) for y in (2016, 2017)]
+    return lateness.late_share_drivers(_clean(spark, source_dir), *years)
+
+
+def structural_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Regions and countries that are late more often than their shipping modes explain."""
+    return lateness.structural_lateness(_clean(spark, source_dir))
+
+
+def segment_price_response(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many more units each customer segment buys of a discounted product."""
+    return pricing.segment_price_response(_clean(spark, source_dir))
+
+
+def attribute_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, customers, products, categories and regions whose attributes disagree between clean lines."""
+    return conflicts.attribute_conflicts(_clean(spark, source_dir), FIXED_ATTRIBUTES)

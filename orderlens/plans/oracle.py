@@ -656,7 +656,73 @@ SELECT c.customer_segment, d.year, d.month, count(DISTINCT f.order_id) AS orders
 FROM fact_sales f JOIN dim_customers c ON f.customer_key = c.customer_key JOIN dim_date d ON f.date_key = d.date_key
 WHERE f.order_id IS NOT NULL GROUP BY c.customer_segment, d.year, d.month"""
 
+LATENESS_DEFINITIONS_SQL = "WITH " + SILVER_CTE + """,
+l AS (SELECT *, CASE WHEN shipping_date IS NOT NULL THEN delivery_days > days_ship_sched END AS late_by_dates FROM silver),
+g AS (SELECT shipping_mode, is_late, late_delivery_risk, delivery_status, late_by_dates, count(*) AS lines,
+  count(DISTINCT order_id) AS orders FROM l GROUP BY ALL)
+SELECT g.*, g.lines / (SELECT count(*) FROM l WHERE l.shipping_mode IS NOT DISTINCT FROM g.shipping_mode) AS mode_share FROM g"""
+
+LATE_SHARE_DRIVERS_SQL = "WITH " + SILVER_CTE + """,
+l AS (SELECT shipping_mode AS m, order_region AS r, year(order_date) AS y, is_late FROM silver WHERE year(order_date) IN (2016, 2017)),
+t AS (SELECT count(*) FILTER (WHERE y = 2016) AS n0, count(*) FILTER (WHERE y = 2017) AS n1,
+  avg(is_late::INT) FILTER (WHERE y = 2016) AS s0, avg(is_late::INT) FILTER (WHERE y = 2017) AS s1 FROM l),
+g AS (SELECT m, r, count(*) FILTER (WHERE y = 2016) AS a, count(*) FILTER (WHERE y = 2017) AS b,
+  avg(is_late::INT) FILTER (WHERE y = 2016) AS x, avg(is_late::INT) FILTER (WHERE y = 2017) AS z FROM l GROUP BY m, r)
+SELECT m AS shipping_mode, r AS order_region, a AS lines_before, b AS lines_after, x AS late_share_before, z AS late_share_after,
+  (coalesce(z, x) - coalesce(x, z)) * (a / nullif(n0, 0) + b / nullif(n1, 0)) / 2 AS performance_effect,
+  (b / nullif(n1, 0) - a / nullif(n0, 0)) * ((coalesce(z, x) + coalesce(x, z)) / 2 - (s0 + s1) / 2) AS mix_effect
+FROM g, t"""
+
+STRUCTURAL_LATENESS_SQL = "WITH " + SILVER_CTE + """,
+s AS (SELECT *, avg(is_late::INT) OVER (PARTITION BY shipping_mode) AS share, date_trunc('quarter', order_date) AS q FROM silver),
+l AS (SELECT order_region AS r, order_country AS c, false AS t, order_id, is_late, share, q FROM s
+  UNION ALL SELECT order_region, NULL, true, order_id, is_late, share, q FROM s),
+w AS (SELECT r, c, t, q, count(*) FILTER (WHERE is_late) - sum(share) > 0.000001 AS worse FROM l GROUP BY r, c, t, q),
+k AS (SELECT r, c, t, count(*) AS quarters, count(*) FILTER (WHERE worse) AS worse_quarters FROM w GROUP BY r, c, t),
+g AS (SELECT r, c, t, count(DISTINCT order_id) AS orders, count(*) AS lines, count(*) FILTER (WHERE is_late) AS late, sum(share) AS expected
+  FROM l GROUP BY r, c, t)
+SELECT g.r AS order_region, g.c AS order_country, g.t AS is_total, orders, lines, late AS late_lines, expected AS expected_late_lines,
+  late / nullif(expected, 0) AS late_ratio, quarters, worse_quarters
+FROM g JOIN k ON g.r IS NOT DISTINCT FROM k.r AND g.c IS NOT DISTINCT FROM k.c AND g.t = k.t"""
+
+SEGMENT_PRICE_RESPONSE_SQL = "WITH " + SILVER_CTE + """,
+l AS (SELECT customer_segment AS s, product_id AS p, CAST(discount AS DOUBLE) / CAST(sales AS DOUBLE) AS x, CAST(quantity AS DOUBLE) AS y
+  FROM silver WHERE product_id IS NOT NULL AND quantity IS NOT NULL AND discount IS NOT NULL AND sales > 0),
+d AS (SELECT s, p, CASE WHEN min(x) OVER k = max(x) OVER k THEN 0 ELSE x - avg(x) OVER k END AS dx, y - avg(y) OVER k AS dy
+  FROM l WINDOW k AS (PARTITION BY s, p)),
+b AS (SELECT s, count(*) AS n, count(DISTINCT p) AS products, sum(dx * dy) / nullif(sum(dx * dx), 0) AS response, sum(dx * dx) AS xx
+  FROM d GROUP BY s),
+e AS (SELECT d.s, sum((dy - response * dx) ** 2) AS left_over FROM d JOIN b ON d.s IS NOT DISTINCT FROM b.s GROUP BY d.s)
+SELECT b.s AS customer_segment, n AS lines, products, response,
+  CASE WHEN n - products - 1 >= 1 AND xx > 0 THEN sqrt(left_over / (n - products - 1) / xx) END AS std_error
+FROM b JOIN e ON b.s IS NOT DISTINCT FROM e.s"""
+
+_FIXED = {
+    "order_id": "customer_id order_date shipping_mode order_status market order_region order_country order_city",
+    "customer_id": "customer_segment",
+    "product_id": "product_name category_name department_name",
+    "category_id": "category_name",
+    "order_region": "market",
+}
+_FIXED_VALUES = " UNION ALL ".join(
+    f"SELECT '{i}' AS i, CAST({i} AS VARCHAR) AS k, '{a}' AS a, CAST({a} AS VARCHAR) AS v FROM silver WHERE {i} IS NOT NULL"
+    for i, names in _FIXED.items()
+    for a in names.split()
+)
+
+ATTRIBUTE_CONFLICTS_SQL = "WITH " + SILVER_CTE + f""",
+n AS (SELECT i, k, a, v, count(*) AS n FROM ({_FIXED_VALUES}) GROUP BY i, k, a, v),
+o AS (SELECT *, row_number() OVER w AS place, sum(n) OVER (PARTITION BY i, k, a) AS lines, count(*) OVER (PARTITION BY i, k, a) AS vs
+  FROM n WINDOW w AS (PARTITION BY i, k, a ORDER BY n DESC, v ASC NULLS LAST))
+SELECT i AS id_column, k AS id_value, a AS attribute, lines, vs AS distinct_values, v AS common_value, lines - n AS other_lines
+FROM o WHERE place = 1 AND vs > 1"""
+
 ORACLE_SQL: dict[str, str] = {
+    "lateness_definitions": LATENESS_DEFINITIONS_SQL,
+    "late_share_drivers": LATE_SHARE_DRIVERS_SQL,
+    "structural_lateness": STRUCTURAL_LATENESS_SQL,
+    "segment_price_response": SEGMENT_PRICE_RESPONSE_SQL,
+    "attribute_conflicts": ATTRIBUTE_CONFLICTS_SQL,
     "category_return_risk": CATEGORY_RETURN_RISK_SQL,
     "order_basket_size": ORDER_BASKET_SIZE_SQL,
     "sla_calibration": PROMISE_CALIBRATION_SQL,

@@ -83,6 +83,11 @@ JOB_OF = {
     "customer_value_scores": jobs.customer_value_scores,
     "category_return_risk": jobs.category_return_risk,
     "order_basket_size": jobs.order_basket_size,
+    "lateness_definitions": jobs.lateness_definitions,
+    "late_share_drivers": jobs.late_share_drivers,
+    "structural_lateness": jobs.structural_lateness,
+    "segment_price_response": jobs.segment_price_response,
+    "attribute_conflicts": jobs.attribute_conflicts,
 }
 
 
@@ -101,6 +106,7 @@ ODD_SAMPLE = [
     "time_measures_by", "user_defined_measures", "bought_together",
     "sla_calibration", "customer_value_scores",
     "category_return_risk", "order_basket_size",
+    "lateness_definitions", "late_share_drivers", "structural_lateness", "segment_price_response", "attribute_conflicts",
 ]
 
 
