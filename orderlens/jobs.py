@@ -728,3 +728,8 @@ def segment_price_response(spark: SparkSession, source_dir: str) -> DataFrame:
 def attribute_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders, customers, products, categories and regions whose attributes disagree between clean lines."""
     return conflicts.attribute_conflicts(_clean(spark, source_dir), FIXED_ATTRIBUTES)
+
+
+def sales_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each month's sales looked in every later monthly report, and why they changed."""
+    return history.sales_restatements(order_lines(spark, source_dir))
