@@ -10,7 +10,7 @@ words such as "insult" just before it, counts apart from one that is used.
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -74,15 +74,17 @@ class TermAutomaton:
     errors: np.ndarray
 
     @classmethod
-    def build(cls, terms: list[str]) -> TermAutomaton:
+    def build(cls, terms: list[str], exact_words: Sequence[str] = ()) -> TermAutomaton:
         """Join the trie of ``terms`` with the automaton of all words at most one edit away.
 
         A state is a set of trie nodes, each reached with no error or with one.  Of terms
-        equally far from a word, the first in ``terms`` is found.
+        equally far from a word, the first in ``terms`` is found.  ``exact_words`` are numbered
+        after the terms and found letter by letter only, so each adds no more states than letters.
         """
         children: list[dict[str, int]] = [{}]
         ends: dict[int, int] = {}
-        for number, term in enumerate(terms):
+        misspelled = 1
+        for number, term in enumerate([*terms, *exact_words]):
             node = 0
             for c in term:
                 if c not in children[node]:
@@ -90,7 +92,9 @@ class TermAutomaton:
                     children.append({})
                 node = children[node][c]
             ends.setdefault(node, number)
-        alphabet = {c: k for k, c in enumerate(sorted({c for term in terms for c in term}), start=1)}
+            if number < len(terms):
+                misspelled = len(children)  # nodes from here on belong to exact words alone
+        alphabet = {c: k for k, c in enumerate(sorted({c for nodes in children for c in nodes}), start=1)}
         classes = np.zeros(1 << 16, np.int32)
         for c, k in alphabet.items():
             classes[ord(c)] = k
@@ -98,7 +102,7 @@ class TermAutomaton:
         def closed(exact: set[int], wrong: set[int]) -> tuple[frozenset[int], frozenset[int]]:
             """A missing letter is an error that reads nothing."""
             skipped = {child for node in exact for child in children[node].values()}
-            return frozenset(exact), frozenset((wrong | skipped) - exact)
+            return frozenset(exact), frozenset(node for node in (wrong | skipped) - exact if node < misspelled)
 
         dead = (frozenset(), frozenset())
         states = {dead: 0, closed({0}, set()): 1}
@@ -123,7 +127,7 @@ class TermAutomaton:
         term, errors = np.full(len(states), -1, np.int32), np.zeros(len(states), np.int8)
         for (exact, wrong), state in states.items():
             found = [(0, ends[node]) for node in exact if node in ends]
-            found += [(1, ends[node]) for node in wrong if node in ends and len(terms[ends[node]]) >= SHORTEST_MISSPELLED]
+            found += [(1, ends[node]) for node in wrong if ends.get(node, len(terms)) < len(terms) and len(terms[ends[node]]) >= SHORTEST_MISSPELLED]
             if found:
                 errors[state], term[state] = min(found)
         return cls(classes, np.array(rows), term, errors)
@@ -298,7 +302,7 @@ def train(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED) -> Toxic
     totals = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     naming = list(NAMING)
     if len(totals) < 2:
-        automaton = TermAutomaton.build(naming)
+        automaton = TermAutomaton.build([], naming)
         return ToxicityModel(naming, np.full(len(naming), NAMED), np.zeros(len(naming)), automaton, PRIOR)
     counts = stored(_word_counts(texts), "labelled-words")
     evidence = counts.withColumn("evidence", _evidence(totals[1], totals[0])).where((F.col("evidence") >= EVIDENCE) & (F.col("toxic") > F.col("clean")))
@@ -321,7 +325,7 @@ def train(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED) -> Toxic
     kinds = np.repeat([ABUSIVE, ORDINARY, NAMED], [len(terms), len(alike), len(naming)])
     weights = np.array([*odds, *[np.mean(odds or [0])] * len(alike), *[0.0] * len(naming)])
     everything = [*terms, *[r["word"] for r in alike], *naming]
-    model = ToxicityModel(everything, kinds, weights, TermAutomaton.build(everything), PRIOR)
+    model = ToxicityModel(everything, kinds, weights, TermAutomaton.build(terms, everything[len(terms) :]), PRIOR)
     once = np.array([*[False] * len(terms), *[r["clean"] == 1 for r in alike], *[False] * len(naming)])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -350,14 +354,16 @@ FOUND = T.ArrayType(
 )
 
 
-def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def score_documents(docs: DataFrame, model: ToxicityModel, keep: list[str] | None = None) -> DataFrame:
     """``docs`` with ``toxicity`` from 0 to 1 and ``toxic_terms``, the abusive terms found.
 
     Every term has its place in code points, its spelling in the model, its errors, and whether
     it is only mentioned.  Null and empty texts hold none and get the score of any text without
     terms.  Repeated rows are scored alike.  Columns of ``docs`` with these two names are replaced.
+    ``keep`` names the columns to return with them, by default all; texts that nobody needs
+    afterwards are then read once and not passed on.
     """
-    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("toxicity", "toxic_terms")]
+    kept = [F.col(f"`{c}`") for c in keep or docs.columns if c not in ("toxicity", "toxic_terms")]
     rows = docs.select(F.col("text").alias("_text"), F.struct(*kept).alias("_row"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -387,7 +393,7 @@ def rate(docs: DataFrame, labels: DataFrame) -> DataFrame:
     on.  Only texts enter a score.  A null ``doc_id`` is never held out.  An empty table gives no
     rows.
     """
-    scored = score_documents(docs.select("doc_id", "text"), train(docs, labels))
+    scored = score_documents(docs, train(docs, labels), keep=["doc_id"])
     return scored.select(
         "doc_id",
         is_held_out().alias("held_out"),

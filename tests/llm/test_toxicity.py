@@ -41,6 +41,22 @@ def test_automaton_finds_every_word_within_one_edit():
         assert found.get(k) == min(near, default=None), word
 
 
+def test_ordinary_words_near_terms_keep_the_automaton_small():
+    rng = random.Random(5)
+    terms = ["worthless", "pathetic", "disgusting"]
+    near = {t[:i] + c + t[i + k :] for t in terms for i in range(len(t)) for c in "abcdefghijklmnopqrstuvwxyz" for k in (0, 1)}
+    ordinary = rng.sample(sorted(near - set(terms)), 1000)
+    automaton = toxicity.TermAutomaton.build(terms, ordinary)
+    assert len(automaton.table) <= len(toxicity.TermAutomaton.build(terms).table) + sum(map(len, ordinary))
+    words = [*terms, *ordinary, "worthles", "pathetics"]
+    folded = np.array([ord(c) for w in words for c in w], np.uint16)
+    ends = np.cumsum([len(w) for w in words])
+    found, term, errors = automaton.search(folded, np.append(0, ends[:-1]), ends)
+    alone = [k for k, w in enumerate(words[:-2]) if w not in words[-2:]]
+    assert [int(term[list(found).index(k)]) for k in alone] == alone
+    assert not errors[np.isin(found, alone)].any()
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(1)
