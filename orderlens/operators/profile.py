@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.rounding import rounded_ratio
 from orderlens.functions.typing import DECIMAL_TEXT, INTEGER_TEXT
 from orderlens.operators.ranking import running_total
+from orderlens.operators.repeats import split_repeats
 from orderlens.sources.storage import freeze
 
 # Texts a typed CSV reader takes for a missing value.
@@ -92,7 +93,8 @@ def profile_nulls(df: DataFrame, top: int = 15) -> DataFrame:
 
 def profile_duplicate_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row: rows that repeat an earlier row over ``columns`` (nulls equal nulls)."""
-    groups = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    _, alike = split_repeats(df.select(*columns), *columns)
+    groups = alike.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
     return groups.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicates"))
 
 
