@@ -273,7 +273,7 @@ def _word_counts(texts: DataFrame) -> DataFrame:
                 for row in range(len(rows) - 1):
                     span = slice(rows[row], rows[row + 1])
                     own = [text[a:b] for a, b in zip(starts[span].tolist(), ends[span].tolist(), strict=True)]
-                    near = dict(zip(reversed(own), zip(reversed(["", *own[:-1]]), reversed([*own[1:], ""]), strict=True), strict=True))
+                    near = dict(zip(reversed(own), zip(reversed(["", *own][:-1]), reversed([*own, ""][1:]), strict=True), strict=True))
                     words += near
                     around += map(" ".join, near.values())
                     label += [int(toxic[first + row])] * len(near)

@@ -102,6 +102,13 @@ def test_nothing_to_learn_from(spark):
     assert toxicity.rate(docs.limit(0), none).count() == 0
 
 
+def test_labelled_documents_without_words(spark):
+    texts = ["", None, " ... ", "you moron", "hello tani"] * 8
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(t == "you moron")) for i, t in enumerate(texts)], "doc_id long, toxic int")
+    assert toxicity.rate(docs, labels).count() == len(texts)
+
+
 def test_held_out_documents(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     rated = toxicity.rate(docs, labels).where("held_out").join(labels.where("toxic is not null"), "doc_id")
