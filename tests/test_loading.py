@@ -47,3 +47,13 @@ def test_stop_while_logging_a_batch_loads_it_again(spark, sf0001):
     unfinished.mkdir(parents=True)
     loaded = layers.load_export_files(spark, wh, records, None)
     assert_same(spark_rows(loaded), spark_rows(csv_records.as_raw_rows(csv_records.data_records(records))), "restart")
+
+
+def test_large_tables_are_read_without_a_shuffle(spark, tmp_path):
+    from orderlens.sources.tables import read_table
+
+    files = spark.sparkContext.defaultParallelism - 1
+    # About 40 MB of random numbers, made up for the test, in one file fewer than there are cores.
+    rows = spark.range(0, 5_000_000, 1, files).select(F.rand(1).alias("x"))
+    rows.write.parquet(f"{tmp_path}/numbers.parquet")
+    assert read_table(spark, str(tmp_path), "numbers").rdd.getNumPartitions() == files
